@@ -41,6 +41,16 @@ KEYWORDS = {
     "concluding": "c",
 }
 
+#: Words of the same section scheme that selection leaves out on purpose:
+#: literature ('l') and limitation ('d') headings. Only models use them, as hints.
+DISABLED_KEYWORDS = {
+    "findings": "l",
+    "literature": "l",
+    "studies": "l",
+    "related": "l",
+    "limitations": "d",
+}
+
 #: Types the section-wise summarizer trains on; the test split leaves out 'l'.
 TRAINED_TYPES = ["i", "m", "r", "l", "c"]
 TRAINED_TYPES_TEST = ["i", "m", "r", "c"]

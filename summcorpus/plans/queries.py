@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from summcorpus.functions.sections import section_type
-from summcorpus.functions.text import clean_abstract, clean_headings, flatten_tagged, join_sentences
+from summcorpus.functions.text import clean_abstract, clean_headings, flatten_tagged, is_blank, join_sentences
 from summcorpus.functions.tokens import led_rule, p_rule, px_rule
 from summcorpus.operators import deliveries as feed
 from summcorpus.operators import quality, sections, selection, splitting, stats
@@ -405,3 +405,83 @@ def latest_delivery_per_article(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered article: the winning delivery and counts of deliveries and versions."""
     lines = valid_records(parse_lines(feed.distinct_lines(_deliveries(spark, root))))
     return feed.latest_delivery(lines)
+
+
+# ---- approximate overviews ---------------------------------------------------------------------
+
+def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct ids per release file and per section-table split."""
+    from summcorpus.operators.approx import approx_distinct
+
+    arts = _articles(spark, root).select(F.lit("articles").alias("source"), F.col("origin").alias("grp"), "article_id")
+    secs = _section_rows(spark, root).select(F.lit("section_rows").alias("source"), F.col("split").alias("grp"), "article_id")
+    return approx_distinct(arts.unionByName(secs), ["source", "grp"], "article_id")
+
+
+def approx_token_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of body token counts per release file and counter."""
+    from summcorpus.operators.approx import approx_quantiles
+
+    body = join_sentences("article_text")
+    long = stats.long_counts(_articles(spark, root), ["origin"], {("led",): led_rule(body), ("px",): px_rule(body)}, ["tokenizer"])
+    return approx_quantiles(long, ["origin", "tokenizer"], "value", [0.5, 0.9, 0.99])
+
+
+def approx_heading_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 20 most frequent normalized headings."""
+    from summcorpus.operators.approx import approx_top_items
+
+    headings = sections.normalized_headings(_articles(spark, root))
+    return approx_top_items(headings, "heading", 20).withColumnRenamed("item", "heading")
+
+
+# ---- leakage-safe split ------------------------------------------------------------------------
+
+def leakage_safe_split(spark: SparkSession, root: str) -> DataFrame:
+    """Exact 80/10/10 split of article groups that share an id, a body or a cleaned abstract."""
+    arts = _articles(spark, root)
+    body = join_sentences("article_text")
+    abstract = join_sentences(clean_abstract("abstract_text"))
+    links = arts.select(
+        "article_id",
+        F.array_compact(F.array(
+            F.concat(F.lit("id:"), F.col("article_id")),
+            F.when(F.length(body) > 0, F.concat(F.lit("body:"), F.sha2(body, 256))),
+            F.when(~is_blank(abstract), F.concat(F.lit("abstract:"), F.sha2(abstract, 256))),
+        )).alias("_links"),
+    ).select("article_id", F.explode("_links").alias("link"))
+    groups = splitting.connected_groups(links, "article_id", "link")
+    labels = splitting.exact_split(groups.select("group"), "group")
+    return groups.join(labels, "group").select("article_id", F.col("group").alias("group_id"), "split")
+
+
+# ---- learned helpers ---------------------------------------------------------------------------
+
+def section_type_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Section types learned from labelled train rows, predicted for validation and test rows."""
+    from summcorpus.operators.models import predict_section_types
+
+    return predict_section_types(_section_rows(spark, root))
+
+
+def token_count_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Logged token counts where known, learned estimates for the other articles."""
+    from summcorpus.operators.models import calibrate_counts
+
+    arts = _articles(spark, root)
+    logged = stages.logged_counts(_log(spark, root)).select(
+        F.col("_log_id").alias("article_id"), F.col("_led").alias("led_tokens"), F.col("_px").alias("px_tokens")
+    )
+    bodies = arts.groupBy("article_id").agg(F.max_by(join_sentences("article_text"), F.col("origin")).alias("body"))
+    estimates = calibrate_counts(bodies, logged.join(bodies.select("article_id"), "article_id", "left_semi"))
+    ids = arts.select("article_id").distinct()
+    joined = ids.join(logged, "article_id", "left").join(
+        estimates.select("article_id", F.col("led_tokens").alias("_el"), F.col("px_tokens").alias("_ep")), "article_id", "left"
+    )
+    known = F.col("led_tokens").isNotNull()
+    return joined.select(
+        "article_id",
+        F.when(known, F.col("led_tokens").cast("double")).otherwise(F.col("_el")).alias("led_tokens"),
+        F.when(known, F.col("px_tokens").cast("double")).otherwise(F.col("_ep")).alias("px_tokens"),
+        F.when(known, "log").otherwise("model").alias("source"),
+    )
