@@ -485,3 +485,65 @@ def token_count_calibration(spark: SparkSession, root: str) -> DataFrame:
         F.when(known, F.col("px_tokens").cast("double")).otherwise(F.col("_ep")).alias("px_tokens"),
         F.when(known, "log").otherwise("model").alias("source"),
     )
+
+
+# ---- the feed as a stream ----------------------------------------------------------------------
+
+def _run_stream(spark: SparkSession, root: str, label: str, start) -> str:
+    """Run a feed stream over the deliveries table until it is drained; returns its output folder."""
+    from summcorpus.streaming.feed import delivery_stream
+
+    out = stages.work_folder(spark, label)
+    query = start(delivery_stream(spark, root, "deliveries.parquet"), out)
+    query.awaitTermination()
+    return out
+
+
+def stream_ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Stream ingest: valid rows appended to the corpus table, bad lines to quarantine."""
+    from summcorpus.streaming import feed as stream
+
+    return stream.read_ingested(spark, _run_stream(spark, root, "stream-ingest", stream.start_ingest))
+
+
+def stream_upsert_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Stream upsert: the corpus with each delivered article's latest version."""
+    from summcorpus.streaming import feed as stream
+
+    out = _run_stream(spark, root, "stream-upsert", stream.start_upsert)
+    return stream.upserted_corpus(spark, _articles(spark, root), out)
+
+
+def stream_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines per hour of arrival, by validity."""
+    from summcorpus.streaming import feed as stream
+
+    return stream.hourly_counts(spark, _run_stream(spark, root, "stream-hourly", stream.start_hourly_counts))
+
+
+def stream_daily_sent_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid delivered records per day of emission."""
+    from summcorpus.streaming import feed as stream
+
+    return stream.daily_sent_counts(spark, _run_stream(spark, root, "stream-daily", stream.start_daily_sent_counts))
+
+
+def stream_dedup_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """First arrival of every distinct valid delivered line, with its number of copies."""
+    from summcorpus.streaming import feed as stream
+
+    return stream.deduplicated_lines(spark, _run_stream(spark, root, "stream-dedup", stream.start_text_dedup))
+
+
+def stream_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: delivered records, within budget, and with a recognised heading."""
+    from summcorpus.streaming import feed as stream
+
+    return stream.daily_funnel(spark, _run_stream(spark, root, "stream-funnel", stream.start_daily_funnel))
+
+
+def stream_annotate(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered records annotated as they arrive."""
+    from summcorpus.streaming import feed as stream
+
+    return stream.annotated_records(spark, _run_stream(spark, root, "stream-annotate", stream.start_annotate))
