@@ -78,8 +78,8 @@ def calibrate_counts(bodies: DataFrame, labelled: DataFrame, targets=("led_token
     Returns article_id with a double estimate per target, at least 1.
     """
     assembler = VectorAssembler(inputCols=COUNT_FEATURES, outputCol="_x")
-    featured = assembler.transform(count_features(bodies))
-    train = featured.join(labelled, "article_id")
+    featured = assembler.transform(count_features(bodies).drop("body")).persist()
+    train = featured.join(labelled, "article_id").persist()
     out = featured
     for target in targets:
         model = LinearRegression(featuresCol="_x", labelCol=target, predictionCol=f"_est_{target}", regParam=0.0,

@@ -21,15 +21,15 @@ from summcorpus.plans import stages
 from summcorpus.schemas import ANNOTATED_SCHEMA, ARTICLE_COLUMNS, SPLIT_SCHEMA
 from summcorpus.sources.deliveries import parse_lines, valid_records
 from summcorpus.sources.jsonl import read_jsonl, read_splits, write_jsonl, write_splits
-from summcorpus.sources.tables import read_table
+from summcorpus.sources.tables import read_spread, read_table
 
 
 def _articles(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "articles")
+    return read_spread(spark, root, "articles")
 
 
 def _section_rows(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "section_rows")
+    return read_spread(spark, root, "section_rows")
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +37,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "deliveries")
+    return read_spread(spark, root, "deliveries")
 
 
 def _annotated(spark: SparkSession, root: str) -> DataFrame:
@@ -237,11 +237,13 @@ def profile_section_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Stage 5 report lines per released split; also written as one text file per split."""
+    """Stage 5 report lines per released split, also written as one text report per split."""
     lines = stages.profile_report(stages.release_splits(_articles(spark, root)), "abstract_text", "article_text")
     out = stages.work_folder(spark, "reports")
-    stages.write_reports(lines, out)
-    return lines
+    lines.write.mode("overwrite").parquet(f"{out}/lines")
+    written = spark.read.parquet(f"{out}/lines")
+    stages.write_reports(written, f"{out}/text")
+    return written
 
 
 def corpus_counts(spark: SparkSession, root: str) -> DataFrame:
