@@ -65,7 +65,7 @@ def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
         types_ok = types_ok & _kind_ok(v, name)
     id_kind = _field_kind(v, "article_id")
     raw_id = F.variant_get(v, "$.article_id", "string")
-    id_ok = (id_kind == "STRING") & (F.length(strip_ws(raw_id)) > 0)
+    id_ok = F.coalesce((id_kind == "STRING") & (F.length(strip_ws(raw_id)) > 0), F.lit(False))
     other_ok = F.lit(True)
     for name in ARTICLE_COLUMNS[1:]:
         other_ok = other_ok & _kind_ok(v, name)
