@@ -549,3 +549,10 @@ def stream_annotate(spark: SparkSession, root: str) -> DataFrame:
     from summcorpus.streaming import feed as stream
 
     return stream.annotated_records(spark, _run_stream(spark, root, "stream-annotate", stream.start_annotate))
+
+
+def align_summary_sections(spark: SparkSession, root: str) -> DataFrame:
+    """Section rows whose summary is the abstract sentences that best match each section."""
+    from summcorpus.operators.alignment import align_sections
+
+    return align_sections(_articles(spark, root))
