@@ -54,8 +54,9 @@ def top_k_rows(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str],
     key_cols must determine the order; rows equal in all of them are
     interchangeable. Only the keys with their multiplicities are ranked
     (per-partition top-k, then one merge of at most k keys per partition);
-    the full rows are then fetched with a join on the chosen keys, and only
-    the boundary key, cut through the middle, is limited.
+    the full rows are fetched with one join on the chosen keys, and a row
+    number within each chosen key, over at most k rows plus the repeats of
+    the key cut at the boundary, keeps exactly k.
     """
     keyed = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
     chosen = keyed.orderBy(*order).limit(k)
@@ -63,19 +64,13 @@ def top_k_rows(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str],
     chosen = chosen.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     chosen = chosen.withColumn("_take", F.least(F.col("_n"), F.lit(k) - F.col("_before")))
     renamed = [f"_key{i}" for i in range(len(key_cols))]
-    chosen = chosen.where(F.col("_take") > 0).select(
-        *[F.col(c).alias(r) for c, r in zip(key_cols, renamed)], "_n", "_take"
-    )
+    chosen = chosen.where(F.col("_take") > 0).select(*[F.col(c).alias(r) for c, r in zip(key_cols, renamed)], "_take")
     if k <= BROADCAST_KEYS_LIMIT:
         chosen = F.broadcast(chosen)
     cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(key_cols, renamed)]
     joined = df.join(chosen, on=cond, how="inner").drop(*renamed)
-    whole = joined.where(F.col("_take") == F.col("_n")).drop("_n", "_take")
-    cut = joined.where(F.col("_take") < F.col("_n"))
-    cut_rows = cut.withColumn(
-        "_i", F.row_number().over(Window.partitionBy(*key_cols).orderBy(F.lit(1)))
-    ).where(F.col("_i") <= F.col("_take")).drop("_n", "_take", "_i")
-    return whole.unionByName(cut_rows)
+    numbered = joined.withColumn("_i", F.row_number().over(Window.partitionBy(*key_cols).orderBy(F.lit(1))))
+    return numbered.where(F.col("_i") <= F.col("_take")).drop("_take", "_i")
 
 
 def longest_first(led: str = "led_tokens", px: str = "px_tokens", key: str = "article_id") -> list[Column]:

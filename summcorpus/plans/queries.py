@@ -225,25 +225,21 @@ def jsonl_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_splits(spark: SparkSession, root: str) -> DataFrame:
-    """Stage 5 statistics of summary and text per released split and counter."""
+    """Stage 5 job: statistics of summary and text per released split and counter, with reports."""
     rows = stages.release_splits(_articles(spark, root))
-    return stages.profile_counts(rows, "abstract_text", "article_text", ["split"])
+    return stages.run_profile(spark, rows, "abstract_text", "article_text", stages.work_folder(spark, "profile"))[0]
 
 
 def profile_section_splits(spark: SparkSession, root: str) -> DataFrame:
-    """Stage 5 statistics over section rows of the trained section types."""
-    rows = stages.keep_section_types(_section_rows(spark, root))
-    return stages.profile_counts(rows, "summary", "section_text", ["split"])
+    """Stage 5 job, section mode: statistics over section rows of the trained types, with reports."""
+    out = stages.work_folder(spark, "profile-sections")
+    return stages.run_profile(spark, _section_rows(spark, root), "summary", "section_text", out, by_section=True)[0]
 
 
 def profile_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """Stage 5 report lines per released split, also written as one text report per split."""
-    lines = stages.profile_report(stages.release_splits(_articles(spark, root)), "abstract_text", "article_text")
-    out = stages.work_folder(spark, "reports")
-    lines.write.mode("overwrite").parquet(f"{out}/lines")
-    written = spark.read.parquet(f"{out}/lines")
-    stages.write_reports(written, f"{out}/text")
-    return written
+    rows = stages.release_splits(_articles(spark, root))
+    return stages.run_profile(spark, rows, "abstract_text", "article_text", stages.work_folder(spark, "reports"))[1]
 
 
 def corpus_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -176,6 +176,28 @@ def profile_report(rows: DataFrame, summary_col: str, text_col: str, by_section:
     return stats.report_lines(counts, lengths, sizes)
 
 
+def run_profile(spark: SparkSession, rows: DataFrame, summary_col: str, text_col: str, out_dir: str,
+                by_section: bool = False, counters: dict[str, Counter] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stage 5 job: statistics per split, and one text report per split rendered from them.
+
+    The statistics are computed once and written (out_dir/stats); the report
+    lines are rendered from the written statistics (out_dir/lines) and
+    written as text reports (out_dir/reports/split=<name>). Section mode
+    applies the section-type filter first and adds sections-per-article
+    lines. Returns (statistics, report lines), both read back.
+    """
+    if by_section:
+        rows = keep_section_types(rows)
+    profile_counts(rows, summary_col, text_col, ["split"], counters).write.mode("overwrite").parquet(f"{out_dir}/stats")
+    lengths = spark.read.parquet(f"{out_dir}/stats")
+    counts = stats.corpus_counts(rows, "article_id", "split")
+    sizes = stats.group_size_stats(rows, "article_id", "split") if "section_id" in rows.columns else None
+    stats.report_lines(counts, lengths, sizes).write.mode("overwrite").parquet(f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    write_reports(lines, f"{out_dir}/reports")
+    return lengths, lines
+
+
 def write_reports(lines: DataFrame, out_dir: str) -> None:
     """One text report per split under out_dir/split=<name>, lines in position order."""
     (lines.repartition("split").sortWithinPartitions("split", "position")
@@ -242,7 +264,10 @@ def run_prepare(spark: SparkSession, articles: DataFrame, out_dir: str, budget:
     which every later step reads; the filter log and the flat splits are
     written beside it.
     """
-    annotated = run_annotate(spark, articles, f"{out_dir}/annotated", led, px, partitions)
+    # Counted once and kept as Parquet, so later steps read only the columns they need.
+    annotated_dir = f"{out_dir}/annotated"
+    annotate_for_counting(train_records(articles), partitions, led, px).write.mode("overwrite").parquet(annotated_dir)
+    annotated = spark.read.parquet(annotated_dir)
     filter_log(annotated, budget).orderBy("position").select("line").coalesce(1).write.mode("overwrite").text(
         f"{out_dir}/filter_log"
     )
