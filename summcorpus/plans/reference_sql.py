@@ -362,3 +362,117 @@ REFERENCE_SQL = {
     "profile_splits": PROFILE_SPLITS_SQL,
     "profile_section_splits": PROFILE_SECTION_SPLITS_SQL,
 }
+
+
+# ---- the article feed --------------------------------------------------------------------------
+
+def _jt(field):
+    return f"json_type(jl, '$.{field}')"
+
+
+def _strings(expr):
+    return f"coalesce(list_bool_and(list_transform(json_extract({expr}, '$[*]'), lambda e: json_type(e) IN ('VARCHAR', 'NULL'))), true)"
+
+
+def _list_ok(field):
+    t = _jt(field)
+    return f"({t} IS NULL OR {t} = 'NULL' OR ({t} = 'ARRAY' AND {_strings(f"json_extract(jl, '$.{field}')")}))"
+
+
+_SECTIONS_OK = (f"({_jt('sections')} IS NULL OR {_jt('sections')} = 'NULL' OR ({_jt('sections')} = 'ARRAY' AND "
+                "coalesce(list_bool_and(list_transform(json_extract(jl, '$.sections[*]'), lambda e: json_type(e) = 'NULL' "
+                f"OR (json_type(e) = 'ARRAY' AND {_strings('e')}))), true)))")
+
+
+def _string_ok(field):
+    return f"({_jt(field)} IS NULL OR {_jt(field)} IN ('VARCHAR', 'NULL'))"
+
+
+_OTHERS_OK = " AND ".join([_string_ok("labels"), _list_ok("article_text"), _list_ok("abstract_text"),
+                           _list_ok("section_names"), _SECTIONS_OK])
+_ID_OK = f"coalesce({_jt('article_id')} = 'VARCHAR' AND length({strip_ws("json_extract_string(jl, '$.article_id')")}) > 0, false)"
+_ARTICLE_JSON = ('{"article_id": "VARCHAR", "article_text": ["VARCHAR"], "abstract_text": ["VARCHAR"], "labels": "VARCHAR", '
+                 '"section_names": ["VARCHAR"], "sections": [["VARCHAR"]]}')
+
+#: Every delivered line with blank, is_object, well-typed and reason flags and typed fields.
+PARSED_LINES = f"""(SELECT *, CASE WHEN well_typed THEN from_json(jl, '{_ARTICLE_JSON}') END AS rec FROM (
+  SELECT *, NOT blank AND is_object AND {_string_ok('article_id')} AND others_ok AS well_typed,
+    CASE WHEN blank THEN NULL WHEN NOT is_object THEN 'not_object' WHEN NOT id_ok THEN 'bad_id' WHEN NOT others_ok THEN 'bad_type' END AS reason
+  FROM (SELECT *, CASE WHEN is_object THEN {_ID_OK} ELSE false END AS id_ok,
+          CASE WHEN is_object THEN {_OTHERS_OK} ELSE false END AS others_ok
+        FROM (SELECT *, {blank('line')} AS blank, coalesce(json_type(jl) = 'OBJECT' AND json_valid(line), false) AS is_object
+              FROM (SELECT *, CASE WHEN json_valid(line) THEN line ELSE '[]' END AS jl FROM SOURCE)))))"""
+
+UNIQUE_LINES = "(SELECT DISTINCT ON (source_file, line_no) * FROM deliveries)"
+_PARSED_UNIQUE = PARSED_LINES.replace("SOURCE", UNIQUE_LINES)
+
+SCAN_ARTICLE_LINES_SQL = f"""SELECT source_file, line_no, rec.article_id, rec.article_text, rec.abstract_text, rec.labels,
+  rec.section_names, rec.sections, CASE WHEN NOT well_typed THEN line END AS corrupt_record
+FROM {PARSED_LINES.replace('SOURCE', 'deliveries')} WHERE NOT blank"""
+
+MALFORMED_LINE_REPORT_SQL = f"SELECT source_file, line_no, reason, line FROM {_PARSED_UNIQUE} WHERE reason IS NOT NULL"
+
+VALID_RECORDS = f"""(SELECT {strip_ws('rec.article_id')} AS article_id, rec.article_text, rec.abstract_text, rec.labels,
+  rec.section_names, rec.sections, source_file, line_no, sent_at, received_at, line
+FROM {_PARSED_UNIQUE} WHERE NOT blank AND reason IS NULL)"""
+
+INGEST_DELIVERIES_SQL = f"""SELECT article_id, article_text, abstract_text, labels, section_names, sections, source_file, line_no,
+  sent_at, received_at FROM {VALID_RECORDS}"""
+
+WINNERS = f"""(SELECT * FROM {VALID_RECORDS}
+  QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY sent_at DESC, received_at DESC, source_file DESC, line_no DESC) = 1)"""
+
+UPSERT_CORPUS_SQL = f"""SELECT article_id, origin, article_text, abstract_text, labels, section_names, sections FROM articles
+WHERE article_id NOT IN (SELECT article_id FROM {VALID_RECORDS})
+UNION ALL SELECT article_id, source_file AS origin, article_text, abstract_text, labels, section_names, sections FROM {WINNERS}"""
+
+DELIVERY_FILE_STATS_SQL = f"""SELECT source_file, count(*) AS n_lines,
+  count(*) FILTER (WHERE NOT blank AND reason IS NULL) AS n_valid, count(*) FILTER (WHERE reason IS NOT NULL) AS n_invalid,
+  count(*) FILTER (WHERE blank) AS n_blank,
+  count(DISTINCT CASE WHEN NOT blank AND reason IS NULL THEN {strip_ws('rec.article_id')} END) AS n_articles,
+  count(*) FILTER (WHERE received_at > sent_at + INTERVAL 24 HOUR) AS n_late,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM {_PARSED_UNIQUE} GROUP BY source_file"""
+
+LATEST_DELIVERY_PER_ARTICLE_SQL = f"""SELECT w.article_id, w.source_file, w.line_no, w.sent_at, c.n_deliveries, c.n_versions
+FROM {WINNERS} w JOIN (SELECT article_id, count(*) AS n_deliveries, count(DISTINCT line) AS n_versions FROM {VALID_RECORDS} GROUP BY article_id) c
+  ON w.article_id = c.article_id"""
+
+STREAM_DELIVERY_COUNTS_SQL = f"""SELECT date_trunc('hour', received_at) AS window_start, date_trunc('hour', received_at) + INTERVAL 1 HOUR AS window_end,
+  count(*) AS lines, count(*) FILTER (WHERE NOT blank AND reason IS NULL) AS valid,
+  count(*) FILTER (WHERE reason IS NOT NULL) AS invalid, count(*) FILTER (WHERE blank) AS blank
+FROM {_PARSED_UNIQUE} GROUP BY 1, 2"""
+
+STREAM_DAILY_SENT_COUNTS_SQL = f"""SELECT CAST(sent_at AS DATE) AS day, count(*) AS records, count(DISTINCT article_id) AS articles,
+  count(*) FILTER (WHERE received_at > sent_at + INTERVAL 24 HOUR) AS late
+FROM {VALID_RECORDS} GROUP BY 1"""
+
+STREAM_DEDUP_DELIVERIES_SQL = f"""SELECT source_file, line_no, article_id, received_at, copies FROM (
+  SELECT *, count(*) OVER (PARTITION BY line) AS copies,
+    row_number() OVER (PARTITION BY line ORDER BY received_at, source_file, line_no) AS i FROM {VALID_RECORDS}) WHERE i = 1"""
+
+STREAM_FUNNEL_SQL = f"""SELECT CAST(received_at AS DATE) AS day, count(*) AS records,
+  count(*) FILTER (WHERE led <= 16384 AND px <= 16384) AS within_budget,
+  count(*) FILTER (WHERE led <= 16384 AND px <= 16384 AND {matches('section_names')}) AS with_heading
+FROM (SELECT received_at, section_names, {led(body('article_text'))} AS led, {px(body('article_text'))} AS px FROM {VALID_RECORDS})
+GROUP BY 1"""
+
+STREAM_ANNOTATE_SQL = f"""SELECT source_file, line_no, article_id,
+  list_transform(section_names, lambda h: {clean_h('h')}) AS section_names,
+  {led(body('article_text'))}::INT AS led_tokens, {px(body('article_text'))}::INT AS px_tokens FROM {VALID_RECORDS}"""
+
+REFERENCE_SQL.update({
+    "scan_article_lines": SCAN_ARTICLE_LINES_SQL,
+    "malformed_line_report": MALFORMED_LINE_REPORT_SQL,
+    "ingest_deliveries": INGEST_DELIVERIES_SQL,
+    "stream_ingest_deliveries": INGEST_DELIVERIES_SQL,
+    "upsert_corpus": UPSERT_CORPUS_SQL,
+    "stream_upsert_corpus": UPSERT_CORPUS_SQL,
+    "delivery_file_stats": DELIVERY_FILE_STATS_SQL,
+    "latest_delivery_per_article": LATEST_DELIVERY_PER_ARTICLE_SQL,
+    "stream_delivery_counts": STREAM_DELIVERY_COUNTS_SQL,
+    "stream_daily_sent_counts": STREAM_DAILY_SENT_COUNTS_SQL,
+    "stream_dedup_deliveries": STREAM_DEDUP_DELIVERIES_SQL,
+    "stream_funnel": STREAM_FUNNEL_SQL,
+    "stream_annotate": STREAM_ANNOTATE_SQL,
+})
