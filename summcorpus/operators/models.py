@@ -67,18 +67,20 @@ COUNT_FEATURES = ["_led_rule", "_chars"]
 
 
 def count_features(bodies: DataFrame) -> DataFrame:
+    """Add the model's features of the body column."""
     body = F.col("body")
     return bodies.withColumns({"_led_rule": led_rule(body).cast("double"), "_chars": F.length(body).cast("double")})
 
 
-def calibrate_counts(bodies: DataFrame, labelled: DataFrame, targets=("led_tokens", "px_tokens")) -> DataFrame:
-    """Fit one least-squares model per target on labelled bodies and estimate every body.
+def calibrate_counts(features: DataFrame, labelled: DataFrame, targets=("led_tokens", "px_tokens")) -> DataFrame:
+    """Fit one least-squares model per target on labelled rows and estimate every row.
 
-    bodies has (article_id, body); labelled has article_id and the targets.
-    Returns article_id with a double estimate per target, at least 1.
+    features has article_id and COUNT_FEATURES (see count_features);
+    labelled has article_id and the targets. Returns article_id with a double
+    estimate per target, at least 1.
     """
     assembler = VectorAssembler(inputCols=COUNT_FEATURES, outputCol="_x")
-    featured = assembler.transform(count_features(bodies).drop("body")).persist()
+    featured = assembler.transform(features.select("article_id", *COUNT_FEATURES)).persist()
     train = featured.join(labelled, "article_id").persist()
     out = featured
     for target in targets:

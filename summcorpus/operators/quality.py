@@ -120,13 +120,16 @@ def duplicate_ids(articles: DataFrame) -> DataFrame:
 def conflicting_duplicates(articles: DataFrame) -> DataFrame:
     """Ids whose rows disagree, with the sorted names of the columns that differ.
 
-    A column differs when its least and greatest values differ, or when it is
+    Only ids that repeat (found by a narrow count) reach the comparison. A
+    column differs when its least and greatest values differ, or when it is
     null in some rows and not in others: one map-side combined aggregate.
     """
+    counts = articles.groupBy("article_id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2)
+    repeated = articles.join(counts.select(F.col("article_id").alias("_rid")), F.col("article_id") == F.col("_rid"), "left_semi")
     aggs = []
     for c in RECORD_COLUMNS:
         aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_nn_{c}")]
-    per_id = articles.groupBy("article_id").agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+    per_id = repeated.groupBy("article_id").agg(F.count(F.lit(1)).alias("_rows"), *aggs)
     differs = [
         F.when(
             ~F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}"))

@@ -464,14 +464,17 @@ def section_type_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def token_count_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Logged token counts where known, learned estimates for the other articles."""
-    from summcorpus.operators.models import calibrate_counts
+    from summcorpus.operators.models import COUNT_FEATURES, calibrate_counts, count_features
 
     arts = _articles(spark, root)
     logged = stages.logged_counts(_log(spark, root)).select(
         F.col("_log_id").alias("article_id"), F.col("_led").alias("led_tokens"), F.col("_px").alias("px_tokens")
     )
-    bodies = arts.groupBy("article_id").agg(F.max_by(join_sentences("article_text"), F.col("origin")).alias("body"))
-    estimates = calibrate_counts(bodies, logged.join(bodies.select("article_id"), "article_id", "left_semi"))
+    # Features are computed per row, so only two numbers per row reach the per-id grouping.
+    featured = count_features(arts.select("article_id", "origin", join_sentences("article_text").alias("body")))
+    per_id = featured.groupBy("article_id").agg(F.max_by(F.struct(*COUNT_FEATURES), F.col("origin")).alias("_f"))
+    per_id = per_id.select("article_id", "_f.*")
+    estimates = calibrate_counts(per_id, logged.join(per_id.select("article_id"), "article_id", "left_semi"))
     ids = arts.select("article_id").distinct()
     joined = ids.join(logged, "article_id", "left").join(
         estimates.select("article_id", F.col("led_tokens").alias("_el"), F.col("px_tokens").alias("_ep")), "article_id", "left"

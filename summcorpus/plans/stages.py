@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from summcorpus.functions.sections import TRAINED_TYPES, TRAINED_TYPES_TEST
 from summcorpus.functions.text import clean_abstract, clean_headings, flatten_tagged, join_sentences
-from summcorpus.functions.tokens import Counter, led_rule, p_rule, px_rule
+from summcorpus.functions.tokens import Counter, SpecCounter, count_with_all, led_rule, p_rule, px_rule
 from summcorpus.operators import selection, splitting, stats
 from summcorpus.schemas import ANNOTATED_SCHEMA, ARTICLE_COLUMNS, ARTICLE_SCHEMA, FLAT_SCHEMA
 from summcorpus.sources.jsonl import origin_to_split, read_jsonl, read_splits, write_jsonl, write_splits
@@ -43,13 +43,17 @@ def train_records(articles: DataFrame, origin: str = TRAIN_ORIGIN) -> DataFrame:
 
 
 def annotate(records: DataFrame, led: Counter = led_rule, px: Counter = px_rule) -> DataFrame:
-    """Stage 1: clean headings and add led_tokens and px_tokens of the body."""
+    """Stage 1: clean headings and add led_tokens and px_tokens of the body.
+
+    When both counters are subword vocabularies, one Arrow UDF counts both,
+    so each body crosses to Python once.
+    """
     text = body()
-    return records.select(
-        *[clean_headings("section_names").alias(c) if c == "section_names" else F.col(c) for c in ARTICLE_COLUMNS],
-        led(text).cast("int").alias("led_tokens"),
-        px(text).cast("int").alias("px_tokens"),
-    )
+    columns = [clean_headings("section_names").alias(c) if c == "section_names" else F.col(c) for c in ARTICLE_COLUMNS]
+    if isinstance(led, SpecCounter) and isinstance(px, SpecCounter):
+        counted = records.select(*columns, count_with_all([led.specs[0], px.specs[0]], text).alias("_counts"))
+        return counted.select(*ARTICLE_COLUMNS, F.col("_counts.c0").alias("led_tokens"), F.col("_counts.c1").alias("px_tokens"))
+    return records.select(*columns, led(text).cast("int").alias("led_tokens"), px(text).cast("int").alias("px_tokens"))
 
 
 def annotate_for_counting(records: DataFrame, partitions: int | None, led: Counter, px: Counter) -> DataFrame:
@@ -138,7 +142,15 @@ def profile_counts(rows: DataFrame, summary_col: str, text_col: str, by: Sequenc
         "Summary": flatten_tagged(summary_col) if types[summary_col].startswith("array") else F.coalesce(F.col(summary_col), F.lit("")),
         "Text": flatten_tagged(text_col) if types[text_col].startswith("array") else F.coalesce(F.col(text_col), F.lit("")),
     }
-    cols = {(name, field): counter(flat[field]) for name, counter in counters.items() for field in ("Summary", "Text")}
+    names = list(counters)
+    if all(isinstance(c, SpecCounter) for c in counters.values()):
+        # One Arrow pass counts both fields under every vocabulary.
+        specs = [counters[n].specs[0] for n in names]
+        fields = list(flat)
+        rows = rows.select(*by, count_with_all(specs, *[flat[f] for f in fields]).alias("_counts"))
+        cols = {(n, f): F.col(f"_counts.t{k}_c{j}") for j, n in enumerate(names) for k, f in enumerate(fields)}
+    else:
+        cols = {(n, f): counters[n](flat[f]) for n in names for f in flat}
     return stats.length_stats(rows, by, cols, ["tokenizer", "field"])
 
 
