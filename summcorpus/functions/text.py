@@ -106,4 +106,4 @@ def word_count(text) -> Column:
 
 def count_where(array, predicate) -> Column:
     """Number of elements of an array that satisfy a predicate; 0 for a null list."""
-    return F.coalesce(F.size(F.filter(_col(array), predicate)), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(F.filter(_col(array), predicate)), F.lit(0)).cast("int")

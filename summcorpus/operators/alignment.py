@@ -42,7 +42,7 @@ def align_sections(articles: DataFrame, other: str = "o") -> DataFrame:
     sec_words = sections.select(*RECORD, "pi", F.explode(_words(join_sentences("section_text"))).alias("w"))
     # Only words that also occur in the record's abstract can score.
     sec_words = sec_words.join(sent_words.select(*RECORD, "w").distinct(), [*RECORD, "w"], "left_semi")
-    n_sections = recs.select(*RECORD, F.coalesce(F.size("sections"), F.lit(0)).alias("_n"))
+    n_sections = recs.select(*RECORD, F.coalesce(F.array_size("sections"), F.lit(0)).alias("_n"))
     spread = sec_words.groupBy(*RECORD, "w").agg(F.count(F.lit(1)).alias("_in"))
     universal = spread.join(n_sections, RECORD).where(F.col("_in") == F.col("_n")).select(*RECORD, "w")
     sec_words = sec_words.join(universal, [*RECORD, "w"], "left_anti")

@@ -49,13 +49,14 @@ def section_type_pipeline(num_features: int = 1 << 14, smoothing: float = 0.5) -
     ])
 
 
-def predict_section_types(section_rows: DataFrame, train_split: str = "train") -> DataFrame:
-    """Train on labelled rows of the train split; predict every row of the other splits."""
+def predict_section_types(section_rows: DataFrame, train_split: str = "train",
+                          predict_splits: tuple[str, ...] = ("validation", "test")) -> DataFrame:
+    """Train on labelled rows of the train split; predict every row of the held-out splits."""
     featured = section_rows.withColumn("_tokens", heading_tokens("section_name"))
     train = featured.where((F.col("split") == train_split) & F.col("section_id").isin(SECTION_LABELS))
     model = section_type_pipeline().fit(train)
     labels = model.stages[0].labels
-    rest = featured.where(F.col("split") != train_split)
+    rest = featured.where(F.col("split").isin(list(predict_splits)))
     scored = model.stages[1].transform(rest)
     scored = model.stages[2].transform(scored)
     out = IndexToString(inputCol="_pred", outputCol="predicted", labels=labels).transform(scored)

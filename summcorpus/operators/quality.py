@@ -31,7 +31,7 @@ def problems(articles: DataFrame) -> Column:
     )
     checks = [
         ("blank_heading", F.coalesce(F.exists(names, lambda h: h.isNotNull() & is_blank(h)), F.lit(False))),
-        ("count_mismatch", names.isNotNull() & sections.isNotNull() & (F.size(names) != F.size(sections))),
+        ("count_mismatch", names.isNotNull() & sections.isNotNull() & (F.array_size(names) != F.array_size(sections))),
         ("empty_body", ~_has_non_empty(F.col("article_text"))),
         ("no_abstract", ~_has_non_empty(F.col("abstract_text"))),
         ("no_headings", names.isNull()),
@@ -45,21 +45,21 @@ def problems(articles: DataFrame) -> Column:
 def validate_articles(articles: DataFrame) -> DataFrame:
     """Every record with its sorted problem codes and whether it has none."""
     return articles.select("article_id", "origin", problems(articles).alias("problems")).withColumn(
-        "valid", F.size("problems") == 0
+        "valid", F.array_size("problems") == 0
     )
 
 
 def section_alignment(articles: DataFrame) -> DataFrame:
     """Records whose heading and section lists are missing or of different lengths."""
     names, sections = F.col("section_names"), F.col("sections")
-    bad = names.isNull() | sections.isNull() | (F.size(names) != F.size(sections))
-    total = F.aggregate(sections, F.lit(0), lambda acc, s: acc + F.coalesce(F.size(s), F.lit(0)))
+    bad = names.isNull() | sections.isNull() | (F.array_size(names) != F.array_size(sections))
+    total = F.aggregate(sections, F.lit(0), lambda acc, s: acc + F.coalesce(F.array_size(s), F.lit(0)))
     return articles.where(bad).select(
         "article_id",
-        F.when(names.isNotNull(), F.size(names)).cast("int").alias("n_names"),
-        F.when(sections.isNotNull(), F.size(sections)).cast("int").alias("n_sections"),
+        F.when(names.isNotNull(), F.array_size(names)).cast("int").alias("n_names"),
+        F.when(sections.isNotNull(), F.array_size(sections)).cast("int").alias("n_sections"),
         F.when(sections.isNotNull(), total).cast("int").alias("body_sentences"),
-        F.when(F.col("article_text").isNotNull(), F.size("article_text")).cast("int").alias("article_sentences"),
+        F.when(F.col("article_text").isNotNull(), F.array_size("article_text")).cast("int").alias("article_sentences"),
     )
 
 
@@ -81,7 +81,7 @@ def empty_abstracts(articles: DataFrame) -> DataFrame:
     usable = F.exists(abstract, lambda s: s.isNotNull() & ~is_blank(clean_sentence(s)))
     reason = (
         F.when(abstract.isNull(), "null")
-        .when(F.size(abstract) == 0, "empty_list")
+        .when(F.array_size(abstract) == 0, "empty_list")
         .when(~F.coalesce(usable, F.lit(False)), "all_blank")
     )
     return articles.select("article_id", "origin", reason.alias("reason")).where(F.col("reason").isNotNull())
@@ -139,7 +139,7 @@ def conflicting_duplicates(articles: DataFrame) -> DataFrame:
         for c in sorted(RECORD_COLUMNS)
     ]
     out = per_id.select("article_id", F.array_compact(F.array(*differs)).alias("differing"))
-    return out.where(F.size("differing") > 0)
+    return out.where(F.array_size("differing") > 0)
 
 
 def origin_overlap(articles: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def origin_overlap(articles: DataFrame) -> DataFrame:
     agg = articles.groupBy("article_id").agg(
         F.array_sort(F.collect_set("origin")).alias("origins"), F.count(F.lit(1)).alias("rows")
     )
-    return agg.where(F.size("origins") >= 2)
+    return agg.where(F.array_size("origins") >= 2)
 
 
 def split_overlap(articles: DataFrame, section_rows: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def split_overlap(articles: DataFrame, section_rows: DataFrame) -> DataFrame:
         F.coalesce("release_splits", F.array().cast("array<string>")).alias("release_splits"),
         F.coalesce("section_splits", F.array().cast("array<string>")).alias("section_splits"),
     )
-    r, s = F.size("release_splits"), F.size("section_splits")
+    r, s = F.array_size("release_splits"), F.array_size("section_splits")
     listed = (r >= 2) | (s >= 2) | ((r == 1) & (s == 1) & (F.col("release_splits") != F.col("section_splits")))
     return both.where(listed)
 

@@ -57,9 +57,14 @@ def annotate(records: DataFrame, led: Counter = led_rule, px: Counter = px_rule)
 
 
 def annotate_for_counting(records: DataFrame, partitions: int | None, led: Counter, px: Counter) -> DataFrame:
-    """annotate, spreading rows by article first when counters run in Python workers."""
+    """annotate, first spreading rows over `partitions` tasks when given.
+
+    Subword counting in Python workers is the costliest step of the job; rows
+    are balanced round-robin, so an article repeated many times cannot load
+    one task with all its copies.
+    """
     if partitions:
-        records = records.repartition(partitions, "article_id")
+        records = records.repartition(partitions)
     return annotate(records, led, px)
 
 

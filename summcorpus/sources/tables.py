@@ -27,3 +27,14 @@ def spread(df: DataFrame) -> DataFrame:
 def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
     """read_table followed by spread."""
     return spread(read_table(spark, root, name))
+
+
+def distribute(df: DataFrame, key: str = "article_id", partitions: int | None = None) -> DataFrame:
+    """Hash-distribute rows by key, so later work grouped or joined on that key needs no shuffle.
+
+    partitions defaults to the cluster's default parallelism. All rows of a
+    key land in one task, so for per-row work on data with hot keys prefer
+    spread, which balances rows whatever the keys.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, key)
