@@ -34,16 +34,24 @@ def scan_lines(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def records_of(parsed: DataFrame) -> DataFrame:
+    """Valid records of parsed lines, with trimmed ids and delivery metadata."""
+    return valid_records(parsed).select(*ARTICLE_COLUMNS, *DELIVERY_META)
+
+
+def invalid_of(parsed: DataFrame) -> DataFrame:
+    """Invalid non-blank parsed lines with the first rule they break."""
+    return parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "line")
+
+
 def ingest_records(deliveries: DataFrame) -> DataFrame:
     """Valid records, one per delivered line, with trimmed ids and delivery metadata."""
-    records = valid_records(parse_lines(distinct_lines(deliveries)))
-    return records.select(*ARTICLE_COLUMNS, *DELIVERY_META)
+    return records_of(parse_lines(distinct_lines(deliveries)))
 
 
 def malformed_lines(deliveries: DataFrame) -> DataFrame:
     """Invalid non-blank lines, once each, with the first rule they break."""
-    parsed = parse_lines(distinct_lines(deliveries))
-    return parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "line")
+    return invalid_of(parse_lines(distinct_lines(deliveries)))
 
 
 def winner_order() -> Column:

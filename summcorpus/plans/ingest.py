@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from summcorpus.operators import deliveries as feed
+from summcorpus.sources.deliveries import parse_lines
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -32,10 +34,13 @@ def run_ingest(spark: SparkSession, deliveries: DataFrame, corpus_dir: str, quar
     running again over files already ingested adds no rows. Returns the
     corpus table's delivered rows.
     """
-    good = _new_only(feed.ingest_records(deliveries), read_if_present(spark, corpus_dir))
-    bad = _new_only(feed.malformed_lines(deliveries), read_if_present(spark, quarantine_dir))
+    # Each line is parsed once; both appends read the persisted result.
+    parsed = parse_lines(feed.distinct_lines(deliveries)).persist(StorageLevel.MEMORY_AND_DISK)
+    good = _new_only(feed.records_of(parsed), read_if_present(spark, corpus_dir))
+    bad = _new_only(feed.invalid_of(parsed), read_if_present(spark, quarantine_dir))
     bad.write.mode("append").parquet(quarantine_dir)
     good.write.mode("append").parquet(corpus_dir)
+    parsed.unpersist()
     return spark.read.parquet(corpus_dir)
 
 
@@ -46,5 +51,8 @@ def run_upsert(spark: SparkSession, corpus: DataFrame, records: DataFrame, out_d
     out; earlier versions are left as they were.
     """
     path = f"{out_dir}/version={version}"
+    # Records feed both the replaced ids and the winners; keep them instead of parsing twice.
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     feed.upsert(corpus, records).write.mode("overwrite").parquet(path)
+    records.unpersist()
     return spark.read.parquet(path)

@@ -44,6 +44,12 @@ def _annotated(spark: SparkSession, root: str) -> DataFrame:
     return stages.annotate(stages.train_records(_articles(spark, root)))
 
 
+def _annotated_table(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Annotated training records counted once and kept as Parquet for the later stages."""
+    _annotated(spark, root).write.mode("overwrite").parquet(f"{out}/annotated")
+    return spark.read.parquet(f"{out}/annotated")
+
+
 # ---- column-level rules ------------------------------------------------------------------------
 
 def clean_headings_query(spark: SparkSession, root: str) -> DataFrame:
@@ -156,8 +162,7 @@ def budget_for_target_count(spark: SparkSession, root: str) -> DataFrame:
 def select_samples(spark: SparkSession, root: str) -> DataFrame:
     """Stage 2 job: write the selected samples and the filter log."""
     out = stages.work_folder(spark, "selected")
-    annotated = stages.run_annotate(spark, _articles(spark, root), f"{out}/annotated")
-    return stages.run_select(spark, annotated, f"{out}/samples", f"{out}/filter_log")
+    return stages.run_select(spark, _annotated_table(spark, root, out), f"{out}/samples", f"{out}/filter_log")
 
 
 def length_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -185,16 +190,14 @@ def exact_split(spark: SparkSession, root: str) -> DataFrame:
 def split_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Stage 3 job: the selected samples split by article, written per split."""
     out = stages.work_folder(spark, "split")
-    annotated = stages.run_annotate(spark, _articles(spark, root), f"{out}/annotated")
-    selected = stages.select_samples(annotated)
+    selected = stages.select_samples(_annotated_table(spark, root, out))
     return stages.run_split(spark, selected, f"{out}/splits")
 
 
 def flatten_splits(spark: SparkSession, root: str) -> DataFrame:
     """Stage 4 job: flat train, validation and test outputs of the split samples."""
     out = stages.work_folder(spark, "flat")
-    annotated = stages.run_annotate(spark, _articles(spark, root), f"{out}/annotated")
-    split_rows = stages.split_corpus(stages.select_samples(annotated))
+    split_rows = stages.split_corpus(stages.select_samples(_annotated_table(spark, root, out)))
     return stages.run_flatten(spark, split_rows, f"{out}/flat")
 
 
