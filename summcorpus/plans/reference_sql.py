@@ -438,12 +438,13 @@ LATEST_DELIVERY_PER_ARTICLE_SQL = f"""SELECT w.article_id, w.source_file, w.line
 FROM {WINNERS} w JOIN (SELECT article_id, count(*) AS n_deliveries, count(DISTINCT line) AS n_versions FROM {VALID_RECORDS} GROUP BY article_id) c
   ON w.article_id = c.article_id"""
 
-STREAM_DELIVERY_COUNTS_SQL = f"""SELECT date_trunc('hour', received_at) AS window_start, date_trunc('hour', received_at) + INTERVAL 1 HOUR AS window_end,
+STREAM_DELIVERY_COUNTS_SQL = f"""SELECT timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS window_start,
+  timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) + INTERVAL 1 HOUR AS window_end,
   count(*) AS lines, count(*) FILTER (WHERE NOT blank AND reason IS NULL) AS valid,
   count(*) FILTER (WHERE reason IS NOT NULL) AS invalid, count(*) FILTER (WHERE blank) AS blank
 FROM {_PARSED_UNIQUE} GROUP BY 1, 2"""
 
-STREAM_DAILY_SENT_COUNTS_SQL = f"""SELECT CAST(sent_at AS DATE) AS day, count(*) AS records, count(DISTINCT article_id) AS articles,
+STREAM_DAILY_SENT_COUNTS_SQL = f"""SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day, count(*) AS records, count(DISTINCT article_id) AS articles,
   count(*) FILTER (WHERE received_at > sent_at + INTERVAL 24 HOUR) AS late
 FROM {VALID_RECORDS} GROUP BY 1"""
 
@@ -451,7 +452,7 @@ STREAM_DEDUP_DELIVERIES_SQL = f"""SELECT source_file, line_no, article_id, recei
   SELECT *, count(*) OVER (PARTITION BY line) AS copies,
     row_number() OVER (PARTITION BY line ORDER BY received_at, source_file, line_no) AS i FROM {VALID_RECORDS}) WHERE i = 1"""
 
-STREAM_FUNNEL_SQL = f"""SELECT CAST(received_at AS DATE) AS day, count(*) AS records,
+STREAM_FUNNEL_SQL = f"""SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS records,
   count(*) FILTER (WHERE led <= 16384 AND px <= 16384) AS within_budget,
   count(*) FILTER (WHERE led <= 16384 AND px <= 16384 AND {matches('section_names')}) AS with_heading
 FROM (SELECT received_at, section_names, {led(body('article_text'))} AS led, {px(body('article_text'))} AS px FROM {VALID_RECORDS})

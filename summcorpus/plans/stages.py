@@ -26,7 +26,7 @@ from summcorpus.functions.tokens import Counter, SpecCounter, count_with_all, le
 from summcorpus.operators import selection, splitting, stats
 from summcorpus.schemas import ANNOTATED_SCHEMA, ARTICLE_COLUMNS, ARTICLE_SCHEMA, FLAT_SCHEMA
 from summcorpus.sources.jsonl import origin_to_split, read_jsonl, read_splits, write_jsonl, write_splits
-from summcorpus.workspace import shared_dir
+from summcorpus.workspace import run_dir
 
 TRAIN_ORIGIN = "orig_train.txt"
 STRUCTURE_COLUMNS = ["labels", "section_names", "sections"]
@@ -296,4 +296,4 @@ def run_prepare(spark: SparkSession, articles: DataFrame, out_dir: str, budget:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run under the shared folder."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    return run_dir(spark, label)
