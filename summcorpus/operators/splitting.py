@@ -85,14 +85,16 @@ def assign_splits(df: DataFrame, key: str = "article_id", seed: int = SEED, trai
     return joined.drop("_split_key")
 
 
-def connected_groups(edges: DataFrame, node: str = "node", link: str = "link", max_rounds: int = 50) -> DataFrame:
+def connected_groups(edges: DataFrame, node: str = "node", link: str = "link", max_rounds: int = 64) -> DataFrame:
     """Connected components of a node-link bipartite graph, labelled by their least node.
 
     edges holds (node, link) pairs; two nodes are connected when they share a
     link, transitively. Each round spreads the least label over links and
-    back to nodes, with map-side minimums on both sides; labels are
-    checkpointed to the shared folder so lineage stays short. Returns
-    (node, group) for every node of edges.
+    back to nodes (map-side minimums on both sides), then lets every node
+    take its label's own label, which halves the remaining distances, so long
+    chains settle in a logarithmic number of rounds. Labels are checkpointed
+    to the shared folder so lineage stays short. Returns (node, group) for
+    every node of edges.
     """
     spark: SparkSession = edges.sparkSession
     shared_dir(spark)
@@ -100,11 +102,17 @@ def connected_groups(edges: DataFrame, node: str = "node", link: str = "link", m
     labels = edges.select(node).distinct().withColumn("group", F.col(node)).checkpoint()
     for _ in range(max_rounds):
         by_link = edges.join(labels, node).groupBy(link).agg(F.min("group").alias("_lg"))
-        spread = edges.join(by_link, link).groupBy(node).agg(F.min("_lg").alias("_ng"))
-        updated = labels.join(spread, node, "left").select(
-            node, F.least(F.col("group"), F.coalesce(F.col("_ng"), F.col("group"))).alias("group"),
-            (F.col("_ng") < F.col("group")).alias("_moved"),
-        ).checkpoint()
+        spread_ = edges.join(by_link, link).groupBy(node).agg(F.min("_lg").alias("_ng"))
+        stepped = labels.join(spread_, node, "left").select(
+            node, "group", F.least(F.col("group"), F.coalesce(F.col("_ng"), F.col("group"))).alias("_g1")
+        )
+        parents = stepped.select(F.col(node).alias("_p"), F.col("_g1").alias("_pg"))
+        jumped = stepped.join(parents, stepped["_g1"] == parents["_p"], "left").select(
+            node,
+            F.least(F.col("_g1"), F.coalesce(F.col("_pg"), F.col("_g1"))).alias("_new"),
+            "group",
+        )
+        updated = jumped.select(node, F.col("_new").alias("group"), (F.col("_new") < F.col("group")).alias("_moved")).checkpoint()
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:

@@ -40,3 +40,11 @@ def test_groups_match_union_find(spark):
     df = spark.createDataFrame(edges, "node string, link string")
     got = {r["node"]: r["group"] for r in splitting.connected_groups(df, "node", "link").collect()}
     assert got == union_find(edges)
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    # A chain of 300 nodes, each sharing one link with the next.
+    edges = [(f"c{i:04d}", f"l{i}") for i in range(300)] + [(f"c{i + 1:04d}", f"l{i}") for i in range(299)]
+    df = spark.createDataFrame(edges, "node string, link string")
+    got = splitting.connected_groups(df, "node", "link", max_rounds=12).collect()
+    assert {r["group"] for r in got} == {"c0000"} and len(got) == 300
