@@ -9,6 +9,7 @@ from summcorpus.functions.text import (
     XCITE, XMATH, clean_sentence, count_matches, count_where, is_blank, join_sentences, word_count,
 )
 from summcorpus.functions.tokens import led_rule
+from summcorpus.operators.stats import exact_median
 from summcorpus.sources.jsonl import origin_to_split
 
 RECORD_COLUMNS = ["origin", "article_text", "abstract_text", "labels", "section_names", "sections"]
@@ -169,12 +170,12 @@ def compression_ratios(articles: DataFrame) -> DataFrame:
     abstract = join_sentences(F.transform("abstract_text", clean_sentence))
     ratio = led_rule(abstract) / led_rule(join_sentences("article_text"))
     rows = articles.select("origin", ratio.alias("ratio"))
-    return rows.groupBy("origin").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("ratio").alias("avg_ratio"),
-        F.median("ratio").alias("median_ratio"),
-        F.max("ratio").alias("max_ratio"),
+    summary = rows.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("ratio").alias("avg_ratio"), F.max("ratio").alias("max_ratio")
     )
+    # Ratios are distinct per row, so the median uses bounded-memory selection.
+    medians = exact_median(rows, ["origin"], "ratio").withColumnRenamed("median", "median_ratio")
+    return summary.join(medians, "origin", "left").select("origin", "rows", "avg_ratio", "median_ratio", "max_ratio")
 
 
 def annotation_gaps(articles: DataFrame, log: DataFrame, origin: str = "orig_train.txt") -> DataFrame:

@@ -140,3 +140,60 @@ def report_lines(counts: DataFrame, lengths: DataFrame, sizes: DataFrame | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(by, F.col("position").cast("int"), "line")
+
+
+def exact_median(df: DataFrame, by: Sequence[str], value: str, max_candidates: int = 1_000_000,
+                 buckets: int = 1024, max_rounds: int = 16) -> DataFrame:
+    """Exact median (middle pair averaged) of a value per group, with bounded memory per task.
+
+    Distributed selection, run for each middle rank separately: a round
+    histograms the rank's remaining candidate range into equal-width buckets
+    (recording each bucket's true least and greatest value) and keeps the one
+    bucket holding the rank. A rank is settled when its bucket holds a single
+    distinct value, or at most max_candidates rows, which a window then
+    orders. The narrow (group, value) input is checkpointed before any
+    rounds, so they do not recompute it. Null values are ignored; groups
+    without values are absent from the result.
+    """
+    from pyspark.sql import Window
+
+    from summcorpus.workspace import shared_dir
+
+    by = list(by)
+    base = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    totals = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    ranks = F.array_distinct(F.array(F.floor((F.col("_cnt") - 1) / 2), F.floor(F.col("_cnt") / 2))).cast("array<bigint>")
+    state = totals.select(*by, F.explode(ranks).alias("_k"), "_lo", "_hi", "_cnt", F.lit(0).cast("bigint").alias("_below"))
+    open_rank = (F.col("_hi") > F.col("_lo")) & (F.col("_cnt") > max_candidates)
+
+    def still_open(frame: DataFrame) -> bool:
+        return frame.where(open_rank).limit(1).count() > 0
+
+    if still_open(state):
+        shared_dir(df.sparkSession)
+        base = base.checkpoint()
+        state = state.checkpoint()
+    rounds = 0
+    while still_open(state):
+        if rounds == max_rounds:
+            raise RuntimeError(f"median selection did not settle within {max_rounds} rounds")
+        rounds += 1
+        active, settled = state.where(open_rank), state.where(~open_rank)
+        cand = base.join(active, by).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        width = F.col("_hi") - F.col("_lo")
+        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width * buckets), F.lit(buckets - 1)).cast("int")
+        hist = cand.groupBy(*by, "_k", "_below", bucket.alias("_b")).agg(
+            F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_bl"), F.max("_v").alias("_bh")
+        )
+        earlier = Window.partitionBy(*by, "_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        hist = hist.withColumn("_start", F.col("_below") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        narrowed = hist.where((F.col("_start") <= F.col("_k")) & (F.col("_k") < F.col("_start") + F.col("_n"))).select(
+            *by, "_k", F.col("_bl").alias("_lo"), F.col("_bh").alias("_hi"), F.col("_n").alias("_cnt"), F.col("_start").alias("_below")
+        )
+        state = settled.unionByName(narrowed).checkpoint()
+    single = state.where(F.col("_hi") == F.col("_lo")).select(*by, "_k", F.col("_lo").alias("_x"))
+    few = state.where(F.col("_hi") > F.col("_lo"))
+    cand = base.join(few, by).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    ranked = cand.withColumn("_r", F.col("_below") + F.row_number().over(Window.partitionBy(*by, "_k").orderBy("_v")) - 1)
+    picked = ranked.where(F.col("_r") == F.col("_k")).select(*by, "_k", F.col("_v").alias("_x"))
+    return single.unionByName(picked).groupBy(*by).agg(F.avg("_x").alias("median"))

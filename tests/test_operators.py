@@ -111,3 +111,21 @@ def test_report_number_format(spark):
     df = spark.createDataFrame([(2.5,), (4.0,), (None,), (1 / 3,)], "v double")
     got = [r[0] for r in df.select(stats.format_number(F.col("v"))).collect()]
     assert got == ["2.5", "4.0", "nan", "0.3333333333333333"]
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", "z"]),
+                          st.one_of(st.none(), st.sampled_from([0.0, 1.5, 2.0, 2.0, -3.25, 1e9]), st.floats(-100, 100))),
+                min_size=1, max_size=60))
+def test_exact_median_matches_sorting_with_tiny_candidate_bound(spark, rows):
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in stats.exact_median(df, ["g"], "v", max_candidates=2, buckets=4).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        vals = sorted(v for gg, v in rows if gg == g and v is not None)
+        if vals:
+            n = len(vals)
+            want[g] = (vals[(n - 1) // 2] + vals[n // 2]) / 2
+    assert got.keys() == want.keys()
+    for g in want:
+        assert got[g] == pytest.approx(want[g], rel=1e-12, abs=1e-12)
