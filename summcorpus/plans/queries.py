@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from summcorpus.functions.sections import section_type
 from summcorpus.functions.text import clean_abstract, clean_headings, flatten_tagged, is_blank, join_sentences
 from summcorpus.functions.tokens import led_rule, p_rule, px_rule
 from summcorpus.operators import deliveries as feed
