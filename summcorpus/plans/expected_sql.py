@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the named queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the named queries return.
 
 Each constant is a query over tables registered under their names
 (articles, section_rows, annotation_log, deliveries) and is used by the tests
@@ -313,8 +313,8 @@ PROFILE_SECTION_SPLITS_SQL = _profile(f"(SELECT * FROM section_rows WHERE coales
 APPROX_EXACT_DISTINCT_SQL = """SELECT 'articles' AS source, origin AS grp, count(DISTINCT article_id)::DOUBLE AS estimate FROM articles GROUP BY origin
 UNION ALL SELECT 'section_rows', split, count(DISTINCT article_id)::DOUBLE FROM section_rows GROUP BY split"""
 
-#: Query name -> reference SQL.
-REFERENCE_SQL = {
+#: Query name -> expected-result SQL.
+EXPECTED_SQL = {
     "clean_headings": CLEAN_HEADINGS_SQL,
     "section_type_lookup": SECTION_TYPE_LOOKUP_SQL,
     "clean_abstracts": CLEAN_ABSTRACTS_SQL,
@@ -462,7 +462,7 @@ STREAM_ANNOTATE_SQL = f"""SELECT source_file, line_no, article_id,
   list_transform(section_names, lambda h: {clean_h('h')}) AS section_names,
   {led(body('article_text'))}::INT AS led_tokens, {px(body('article_text'))}::INT AS px_tokens FROM {VALID_RECORDS}"""
 
-REFERENCE_SQL.update({
+EXPECTED_SQL.update({
     "scan_article_lines": SCAN_ARTICLE_LINES_SQL,
     "malformed_line_report": MALFORMED_LINE_REPORT_SQL,
     "ingest_deliveries": INGEST_DELIVERIES_SQL,

@@ -53,7 +53,7 @@ def duck_rows(con, sql: str, cols: list[str]) -> Counter:
     rel = con.sql(sql)
     names = rel.columns
     missing = [c for c in cols if c not in names]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"expected-result SQL lacks columns {missing}"
     idx = [names.index(c) for c in cols]
     return Counter(tuple(norm(r[i]) for i in idx) for r in rel.fetchall())
 
@@ -61,4 +61,4 @@ def duck_rows(con, sql: str, cols: list[str]) -> Counter:
 def assert_same(got: Counter, want: Counter, label: str = "") -> None:
     extra = got - want
     lost = want - got
-    assert not extra and not lost, f"{label}: only in Spark {list(extra.items())[:3]}; only in reference {list(lost.items())[:3]}"
+    assert not extra and not lost, f"{label}: only in Spark {list(extra.items())[:3]}; only in the expected rows {list(lost.items())[:3]}"

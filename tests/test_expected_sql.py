@@ -1,9 +1,9 @@
-"""Every named query with reference SQL returns the same rows as DuckDB on that SQL."""
+"""Every named query with expected-result SQL returns the same rows as DuckDB on that SQL."""
 
 import pytest
 
 from summcorpus.plans import queries as q
-from summcorpus.plans.reference_sql import REFERENCE_SQL
+from summcorpus.plans.expected_sql import EXPECTED_SQL
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 
 QUERIES = {
@@ -73,12 +73,12 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_expected_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     cols, got = spark_rows(QUERIES[name](spark, folder))
-    want = duck_rows(duck(folder), REFERENCE_SQL[name], cols)
+    want = duck_rows(duck(folder), EXPECTED_SQL[name], cols)
     assert_same(got, want, f"{name} at {scale}")
 
 
-def test_every_reference_has_a_query():
-    assert set(REFERENCE_SQL) == set(QUERIES)
+def test_every_expected_result_has_a_query():
+    assert set(EXPECTED_SQL) == set(QUERIES)
