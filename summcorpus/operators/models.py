@@ -81,7 +81,9 @@ def calibrate_counts(features: DataFrame, labelled: DataFrame, targets=("led_tok
     estimate per target, at least 1.
     """
     assembler = VectorAssembler(inputCols=COUNT_FEATURES, outputCol="_x")
-    featured = assembler.transform(features.select("article_id", *COUNT_FEATURES)).persist()
+    # A cached plan keeps its partitioning for every pass of the fit, so cap it at the core count.
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    featured = assembler.transform(features.select("article_id", *COUNT_FEATURES)).coalesce(cores).persist()
     train = featured.join(labelled, "article_id").persist()
     out = featured
     for target in targets:

@@ -497,7 +497,8 @@ def _run_stream(spark: SparkSession, root: str, label: str, start) -> str:
     from summcorpus.streaming.feed import delivery_stream
 
     out = stages.work_folder(spark, label)
-    query = start(delivery_stream(spark, root, "deliveries.parquet"), out)
+    partitions = spark.sparkContext.defaultParallelism
+    query = start(delivery_stream(spark, root, "deliveries.parquet"), out, state_partitions=partitions)
     query.awaitTermination()
     return out
 

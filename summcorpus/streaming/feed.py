@@ -12,6 +12,7 @@ and the current result is the latest row per key.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +56,31 @@ def _valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("blank") & F.col("reason").isNull()).withColumn("article_id", strip_ws(F.col("article_id")))
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a query with this many state partitions; the session setting is restored after.
+
+    A query fixes its state partitions when it first starts and keeps them in
+    its checkpoint, so later restarts are not affected by this setting.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _start(frame: DataFrame, checkpoint: str, output_mode: str, batch_fn: Callable[[DataFrame, int], None],
-           available_now: bool, name: str | None) -> StreamingQuery:
+           available_now: bool, state_partitions: int | None) -> StreamingQuery:
     writer = frame.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(batch_fn)
-    if name:
-        writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _state_partitions(frame.sparkSession, state_partitions):
+        return writer.start()
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -82,7 +101,8 @@ def latest_per_key(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 # ---- ingest ------------------------------------------------------------------------------------
 
-def start_ingest(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_ingest(stream: DataFrame, out_dir: str, available_now: bool = True,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Append valid records to out_dir/corpus and invalid lines to out_dir/quarantine, per batch."""
     parsed = parse_lines(unique_lines(stream))
 
@@ -93,7 +113,7 @@ def start_ingest(stream: DataFrame, out_dir: str, available_now: bool = True) ->
         _write_batch(bad, f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    return _start(parsed, f"{out_dir}/_checkpoint", "append", write, available_now, None)
+    return _start(parsed, f"{out_dir}/_checkpoint", "append", write, available_now, state_partitions)
 
 
 def read_ingested(spark: SparkSession, out_dir: str, table: str = "corpus") -> DataFrame:
@@ -123,7 +143,8 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
     return spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
 
 
-def start_upsert(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_upsert(stream: DataFrame, out_dir: str, available_now: bool = True,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Merge each batch's valid records into the table of latest delivered versions.
 
     out_dir/delivered/version=<batch id> holds the winning record of every
@@ -140,7 +161,7 @@ def start_upsert(stream: DataFrame, out_dir: str, available_now: bool = True) ->
         merged = feed.latest_records(rows).select(*ARTICLE_COLUMNS, *feed.DELIVERY_META)
         merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
 
-    return _start(valid, f"{out_dir}/_checkpoint", "append", write, available_now, None)
+    return _start(valid, f"{out_dir}/_checkpoint", "append", write, available_now, state_partitions)
 
 
 def upserted_corpus(spark: SparkSession, corpus: DataFrame, out_dir: str) -> DataFrame:
@@ -153,7 +174,8 @@ def upserted_corpus(spark: SparkSession, corpus: DataFrame, out_dir: str) -> Dat
 
 # ---- counts ------------------------------------------------------------------------------------
 
-def start_hourly_counts(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_hourly_counts(stream: DataFrame, out_dir: str, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Lines per one-hour window of arrival: valid, invalid and blank."""
     parsed = parse_lines(unique_lines(stream))
     counts = parsed.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
@@ -162,7 +184,7 @@ def start_hourly_counts(stream: DataFrame, out_dir: str, available_now: bool = T
         F.count_if(F.col("reason").isNotNull()).alias("invalid"),
         F.count_if(F.col("blank")).alias("blank"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines", "valid", "invalid", "blank")
-    return _start(counts, f"{out_dir}/_checkpoint", "update", changelog_writer(f"{out_dir}/changes"), available_now, None)
+    return _start(counts, f"{out_dir}/_checkpoint", "update", changelog_writer(f"{out_dir}/changes"), available_now, state_partitions)
 
 
 def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -173,7 +195,8 @@ def _utc_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def start_daily_sent_counts(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_daily_sent_counts(stream: DataFrame, out_dir: str, available_now: bool = True,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Valid records per UTC day of sent_at and article; late arrivals up to SENT_LATENESS accepted.
 
     Keeping one aggregate per (day, article) lets distinct articles per day be
@@ -186,7 +209,7 @@ def start_daily_sent_counts(stream: DataFrame, out_dir: str, available_now: bool
         F.count(F.lit(1)).alias("records"),
         F.count_if(feed.late(F.col("received_at"), F.col("sent_at"))).alias("late"),
     ).select(_utc_day(F.col("w.start")).alias("day"), "article_id", "records", "late")
-    return _start(per_article, f"{out_dir}/_checkpoint", "update", changelog_writer(f"{out_dir}/changes"), available_now, None)
+    return _start(per_article, f"{out_dir}/_checkpoint", "update", changelog_writer(f"{out_dir}/changes"), available_now, state_partitions)
 
 
 def daily_sent_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -198,7 +221,8 @@ def daily_sent_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def start_text_dedup(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_text_dedup(stream: DataFrame, out_dir: str, available_now: bool = True,
+                     state_partitions: int | None = None) -> StreamingQuery:
     """First arrival and number of copies of every distinct valid line text."""
     valid = _valid(parse_lines(unique_lines(stream)))
     first = F.min_by(F.struct("source_file", "line_no", "article_id", "received_at"),
@@ -206,7 +230,7 @@ def start_text_dedup(stream: DataFrame, out_dir: str, available_now: bool = True
     per_text = valid.groupBy(F.sha2(F.col("line"), 256).alias("text_key")).agg(
         first.alias("_f"), F.count(F.lit(1)).alias("copies")
     ).select("text_key", "_f.*", "copies")
-    return _start(per_text, f"{out_dir}/_checkpoint", "update", changelog_writer(f"{out_dir}/changes"), available_now, None)
+    return _start(per_text, f"{out_dir}/_checkpoint", "update", changelog_writer(f"{out_dir}/changes"), available_now, state_partitions)
 
 
 def deduplicated_lines(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -215,7 +239,7 @@ def deduplicated_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_daily_funnel(stream: DataFrame, out_dir: str, budget: int = TOKEN_BUDGET,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Per UTC day of arrival: records, those within budget, those also with a recognised heading."""
     valid = _valid(parse_lines(unique_lines(stream)))
     body = join_sentences("article_text")
@@ -229,14 +253,15 @@ def start_daily_funnel(stream: DataFrame, out_dir: str, budget: int = TOKEN_BUDG
         F.count_if(within).alias("within_budget"),
         F.count_if(within & has_known_section("section_names")).alias("with_heading"),
     ).select(_utc_day(F.col("w.start")).alias("day"), "records", "within_budget", "with_heading")
-    return _start(counts, f"{out_dir}/_checkpoint", "update", changelog_writer(f"{out_dir}/changes"), available_now, None)
+    return _start(counts, f"{out_dir}/_checkpoint", "update", changelog_writer(f"{out_dir}/changes"), available_now, state_partitions)
 
 
 def daily_funnel(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(spark.read.parquet(f"{out_dir}/changes"), ["day"])
 
 
-def start_annotate(stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_annotate(stream: DataFrame, out_dir: str, available_now: bool = True,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Append every valid delivered record, headings cleaned and body tokens counted, to out_dir/annotated."""
     valid = _valid(parse_lines(unique_lines(stream)))
     body = join_sentences("article_text")
@@ -247,7 +272,8 @@ def start_annotate(stream: DataFrame, out_dir: str, available_now: bool = True)
     writer = (annotated.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", f"{out_dir}/_checkpoint").option("path", f"{out_dir}/annotated"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _state_partitions(stream.sparkSession, state_partitions):
+        return writer.start()
 
 
 def annotated_records(spark: SparkSession, out_dir: str) -> DataFrame:
