@@ -93,13 +93,28 @@ REPORT_FIELDS = ["Summary", "Text"]
 REPORT_STATS = [("Avg", "avg"), ("Median", "median"), ("Standard deviation", "stddev"), ("Min", "min"), ("Max", "max")]
 
 
-def report_lines(counts: DataFrame, lengths: DataFrame, sizes: DataFrame | None = None, by: str = "split") -> DataFrame:
+def _integer_text(col: Column) -> Column:
+    return F.coalesce(col.cast("bigint").cast("string"), F.lit("nan"))
+
+
+def report_lines(counts: DataFrame, lengths: DataFrame, sizes: DataFrame | None = None, by: str = "split",
+                 groups: DataFrame | None = None) -> DataFrame:
     """Render per-group statistics as ordered 'label:value' lines.
 
     counts has (by, entries, distinct_ids); lengths has (by, tokenizer, field,
     avg, median, stddev, min, max); sizes, when given, has (by, avg, stddev,
-    min, max) of sections per article. Only aggregate rows are formatted.
+    min, max) of sections per article. groups, when given, lists every group
+    to report: a group without rows reports zero counts and 'nan'
+    statistics. Only aggregate rows are formatted.
     """
+    if groups is not None:
+        groups = groups.select(by).distinct()
+        counts = groups.join(counts, by, "left").fillna(0, ["entries", "distinct_ids"])
+        if sizes is not None:
+            sizes = groups.join(sizes, by, "left")
+        grid = F.array(*[F.struct(F.lit(t).alias("tokenizer"), F.lit(f).alias("field"))
+                         for t in REPORT_TOKENIZERS for f in REPORT_FIELDS])
+        lengths = groups.select(by, F.inline(grid)).join(lengths, [by, "tokenizer", "field"], "left")
     head = counts.select(
         by,
         F.inline(F.array(
@@ -113,8 +128,8 @@ def report_lines(counts: DataFrame, lengths: DataFrame, sizes: DataFrame | None
         size_labels = [
             ("Avg number of sections per article:", format_number(F.col("avg"))),
             ("Standard deviation of sections per article:", format_number(F.col("stddev"))),
-            ("Min number of sections per article:", F.col("min").cast("string")),
-            ("Max number of sections per article:", F.col("max").cast("string")),
+            ("Min number of sections per article:", _integer_text(F.col("min"))),
+            ("Max number of sections per article:", _integer_text(F.col("max"))),
         ]
         parts.append(sizes.select(
             by,
@@ -130,7 +145,7 @@ def report_lines(counts: DataFrame, lengths: DataFrame, sizes: DataFrame | None
     block = tok_index * (len(REPORT_FIELDS) * per_stat) + field_index * per_stat
     lines = []
     for i, (label, col) in enumerate(REPORT_STATS):
-        value = F.col(col).cast("string") if col in ("min", "max") else format_number(F.col(col))
+        value = _integer_text(F.col(col)) if col in ("min", "max") else format_number(F.col(col))
         lines.append(F.struct(
             (F.lit(base + 1 + i) + block).cast("int").alias("position"),
             F.concat(F.col("tokenizer"), F.lit(": "), F.lit(label), F.lit(" "), F.col("field"), F.lit(" Tokens:"), value).alias("line"),

@@ -244,6 +244,12 @@ def profile_report_lines(spark: SparkSession, root: str) -> DataFrame:
     return stages.run_profile(spark, rows, "abstract_text", "article_text", stages.work_folder(spark, "reports"))[1]
 
 
+def profile_section_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stage 5 section-mode report lines per split (with sections per article), also written as text."""
+    out = stages.work_folder(spark, "section-reports")
+    return stages.run_profile(spark, _section_rows(spark, root), "summary", "section_text", out, by_section=True)[1]
+
+
 def corpus_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per split of section rows: entries and distinct article ids."""
     return stats.corpus_counts(_section_rows(spark, root))

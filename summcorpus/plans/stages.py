@@ -203,13 +203,14 @@ def run_profile(spark: SparkSession, rows: DataFrame, summary_col: str, text_col
     applies the section-type filter first and adds sections-per-article
     lines. Returns (statistics, report lines), both read back.
     """
+    splits = rows.select("split").distinct()
     if by_section:
         rows = keep_section_types(rows)
     profile_counts(rows, summary_col, text_col, ["split"], counters).write.mode("overwrite").parquet(f"{out_dir}/stats")
     lengths = spark.read.parquet(f"{out_dir}/stats")
     counts = stats.corpus_counts(rows, "article_id", "split")
     sizes = stats.group_size_stats(rows, "article_id", "split") if "section_id" in rows.columns else None
-    stats.report_lines(counts, lengths, sizes).write.mode("overwrite").parquet(f"{out_dir}/lines")
+    stats.report_lines(counts, lengths, sizes, groups=splits).write.mode("overwrite").parquet(f"{out_dir}/lines")
     lines = spark.read.parquet(f"{out_dir}/lines")
     write_reports(lines, f"{out_dir}/reports")
     return lengths, lines

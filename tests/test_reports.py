@@ -30,7 +30,9 @@ def test_report_lines_layout(spark, tmp_path):
     assert train[11].startswith("LED: Avg Text Tokens:")
     assert train[16].startswith("Pegasus-X: Avg Summary Tokens:")
     assert train[35].startswith("Pegasus: Max Text Tokens:")
-    assert lines.where("split = 'test'").count() == 0
+    test = [r["line"] for r in lines.where("split = 'test'").orderBy("position").collect()]
+    assert len(test) == 36 and test[0] == "Total entries:0" and test[2] == "Avg number of sections per article:nan"
+    assert test[5] == "Max number of sections per article:nan" and test[10] == "LED: Max Summary Tokens:nan"
     reports = glob.glob(f"{tmp_path}/reports/split=train/*.txt")
     text = "".join(open(p).read() for p in reports).splitlines()
     assert text == train
