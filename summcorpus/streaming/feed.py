@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -123,53 +124,31 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str = "corpus") -> D
 
 # ---- upsert ------------------------------------------------------------------------------------
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Completed versions under path (folders version=<n> holding _SUCCESS)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    return spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
-
-
 def start_upsert(stream: DataFrame, out_dir: str, available_now: bool = True,
                  state_partitions: int | None = None) -> StreamingQuery:
-    """Merge each batch's valid records into the table of latest delivered versions.
+    """Merge each batch into the corpus's change log: the batch's winning record per article.
 
-    out_dir/delivered/version=<batch id> holds the winning record of every
-    article delivered so far; a replayed batch rebuilds its version from the
-    previous one.
+    out_dir/changes/batch=<id> holds, for every article delivered in that
+    batch, its best record of the batch; a replayed batch rewrites the same
+    folder. Writing costs only the batch; upserted_corpus resolves the
+    latest version of every article across the log when the corpus is read.
     """
-    spark = stream.sparkSession
     valid = _valid(parse_lines(unique_lines(stream))).select(*ARTICLE_COLUMNS, *feed.DELIVERY_META)
-    table = f"{out_dir}/delivered"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_version(spark, table, before=batch_id)
-        rows = batch if previous is None else batch.unionByName(previous)
-        merged = feed.latest_records(rows).select(*ARTICLE_COLUMNS, *feed.DELIVERY_META)
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
+        winners = feed.latest_records(batch).select(*ARTICLE_COLUMNS, *feed.DELIVERY_META)
+        _write_batch(winners, f"{out_dir}/changes", batch_id)
 
     return _start(valid, f"{out_dir}/_checkpoint", "append", write, available_now, state_partitions)
 
 
 def upserted_corpus(spark: SparkSession, corpus: DataFrame, out_dir: str) -> DataFrame:
     """corpus with every delivered article replaced by its latest delivered version."""
-    delivered = latest_version(spark, f"{out_dir}/delivered")
-    if delivered is None:
+    try:
+        changes = spark.read.parquet(f"{out_dir}/changes").drop("batch")
+    except AnalysisException:
         return corpus.select("article_id", "origin", *ARTICLE_COLUMNS[1:])
-    return feed.upsert(corpus, delivered)
+    return feed.upsert(corpus, changes)
 
 
 # ---- counts ------------------------------------------------------------------------------------
