@@ -44,12 +44,27 @@ def run_ingest(spark: SparkSession, deliveries: DataFrame, corpus_dir: str, quar
     return spark.read.parquet(corpus_dir)
 
 
-def run_upsert(spark: SparkSession, corpus: DataFrame, records: DataFrame, out_dir: str, version: int = 1) -> DataFrame:
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers written under table_dir as version=<n> folders."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(root)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n.split("=", 1)[1].isdigit())
+
+
+def run_upsert(spark: SparkSession, corpus: DataFrame, records: DataFrame, out_dir: str,
+               version: int | None = None) -> DataFrame:
     """Write corpus merged with the latest delivered version of each article as a new version.
 
-    The new version holds each delivered article once, its replaced rows left
-    out; earlier versions are left as they were.
+    The new version (by default one above the highest under out_dir) holds
+    each delivered article once, its replaced rows left out; earlier versions
+    are left as they were.
     """
+    if version is None:
+        version = max(versions(spark, out_dir), default=0) + 1
     path = f"{out_dir}/version={version}"
     # Records feed both the replaced ids and the winners; keep them instead of parsing twice.
     records = records.persist(StorageLevel.MEMORY_AND_DISK)

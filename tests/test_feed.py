@@ -158,3 +158,17 @@ def test_stream_counts_equal_batch_after_restart(spark, data_dir):
         F.count_if(F.col("reason").isNotNull()).alias("invalid"), F.count_if(F.col("blank")).alias("blank"))
     _, want = spark_rows(want_df)
     assert_same(got, want, "stream hourly counts")
+
+
+def test_upsert_writes_a_new_version_each_run(spark):
+    from summcorpus.plans.ingest import run_upsert, versions
+
+    out = tempfile.mkdtemp(prefix="upsert-")
+    d = deliveries(spark)
+    corpus = spark.createDataFrame([("0704.0001", "orig_train.txt", None, None, None, None, None)],
+                                   "article_id string, origin string, article_text array<string>, abstract_text array<string>, "
+                                   "labels string, section_names array<string>, sections array<array<string>>")
+    first = run_upsert(spark, corpus, feed.ingest_records(d), out)
+    second = run_upsert(spark, first, feed.ingest_records(d), out)
+    assert versions(spark, out) == [1, 2]
+    assert sorted(r["article_id"] for r in second.collect()) == ["0704.0001", "0704.0007"]
