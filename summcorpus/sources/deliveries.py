@@ -59,7 +59,8 @@ def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
                  F.variant_get(wrapped, "$[0]", "variant"))
     df = df.withColumn("_v", one)
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # Casting to a map succeeds only for an object, without walking the arrays inside it.
+    is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     types_ok = _kind_ok(v, "article_id")
     for name in ARTICLE_COLUMNS[1:]:
         types_ok = types_ok & _kind_ok(v, name)
