@@ -61,15 +61,13 @@ def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     v = F.col("_v")
     # Casting to a map succeeds only for an object, without walking the arrays inside it.
     is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-    types_ok = _kind_ok(v, "article_id")
+    other_ok = F.lit(True)
     for name in ARTICLE_COLUMNS[1:]:
-        types_ok = types_ok & _kind_ok(v, name)
+        other_ok = other_ok & _kind_ok(v, name)
+    types_ok = _kind_ok(v, "article_id") & other_ok
     id_kind = _field_kind(v, "article_id")
     raw_id = F.variant_get(v, "$.article_id", "string")
     id_ok = F.coalesce((id_kind == "STRING") & (F.length(strip_ws(raw_id)) > 0), F.lit(False))
-    other_ok = F.lit(True)
-    for name in ARTICLE_COLUMNS[1:]:
-        other_ok = other_ok & _kind_ok(v, name)
     blank = F.coalesce(F.regexp_like(line, F.lit(f"^{WS_CLASS}*$")), F.lit(True))
     df = (
         df.withColumn("blank", blank)
