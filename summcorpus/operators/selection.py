@@ -48,7 +48,30 @@ def with_known_section(df: DataFrame, col: str = "section_names", keywords: dict
     return df.where(has_known_section(col, keywords))
 
 
-def top_k_rows(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str], k: int) -> DataFrame:
+def descending_threshold(df: DataFrame, col: str, k: int):
+    """Largest value t with at least k rows whose col >= t; None if fewer than k non-null values.
+
+    Only rows with col >= t can be among the k first in descending order of
+    col. Works on the histogram of col (one row per distinct value), so the
+    single ordered pass is over distinct values, not rows.
+    """
+    hist = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    reached = F.sum("_n").over(Window.orderBy(F.col(col).desc()).rowsBetween(Window.unboundedPreceding, 0))
+    return hist.withColumn("_reached", reached).where(F.col("_reached") >= k).agg(F.max(col)).first()[0]
+
+
+def prefilter_descending(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Keep only rows that can be among the k first in descending order of col.
+
+    The filter is a literal comparison, so it reaches the scan, and the later
+    top-k merges at most a few rows per partition instead of k.
+    """
+    t = descending_threshold(df, col, k)
+    return df if t is None else df.where(F.col(col) >= F.lit(t))
+
+
+def top_k_rows(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str], k: int,
+               leading_desc: str | None = None) -> DataFrame:
     """The first k rows of df in the given order, without gathering wide rows in one task.
 
     key_cols must determine the order; rows equal in all of them are
@@ -56,8 +79,12 @@ def top_k_rows(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str],
     (per-partition top-k, then one merge of at most k keys per partition);
     the full rows are fetched with one join on the chosen keys, and a row
     number within each chosen key, over at most k rows plus the repeats of
-    the key cut at the boundary, keeps exactly k.
+    the key cut at the boundary, keeps exactly k. leading_desc names the
+    numeric column the order starts with, descending, when there is one:
+    rows that cannot reach the top k are then filtered out first.
     """
+    if leading_desc is not None:
+        df = prefilter_descending(df, leading_desc, k)
     keyed = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
     chosen = keyed.orderBy(*order).limit(k)
     w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +108,7 @@ def longest_first(led: str = "led_tokens", px: str = "px_tokens", key: str = "ar
 def ranked_top_k(df: DataFrame, k: int = TOP_K, led: str = "led_tokens", px: str = "px_tokens", key: str = "article_id") -> DataFrame:
     """The k longest rows by count keys, with rank 1..k; only the key columns travel."""
     order = longest_first(led, px, key)
-    top = df.select(key, led, px).orderBy(*order).limit(k)
+    top = prefilter_descending(df.select(key, led, px), led, k).orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "rank", key, led, px
     )

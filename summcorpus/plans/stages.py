@@ -96,7 +96,8 @@ def select_top(annotated: DataFrame, budget: int = selection.TOKEN_BUDGET, k: in
     kept = selection.with_known_section(
         selection.within_budget(annotated, {"led_tokens": budget, "px_tokens": budget}), "section_names", keywords
     )
-    return selection.top_k_rows(kept, selection.longest_first(), ["led_tokens", "px_tokens", "article_id"], k)
+    return selection.top_k_rows(kept, selection.longest_first(), ["led_tokens", "px_tokens", "article_id"], k,
+                                leading_desc="led_tokens")
 
 
 def select_samples(annotated: DataFrame, budget: int = selection.TOKEN_BUDGET, k: int = selection.TOP_K,
