@@ -60,12 +60,22 @@ def descending_threshold(df: DataFrame, col: str, k: int):
     return hist.withColumn("_reached", reached).where(F.col("_reached") >= k).agg(F.max(col)).first()[0]
 
 
-def prefilter_descending(df: DataFrame, col: str, k: int) -> DataFrame:
+#: Above this many rows in the final top-k merge (k per merged partition), rows are
+#: first cut down with a threshold on the leading order column.
+MERGE_ROWS_LIMIT = 10_000_000
+
+
+def prefilter_descending(df: DataFrame, col: str, k: int, partitions: int | None = None) -> DataFrame:
     """Keep only rows that can be among the k first in descending order of col.
 
-    The filter is a literal comparison, so it reaches the scan, and the later
-    top-k merges at most a few rows per partition instead of k.
+    A top-k merges k rows from each of `partitions` partitions in one task;
+    when that would exceed MERGE_ROWS_LIMIT rows, the rows are first filtered
+    to col >= the threshold. The filter is a literal comparison, so it
+    reaches the scan. Smaller inputs skip the extra histogram pass.
     """
+    partitions = df.rdd.getNumPartitions() if partitions is None else partitions
+    if k * partitions <= MERGE_ROWS_LIMIT:
+        return df
     t = descending_threshold(df, col, k)
     return df if t is None else df.where(F.col(col) >= F.lit(t))
 
@@ -84,7 +94,8 @@ def top_k_rows(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str],
     rows that cannot reach the top k are then filtered out first.
     """
     if leading_desc is not None:
-        df = prefilter_descending(df, leading_desc, k)
+        merged = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = prefilter_descending(df, leading_desc, k, merged)
     keyed = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
     chosen = keyed.orderBy(*order).limit(k)
     w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -134,13 +134,21 @@ def test_exact_median_matches_sorting_with_tiny_candidate_bound(spark, rows):
 
 
 @settings(max_examples=12, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.one_of(st.none(), st.integers(0, 6)), st.integers(0, 3)),
-                max_size=40), st.integers(1, 12))
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.one_of(st.none(), st.integers(0, 6)),
+                               st.integers(0, 3)), max_size=40),
+       k=st.integers(1, 12))
 def test_prefiltered_top_k_equals_sorting(spark, rows, k):
     df = spark.createDataFrame(rows, "article_id string, led_tokens int, px_tokens int")
-    out = selection.top_k_rows(df, selection.longest_first(), ["led_tokens", "px_tokens", "article_id"], k, leading_desc="led_tokens")
     key = lambda r: (r[1] is None, -(r[1] or 0), -r[2], r[0])
-    want = Counter(sorted(rows, key=key)[:k])
-    assert Counter(tuple(r) for r in out.collect()) == want
-    ranked = [tuple(r)[1:] for r in selection.ranked_top_k(df, k).orderBy("rank").collect()]
+    limit = selection.MERGE_ROWS_LIMIT
+    # A zero limit forces the threshold pass even on these few rows.
+    selection.MERGE_ROWS_LIMIT = 0
+    try:
+        out = selection.top_k_rows(df, selection.longest_first(), ["led_tokens", "px_tokens", "article_id"], k,
+                                   leading_desc="led_tokens").collect()
+        ranked_rows = selection.ranked_top_k(df, k).orderBy("rank").collect()
+    finally:
+        selection.MERGE_ROWS_LIMIT = limit
+    assert Counter(tuple(r) for r in out) == Counter(sorted(rows, key=key)[:k])
+    ranked = [tuple(r)[1:] for r in ranked_rows]
     assert ranked == [(r[0], r[1], r[2]) for r in sorted(rows, key=key)[:k]]
