@@ -1,8 +1,7 @@
 """Command line for the stage jobs, for use with spark-submit.
 
     python -m summcorpus prepare --input corpus/orig_train.txt --output work/prepared
-    spark-submit --py-files summcorpus.zip summcorpus/__main__.py annotate \
-        --input corpus/orig_train.txt --output work/annotated
+    spark-submit --py-files summcorpus.zip summcorpus/__main__.py annotate --input in --output out
 
 Inputs and outputs are JSON Lines files or folders. Token counters are
 'led-rule', 'px-rule', 'p-rule' or a vocabulary as 'backend:path:special',
