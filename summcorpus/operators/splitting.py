@@ -10,7 +10,7 @@ bucket table, whose size is fixed by the bucket count, is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from summcorpus.workspace import shared_dir
@@ -85,36 +85,35 @@ def assign_splits(df: DataFrame, key: str = "article_id", seed: int = SEED, trai
     return joined.drop("_split_key")
 
 
-def connected_groups(edges: DataFrame, node: str = "node", link: str = "link", max_rounds: int = 64) -> DataFrame:
+def spread_labels(edges: DataFrame, labels: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
+    """One round of connected_groups: labels (node, group) with better groups and whether each moved.
+
+    A node hears of the least label among all nodes it shares a link with. So
+    does the node that its old label names, which joins whole groups at once
+    rather than one node at a time. Then every node takes its label's own label.
+    """
+    by_link = edges.join(labels, node).groupBy(link).agg(F.min("group").alias("_least"))
+    heard = edges.join(by_link, link).groupBy(node).agg(F.min("_least").alias("_least")).join(labels, node)
+    offers = heard.select(node, "_least").union(heard.select("group", "_least")).groupBy(node).agg(F.min("_least").alias("_offer"))
+    stepped = labels.join(offers, node).select(node, "group", F.least("group", "_offer").alias("_step"))
+    parents = stepped.select(F.col(node).alias("_parent"), F.col("_step").alias("_above"))
+    jumped = stepped.join(parents, stepped["_step"] == parents["_parent"])
+    return jumped.select(node, F.least("_step", "_above").alias("group"), (F.least("_step", "_above") < F.col("group")).alias("moved"))
+
+
+def connected_groups(edges: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
     """Connected components of a node-link bipartite graph, labelled by their least node.
 
     edges holds (node, link) pairs; two nodes are connected when they share a
-    link, transitively. Each round spreads the least label over links and
-    back to nodes (map-side minimums on both sides), then lets every node
-    take its label's own label, which halves the remaining distances, so long
-    chains settle in a logarithmic number of rounds. Labels are checkpointed
-    to the shared folder so lineage stays short. Returns (node, group) for
-    every node of edges.
+    link, transitively. The number of rounds grows with the logarithm of the
+    longest chain. Labels are checkpointed to the shared folder each round so lineage
+    stays short. Returns (node, group) for every node of edges.
     """
-    spark: SparkSession = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.select(node, link).where(F.col(node).isNotNull()).distinct()
-    labels = edges.select(node).distinct().withColumn("group", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        by_link = edges.join(labels, node).groupBy(link).agg(F.min("group").alias("_lg"))
-        spread_ = edges.join(by_link, link).groupBy(node).agg(F.min("_lg").alias("_ng"))
-        stepped = labels.join(spread_, node, "left").select(
-            node, "group", F.least(F.col("group"), F.coalesce(F.col("_ng"), F.col("group"))).alias("_g1")
-        )
-        parents = stepped.select(F.col(node).alias("_p"), F.col("_g1").alias("_pg"))
-        jumped = stepped.join(parents, stepped["_g1"] == parents["_p"], "left").select(
-            node,
-            F.least(F.col("_g1"), F.coalesce(F.col("_pg"), F.col("_g1"))).alias("_new"),
-            "group",
-        )
-        updated = jumped.select(node, F.col("_new").alias("group"), (F.col("_new") < F.col("group")).alias("_moved")).checkpoint()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"groups did not settle within {max_rounds} rounds")
+    shared_dir(edges.sparkSession)
+    edges = edges.select(node, link).where(F.col(node).isNotNull()).distinct().checkpoint()
+    labels = edges.select(node).distinct().withColumn("group", F.col(node))
+    while True:
+        labels = spread_labels(edges, labels, node, link).checkpoint()
+        if labels.where("moved").isEmpty():
+            return labels.drop("moved")
+        labels = labels.drop("moved")

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from summcorpus.operators import splitting
 
 
@@ -42,9 +44,16 @@ def test_groups_match_union_find(spark):
     assert got == union_find(edges)
 
 
-def test_long_chain_settles_in_few_rounds(spark):
-    # A chain of 300 nodes, each sharing one link with the next.
-    edges = [(f"c{i:04d}", f"l{i}") for i in range(300)] + [(f"c{i + 1:04d}", f"l{i}") for i in range(299)]
-    df = spark.createDataFrame(edges, "node string, link string")
-    got = splitting.connected_groups(df, "node", "link", max_rounds=12).collect()
-    assert {r["group"] for r in got} == {"c0000"} and len(got) == 300
+def test_long_chain_in_random_order_settles_in_few_rounds(spark):
+    # 1,000 ids, each sharing one link with the next, numbered without regard to their places in the chain.
+    names = [f"c{i:04d}" for i in range(1000)]
+    random.Random(3).shuffle(names)
+    edges = [(n, f"l{i}") for i, n in enumerate(names)] + [(n, f"l{i}") for i, n in enumerate(names[1:])]
+    df = spark.createDataFrame(edges, "node string, link string").coalesce(2).checkpoint()
+    labels = df.select("node").distinct().withColumn("group", F.col("node"))
+    for rounds in range(1, 20):
+        labels = splitting.spread_labels(df, labels).checkpoint()
+        if labels.where("moved").isEmpty():
+            break
+        labels = labels.drop("moved")
+    assert rounds < 20 and [r[0] for r in labels.select("group").distinct().collect()] == ["c0000"]
