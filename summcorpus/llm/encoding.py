@@ -15,10 +15,12 @@ import numpy as np
 
 #: White space as the vocabularies' patterns see it, then everything up to the next white space.
 _PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: Stands between words that are encoded in one call; texts that hold it are encoded apart.
+#: Stands between words whose ends could not be told otherwise.
 _MARK = "\x01"
+#: Characters that are white space to Python but not to the vocabularies; words with one are encoded apart.
+_UNCLEAR = re.compile("[\x01\x1c-\x1f]")
 #: Words each Python worker keeps; later new words are encoded each time they occur.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 700_000
 _PER_CALL = 2_000
 
 
@@ -31,24 +33,48 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        # A byte-level token is written with one character for each byte it stands for.
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._bytes = np.array([len(t.removesuffix("</w>")) for t in tokens])
+        self._drops_space = self._bytes[self._ids(" a")].sum() == 1
         mark = self._ids("a " + _MARK)[1:]
         self._mark_id, self._mark_bytes = mark[-1], 4 * (len(mark) - 1)
+        self._stops = {c: self._ids(c).tobytes() for c in ".,"}
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_by_length(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words in one go and cut the ids where each word's bytes end."""
+        ids = self._ids("".join(words))
+        size = [len((w.lstrip() if self._drops_space else w).encode()) for w in words]
+        ends = 4 * (np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum(size)) + 1)
+        raw, starts = ids.tobytes(), np.append(0, ends[:-1])
+        return {w: raw[a:b] for w, a, b in zip(words, starts.tolist(), ends.tolist())}
+
+    def _encode_by_mark(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words in one go with a mark after each."""
+        ids = self._ids("".join(f"{w} {_MARK}" for w in words))
+        raw, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self._mark_id)).tolist()
+        return {w: raw[a:b] for w, a, b in zip(words, [0, *(e + 4 for e in ends)], (e - self._mark_bytes for e in ends))}
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        apart = [w for w in words if _MARK in w or not w[0].isspace()]
+        # A full stop or comma right after a letter is always a token of its own.
+        stopped = {w for w in words if w[-1] in self._stops and w[-2:-1].isascii() and w[-2:-1].isalpha()}
+        needed = (words - stopped) | {w[:-1] for w in stopped if w[:-1] not in self._known}
+        apart = {w for w in needed if not w[0].isspace() or w.isspace() or _UNCLEAR.search(w)}
         out = {w: self._ids(w).tobytes() for w in apart}
-        together = list(words.difference(apart))
-        for i in range(0, len(together), _PER_CALL):
-            part = together[i : i + _PER_CALL]
-            ids = self._ids("".join(f"{w} {_MARK}" for w in part))
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(part, (4 * np.flatnonzero(ids == self._mark_id)).tolist(), strict=True):
-                out[word] = raw[start : end - self._mark_bytes]
-                start = end + 4
+        needed -= apart
+        # Normalisation may change the bytes of other than ASCII words.
+        plain = {w for w in needed if w.isascii()} if self._tokenizer.normalizer else needed
+        for some, encode in ((plain, self._encode_by_length), (needed - plain, self._encode_by_mark)):
+            some = list(some)
+            for i in range(0, len(some), _PER_CALL):
+                out |= encode(some[i : i + _PER_CALL])
+        for w in stopped:
+            stem = w[:-1]
+            out[w] = (out[stem] if stem in out else self._known[stem]) + self._stops[w[-1]]
         return out
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
