@@ -13,9 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from summcorpus.llm.hashing import distinct_per_text, mix, set_hashes, text_buffers, words
 from summcorpus.llm.prefilter import key_filter, may_hold
@@ -96,20 +98,21 @@ def _postings(docs: DataFrame, common: np.ndarray, threshold: float, min_words:
                 used = place < np.repeat(prefix, size)
                 owner = owner[used]
                 columns = {
-                    "word": value[order][used].astype(np.int64), "content": content[rows][owner],
+                    "word": (value[order][used] >> np.uint64(16)).astype(np.uint32).view(np.int32), "content": content[rows][owner],
                     "doc_id": texts.column("doc_id").take(pa.array(text[rows][owner])), "line": line[rows][owner].astype(np.int32),
                     "size": size[owner].astype(np.int32), "place": place[used].astype(np.int32), "bits": bits[owner].astype(np.int64),
                 }
                 yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns.values()], list(columns))
 
-    return docs.select("doc_id", "text").mapInArrow(post, "word long, content long, doc_id long, line int, size int, place int, bits long")
+    return docs.select("doc_id", "text").mapInArrow(post, "word int, content long, doc_id long, line int, size int, place int, bits long")
 
 
 def _candidates(postings: DataFrame, threshold: float, most: int) -> DataFrame:
     """Pairs (content, other) that no filter rules out, other before content in the corpus.
 
     Lines meet in the order in which they first occur. A line gets at most
-    ``most`` partners for each of its words; ``more`` tells that it got that many.
+    ``most`` partners for each of its words; a pair of the line with
+    itself, with ``more`` set, tells that there were others.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,23 +124,25 @@ def _candidates(postings: DataFrame, threshold: float, most: int) -> DataFrame:
             firsts = np.sort(np.unique(mix(x["word"].astype(np.uint64)) + x["content"].astype(np.uint64), return_index=True)[1])
             x = {n: v[firsts] for n, v in x.items()}
             open_ = np.flatnonzero(x["probe"])
-            count, out, lag = np.zeros(len(x["word"]), np.int64), [], 0
+            start = np.searchsorted(x["word"], x["word"])
+            count, out, nth = np.zeros(len(x["word"]), np.int64), [], 0
             bits = x["bits"].astype(np.uint64)
+            # Everybody meets the first line with the word, then the second, and so on, until it has its partners.
             while True:
-                lag += 1
-                open_ = open_[open_ >= lag]
-                open_ = open_[x["word"][open_] == x["word"][open_ - lag]]
+                open_ = open_[start[open_] + nth < open_]
                 if not len(open_):
                     break
-                a, b = open_, open_ - lag
+                a, b = open_, start[open_] + nth
+                nth += 1
                 na, nb, pa_, pb = x["size"][a], x["size"][b], x["place"][a], x["place"][b]
                 need = _overlap(na, nb, threshold)
                 can = (np.minimum(na, nb) >= need) & (np.minimum(pa_, pb) + np.minimum(na - pa_, nb - pb) >= need)
-                can &= (np.bitwise_count(bits[a] ^ bits[b]) <= na + nb - 2 * need)
+                can &= np.bitwise_count(bits[a] ^ bits[b]) <= na + nb - 2 * need
                 a, b = a[can], b[can]
                 count[a] += 1
-                out.append((x["content"][a], x["content"][b], count[a] == most))
-                open_ = open_[count[open_] < most]
+                # A partner too many is not reported, only that there is one.
+                out.append((x["content"][a], np.where(count[a] > most, x["content"][a], x["content"][b]), count[a] > most))
+                open_ = open_[count[open_] <= most]
             if not out:
                 out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["content", "other", "more"])
@@ -193,14 +198,14 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
 
     firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
     postings = _postings(docs, common, threshold, min_words)
-    repeats, unsettled, most, round_ = None, None, 4, 0
+    repeats, unsettled, most, round_ = None, None, 2, 0
     while True:
         probes = postings.withColumn("probe", F.lit(1)) if unsettled is None else postings.join(unsettled.withColumn("probe", F.lit(1)), "content", "left").fillna(0, ["probe"])
         met = kept(_candidates(probes, threshold, most).groupBy("content", "other").agg(F.max("more").alias("more")), f"candidates-{round_}")
         sets = kept(_word_sets(docs, met.select("content").union(met.select("other")).distinct()), f"sets-{round_}")
         other = sets.select(F.col("content").alias("other"), F.col("words").alias("other_words"))
         shared = F.size(F.array_intersect("words", "other_words"))
-        alike = shared >= threshold * (F.size("words") + F.size("other_words") - shared) - 1e-9
+        alike = (shared >= threshold * (F.size("words") + F.size("other_words") - shared) - 1e-9) & (F.col("content") != F.col("other"))
         checked = met.join(sets, "content").join(other, "other").groupBy("content").agg(F.max(alike).alias("alike"), F.max("more").alias("more"))
         checked = kept(checked, f"checked-{round_}")
         found = checked.where("alike").select("content")
@@ -224,8 +229,20 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_wor
     named n_removed is replaced.
     """
     docs = docs.drop("n_removed")
-    found = repeated_lines(docs, threshold, min_words).select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_lines"))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"]), "left")
+    path = run_dir(docs.sparkSession, "repeated-lines")
+    repeated_lines(docs, threshold, min_words).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path).select(F.col("doc_id").alias("_doc"), F.col("lines").alias("_lines"))
+    # Documents that keep all their lines need no shuffle.
+    concerned = docs.sparkSession.sparkContext.broadcast(key_filter(found.select(F.xxhash64("_doc").alias("key")), "key"))
+
+    @F.pandas_udf(BooleanType())
+    def may_change(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(concerned.value, keys.to_numpy(np.int64)), index=keys.index)
+
+    marked = docs.withColumn("_changes", may_change(F.xxhash64("doc_id")))
+    changing = marked.where("_changes").drop("_changes")
+    joined = changing.join(found, changing["doc_id"].eqNullSafe(found["_doc"]), "left").drop("_doc")
+    joined = joined.unionByName(marked.where("not _changes").drop("_changes").withColumn("_lines", F.lit(None).cast("array<int>")))
     left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_lines", i)), "\n")
     columns = [F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     return joined.select(*columns, F.when(F.col("text").isNull(), 0).otherwise(F.coalesce(F.size("_lines"), F.lit(0))).cast("long").alias("n_removed"))

@@ -121,7 +121,7 @@ def _compare_sketches(groups: DataFrame, least: float) -> DataFrame:
                 open_ = open_[path[open_] == path[open_ - lag]]
                 if not len(open_):
                     break
-                alike = (sketch[open_] == sketch[open_ - lag]).mean(1) >= least
+                alike = ((sketch[open_] == sketch[open_ - lag]).mean(1) >= least) & (content[open_] != content[open_ - lag])
                 found.append((content[open_[alike]], content[open_[alike] - lag]))
                 open_ = open_[~alike]
             if found:
@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = THR
     sketched = kept(_sketch(docs, key), "sketches")
     texts = kept(sketched.where("content != 0").groupBy("content").agg(F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch")), "texts")
 
-    runs = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs_needed(threshold, recall)).cast("long")))
+    runs = F.explode(F.array(*[F.xxhash64(F.lit(run)) for run in range(runs_needed(threshold, recall))]))
     nodes = _split(texts.select("content", runs.alias("path"), "sketch"), threshold)
     found = None
     for depth in range(1, DEPTH + 1):
