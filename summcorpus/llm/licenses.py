@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from summcorpus.llm.wordlists import count_words, lower_ascii, word_list
+from summcorpus.llm.wordlists import count_words, word_list
 
 #: Phrases that always count, wherever their words stand in a row, and their labels.
 PHRASES = {
@@ -127,7 +127,7 @@ def signature_rules() -> list[Rule]:
 
 
 #: Without one of these no rule can match.
-KEYWORDS = r"licen[cs]e|spdx|gpl|apache|gfdl|mpl|epl|cddl|osl|afl|ofl|zpl|cecill|odc|odbl|creative|\bcc|bsd|wtfpl|public.domain|copy|rights.reserved|provided|permission|redistribut|free.{1,3}software|advertising|unencumbered|altered|endorse"
+KEYWORDS = r"(?i)licen[cs]e|spdx|gpl|apache|gfdl|mpl|epl|cddl|osl|afl|ofl|zpl|cecill|odc|odbl|creative|\bcc|bsd|wtfpl|public.domain|copy|rights.reserved|provided|permission|redistribut|free.{1,3}software|advertising|unencumbered|altered|endorse"
 _SPAN = "struct<start:int,behind:int,less:int,label:string>"
 
 
@@ -172,7 +172,7 @@ def detect_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFra
     """
     rules = signature_rules() if rules is None else rules
     table = F.array(*[F.struct(*(F.lit(v).alias(k) for k, v in r._asdict().items())) for r in rules])
-    text = lower_ascii(F.col("text"))
+    text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<string>")
     words = docs.withColumn("_words", F.when(text.rlike(KEYWORDS), word_list(F.col("text"))).otherwise(none))
 

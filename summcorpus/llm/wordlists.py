@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Characters between words, once A to Z are lower case.
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Characters between words.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def lower_ascii(text: Column) -> Column:
-    """text with A to Z in lower case and null as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    """text with A to Z, and no other capitals, in lower case and null as empty.
+
+    One pass per letter is many times faster than translate, which looks every character up.
+    """
+    text = F.coalesce(text, F.lit(""))
+    one_by_one = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(c.lower())), string.ascii_uppercase, text)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(one_by_one)
 
 
 def word_list(text: Column) -> Column:
@@ -23,4 +29,4 @@ def word_list(text: Column) -> Column:
 
 
 def count_words(text: Column) -> Column:
-    return F.regexp_count(lower_ascii(text), F.lit(WORD)).cast("long")
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
