@@ -3,10 +3,8 @@
 Section-wise summarizers train on (section, summary) pairs. Each cleaned
 abstract sentence goes to the section of the same record that shares the most
 distinct words with it (letter/digit runs, lower-cased), the earliest section
-winning ties. Pairs are found with an inverted-index join on
-(record, word), so only sentence/section pairs that share a word are ever
-formed; a word found in every section of a record adds the same to every
-candidate, so it is left out of the join without changing any choice.
+winning ties. All that a sentence is held against stands in its own row, so
+nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -18,47 +16,40 @@ from summcorpus.functions.sections import section_type
 from summcorpus.functions.text import clean_abstract, is_blank, join_sentences
 
 WORD = r"[\p{L}\p{N}]+"
-RECORD = ["article_id", "_rec"]
 
 
 def _words(text) -> F.Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
+    return F.coalesce(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)), F.array().cast("array<string>"))
 
 
 def align_sections(articles: DataFrame, other: str = "o") -> DataFrame:
-    """One row per section of every distinct record, with the abstract sentences assigned to it.
+    """One row per section of every record, with the abstract sentences assigned to it.
 
     Columns: article_id, position, heading, section_type, section_text,
-    summary (assigned sentences in abstract order, possibly empty).
+    summary (assigned sentences in abstract order, possibly empty). A sentence
+    that shares no word with any section stays unassigned; repeated records
+    are aligned as often as they occur.
     """
-    content = F.struct("abstract_text", "section_names", "sections")
-    recs = articles.select("article_id", F.sha2(F.to_json(content), 256).alias("_rec"), "abstract_text", "section_names", "sections")
-    recs = recs.dropDuplicates(RECORD)
-    sentences = recs.select(*RECORD, F.posexplode(clean_abstract("abstract_text")).alias("si", "sentence")).where(
-        F.col("sentence").isNotNull() & ~is_blank(F.col("sentence"))
-    )
-    sections = recs.select(*RECORD, "section_names", F.posexplode("sections").alias("pi", "section_text"))
-    sent_words = sentences.select(*RECORD, "si", F.explode(_words("sentence")).alias("w"))
-    sec_words = sections.select(*RECORD, "pi", F.explode(_words(join_sentences("section_text"))).alias("w"))
-    # Only words that also occur in the record's abstract can score.
-    sec_words = sec_words.join(sent_words.select(*RECORD, "w").distinct(), [*RECORD, "w"], "left_semi")
-    n_sections = recs.select(*RECORD, F.coalesce(F.array_size("sections"), F.lit(0)).alias("_n"))
-    spread = sec_words.groupBy(*RECORD, "w").agg(F.count(F.lit(1)).alias("_in"))
-    universal = spread.join(n_sections, RECORD).where(F.col("_in") == F.col("_n")).select(*RECORD, "w")
-    sec_words = sec_words.join(universal, [*RECORD, "w"], "left_anti")
-    shared = sent_words.join(sec_words, [*RECORD, "w"]).groupBy(*RECORD, "si", "pi").agg(F.count(F.lit(1)).alias("shared"))
-    best = shared.groupBy(*RECORD, "si").agg(F.max_by("pi", F.struct("shared", (-F.col("pi")).alias("_early"))).alias("pi"))
-    assigned = best.join(sentences, [*RECORD, "si"]).groupBy(*RECORD, "pi").agg(
-        F.array_sort(F.collect_list(F.struct("si", "sentence"))).alias("_s")
-    )
-    out = sections.join(assigned, [*RECORD, "pi"], "left")
-    position = (F.col("pi") + 1).cast("int")
+    sentences = F.filter(clean_abstract("abstract_text"), lambda s: s.isNotNull() & ~is_blank(s))
+    bodies = F.transform("sections", lambda s: _words(join_sentences(s)))
+
+    def best(sentence: F.Column, words: F.Column) -> F.Column:
+        own = _words(sentence)
+        scores = F.transform(words, lambda w, i: F.struct(F.size(F.array_intersect(w, own)), -i)).cast("array<struct<shared:int,early:int>>")
+        top = F.array_max(scores)
+        return F.struct(sentence, F.when(top["shared"] > 0, -top["early"])).cast("struct<sentence:string,section:int>")
+
+    # The outer transform has one element: it works the sections' words out once for all sentences.
+    assigned = F.get(F.transform(F.array(bodies), lambda words: F.transform(sentences, lambda s: best(s, words))), F.lit(0))
+    out = articles.select("article_id", "section_names", assigned.alias("_assigned"), F.posexplode("sections").alias("_at", "section_text"))
+    position = (F.col("_at") + 1).cast("int")
     heading = F.try_element_at(F.col("section_names"), position)
+    own = F.transform(F.filter("_assigned", lambda a: a["section"] == F.col("_at")), lambda a: a["sentence"])
     return out.select(
         "article_id",
         position.alias("position"),
         heading.alias("heading"),
         F.coalesce(section_type(heading), F.lit(other)).alias("section_type"),
         "section_text",
-        F.coalesce(F.transform("_s", lambda x: x["sentence"]), F.array().cast("array<string>")).alias("summary"),
+        F.coalesce(own, F.array().cast("array<string>")).alias("summary"),
     )

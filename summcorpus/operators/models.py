@@ -81,13 +81,12 @@ def calibrate_counts(features: DataFrame, labelled: DataFrame, targets=("led_tok
     estimate per target, at least 1.
     """
     assembler = VectorAssembler(inputCols=COUNT_FEATURES, outputCol="_x")
-    # A cached plan keeps its partitioning for every pass of the fit, so cap it at the core count.
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    featured = assembler.transform(features.select("article_id", *COUNT_FEATURES)).coalesce(cores).persist()
+    featured = assembler.transform(features.select("article_id", *COUNT_FEATURES))
     train = featured.join(labelled, "article_id").persist()
     out = featured
     for target in targets:
         model = LinearRegression(featuresCol="_x", labelCol=target, predictionCol=f"_est_{target}", regParam=0.0,
                                  solver="normal").fit(train)
         out = model.transform(out)
+    train.unpersist()
     return out.select("article_id", *[F.greatest(F.col(f"_est_{t}"), F.lit(1.0)).alias(t) for t in targets])

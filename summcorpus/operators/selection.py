@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from summcorpus.functions.sections import has_known_section
+from summcorpus.workspace import run_dir
 
 #: Inclusive token budget of both body counts.
 TOKEN_BUDGET = 16384
@@ -15,14 +16,15 @@ TOKEN_BUDGET = 16384
 TOP_K = 5000
 #: Candidate budgets of the budget sweep.
 SWEEP_BUDGETS = [512, 1024, 2048, 4096, 8192, 16384, 32768]
-#: Above this many keys a top-k key set is joined back with a shuffle, not broadcast.
-BROADCAST_KEYS_LIMIT = 1_000_000
 
-FUNNEL_LABELS = [
-    "Total number of articles in countedTokens: ",
-    "Number of articles <= 16384 tokens: ",
-    "Number of articles with DANCER section match: ",
-]
+
+def funnel_labels(budget: int = TOKEN_BUDGET) -> list[str]:
+    """What the selection log says before each count."""
+    return [
+        "Total number of articles in countedTokens: ",
+        f"Number of articles <= {budget} tokens: ",
+        "Number of articles with DANCER section match: ",
+    ]
 
 
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:
@@ -60,24 +62,18 @@ def descending_threshold(df: DataFrame, col: str, k: int):
     return hist.withColumn("_reached", reached).where(F.col("_reached") >= k).agg(F.max(col)).first()[0]
 
 
-#: Above this many rows in the final top-k merge (k per merged partition), rows are
-#: first cut down with a threshold on the leading order column.
-MERGE_ROWS_LIMIT = 10_000_000
-
-
-def prefilter_descending(df: DataFrame, col: str, k: int, partitions: int | None = None) -> DataFrame:
-    """Keep only rows that can be among the k first in descending order of col.
+def first_candidates(keys: DataFrame, col: str, k: int) -> DataFrame:
+    """Only the rows of a narrow table that can be among the k first in descending order of col.
 
-    A top-k merges k rows from each of `partitions` partitions in one task;
-    when that would exceed MERGE_ROWS_LIMIT rows, the rows are first filtered
-    to col >= the threshold. The filter is a literal comparison, so it
-    reaches the scan. Smaller inputs skip the extra histogram pass.
+    A top-k merges k rows of every partition in one task. Without the rows
+    below the k-th value that merge stays near k rows, however many partitions
+    there are. The table is written first, so what it took to make it is done once.
     """
-    partitions = df.rdd.getNumPartitions() if partitions is None else partitions
-    if k * partitions <= MERGE_ROWS_LIMIT:
-        return df
-    t = descending_threshold(df, col, k)
-    return df if t is None else df.where(F.col(col) >= F.lit(t))
+    path = run_dir(keys.sparkSession, "top-k")
+    keys.write.parquet(path)
+    keys = keys.sparkSession.read.parquet(path)
+    t = descending_threshold(keys, col, k)
+    return keys if t is None else keys.where(F.col(col) >= F.lit(t))
 
 
 def top_k_rows(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str], k: int,
@@ -93,18 +89,15 @@ def top_k_rows(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str],
     numeric column the order starts with, descending, when there is one:
     rows that cannot reach the top k are then filtered out first.
     """
-    if leading_desc is not None:
-        merged = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = prefilter_descending(df, leading_desc, k, merged)
     keyed = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+    if leading_desc is not None:
+        keyed = first_candidates(keyed, leading_desc, k)
     chosen = keyed.orderBy(*order).limit(k)
     w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     chosen = chosen.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     chosen = chosen.withColumn("_take", F.least(F.col("_n"), F.lit(k) - F.col("_before")))
     renamed = [f"_key{i}" for i in range(len(key_cols))]
     chosen = chosen.where(F.col("_take") > 0).select(*[F.col(c).alias(r) for c, r in zip(key_cols, renamed)], "_take")
-    if k <= BROADCAST_KEYS_LIMIT:
-        chosen = F.broadcast(chosen)
     cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(key_cols, renamed)]
     joined = df.join(chosen, on=cond, how="inner").drop(*renamed)
     numbered = joined.withColumn("_i", F.row_number().over(Window.partitionBy(*key_cols).orderBy(F.lit(1))))
@@ -119,7 +112,7 @@ def longest_first(led: str = "led_tokens", px: str = "px_tokens", key: str = "ar
 def ranked_top_k(df: DataFrame, k: int = TOP_K, led: str = "led_tokens", px: str = "px_tokens", key: str = "article_id") -> DataFrame:
     """The k longest rows by count keys, with rank 1..k; only the key columns travel."""
     order = longest_first(led, px, key)
-    top = prefilter_descending(df.select(key, led, px), led, k).orderBy(*order).limit(k)
+    top = first_candidates(df.select(key, led, px), led, k).orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "rank", key, led, px
     )
@@ -135,19 +128,19 @@ def funnel(df: DataFrame, steps: Sequence[tuple[str, Column]]) -> DataFrame:
     return df.agg(*aggs)
 
 
-def selection_funnel(annotated: DataFrame, budget: int = TOKEN_BUDGET) -> DataFrame:
+def selection_funnel(annotated: DataFrame, budget: int = TOKEN_BUDGET, keywords: dict[str, str] | None = None) -> DataFrame:
     """n_rows, n_within_budget and n_with_heading of annotated rows, in one pass."""
     return funnel(
         annotated,
         [
             ("n_rows", F.lit(True)),
             ("n_within_budget", budget_predicate({"led_tokens": budget, "px_tokens": budget})),
-            ("n_with_heading", has_known_section("section_names")),
+            ("n_with_heading", has_known_section("section_names", keywords)),
         ],
     )
 
 
-def funnel_log(counts: DataFrame, labels: Sequence[str] = FUNNEL_LABELS) -> DataFrame:
+def funnel_log(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The funnel as numbered label/value lines."""
     cols = counts.columns
     entries = F.array(

@@ -109,9 +109,9 @@ def select_samples(annotated: DataFrame, budget: int = selection.TOKEN_BUDGET, k
     )
 
 
-def filter_log(annotated: DataFrame, budget: int = selection.TOKEN_BUDGET) -> DataFrame:
+def filter_log(annotated: DataFrame, budget: int = selection.TOKEN_BUDGET, keywords: dict[str, str] | None = None) -> DataFrame:
     """Stage 2 log: rows read, within budget, and also with a recognised heading."""
-    return selection.funnel_log(selection.selection_funnel(annotated, budget))
+    return selection.funnel_log(selection.selection_funnel(annotated, budget, keywords), selection.funnel_labels(budget))
 
 
 def split_corpus(selected: DataFrame, seed: int = splitting.SEED, train: float = splitting.TRAIN_FRACTION,

@@ -52,11 +52,12 @@ def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     well-typed lines; article_id is returned as written (not trimmed).
     """
     line = F.col(line_col)
-    # Wrapping the line in brackets makes trailing content after the first
-    # value a parse error, so only exactly one JSON value passes.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    one = F.when(F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1,
-                 F.variant_get(wrapped, "$[0]", "variant"))
+    # The parser stops after the first value. In a list that ends with a mark no line can hold, its own
+    # checksum, only exactly one value leaves exactly two elements.
+    mark = F.md5(line.cast("binary"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')))
+    one = F.when((F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
+                 & (F.try_variant_get(wrapped, "$[1]", "string") == mark), F.variant_get(wrapped, "$[0]", "variant"))
     df = df.withColumn("_v", one)
     v = F.col("_v")
     # Casting to a map succeeds only for an object, without walking the arrays inside it.

@@ -1,9 +1,8 @@
 """The article feed as a stream: ingest, upsert, counts, dedup and annotation.
 
-Lines arrive roughly in received_at order. Every job removes repeated
-(source_file, line_no) identities with a watermarked streaming dedup, whose
-state lives in the checkpoint, so a restart neither loses nor repeats a
-line. Sinks are written per micro-batch into ``batch=<id>`` folders with
+Lines may arrive any time, also long after others. Every job removes repeated
+(source_file, line_no) identities with a streaming dedup, whose state lives in
+the checkpoint, so a restart neither loses nor repeats a line. Sinks are written per micro-batch into ``batch=<id>`` folders with
 overwrite, so a replayed batch rewrites the same output. Aggregating jobs run
 in update mode: each batch writes the aggregates it changed to a changelog,
 and the current result is the latest row per key.
@@ -27,8 +26,6 @@ from summcorpus.operators.selection import TOKEN_BUDGET, budget_predicate
 from summcorpus.schemas import ARTICLE_COLUMNS, DELIVERY_SCHEMA
 from summcorpus.sources.deliveries import parse_lines
 
-#: How long a repeated (source_file, line_no) is remembered, in arrival time.
-DEDUP_DELAY = "2 days"
 #: Lateness accepted for event-time (sent_at) windows: resent lines keep their
 #: first sent_at, so this exceeds the span of the feed.
 SENT_LATENESS = "200 days"
@@ -45,11 +42,15 @@ def delivery_stream(spark: SparkSession, folder: str, file_glob: str | None = No
     return reader.parquet(folder)
 
 
-def unique_lines(stream: DataFrame, delay: str = DEDUP_DELAY, time_col: str = "received_at") -> DataFrame:
+def unique_lines(stream: DataFrame, delay: str | None = None, time_col: str = "received_at") -> DataFrame:
     """Each (source_file, line_no) once; copies of a twice-fetched file are identical rows.
 
-    time_col is the stream's event-time column; later stateful steps reuse its watermark.
+    However late a line arrives it is kept: the state holds one small key per
+    line for good. With a delay, keys are forgotten and later lines dropped
+    once time_col has moved on by that much; later stateful steps reuse the watermark.
     """
+    if delay is None:
+        return stream.dropDuplicates(["source_file", "line_no"])
     return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["source_file", "line_no"])
 
 

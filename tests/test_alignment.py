@@ -15,6 +15,8 @@ ROWS = [
      [["spin waves"], ["spin waves"], ["decay"]]),
     ("b", "orig_train.txt", [], ["<S> spin waves decay . </S>"], None, ["Methods", "Appendix", None],
      [["spin waves"], ["spin waves"], ["decay"]]),
+    ("c", "orig_val.txt", [], ["<S> one section only . </S>"], None, ["Body"], [["only one section here ."]]),
+    ("d", "orig_val.txt", [], ["<S> shared words . </S>"], None, ["A", "B"], [["words shared"], ["shared words too"]]),
 ]
 
 
@@ -37,6 +39,6 @@ def brute_force(rows):
 def test_alignment_matches_brute_force(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     got = {(r["article_id"], r["position"]): r["summary"] for r in align_sections(df).collect()}
-    want = brute_force(ROWS[:2])
+    want = brute_force([r for i, r in enumerate(ROWS) if i != 2])
     assert {k: v for k, v in got.items() if v} == want
-    assert len(got) == 5
+    assert len(got) == 8

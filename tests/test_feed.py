@@ -28,6 +28,9 @@ LINES = [
     ("f1", 9, '{"article_text": ["no id"]}', "bad_id"),
     ("f1", 10, '{"article_id": "  "}', "bad_id"),
     ("f1", 11, '{"article_id": "0704.0006"} {"article_id": "x"}', "not_object"),
+    ("f1", 21, '{"article_id": "0704.0007"}] junk', "not_object"),
+    ("f1", 22, '{"article_id": "0704.0007"}, {"article_id": "x"}', "not_object"),
+    ("f1", 23, '{"article_id": "0704.0007"}, "end"] junk', "not_object"),
     ("f1", 12, '{"labels": null, "article_id": "0704.0007", "abstract_text": [], "section_names": [null]}', None),
 ]
 
@@ -94,7 +97,7 @@ def test_ingest_rerun_adds_nothing(spark):
     first = run_ingest(spark, d, f"{out}/corpus", f"{out}/quarantine").count()
     second = run_ingest(spark, d, f"{out}/corpus", f"{out}/quarantine").count()
     assert first == second == 2
-    assert spark.read.parquet(f"{out}/quarantine").count() == 9
+    assert spark.read.parquet(f"{out}/quarantine").count() == 12
 
 
 def _stage_in_batches(spark, table, folder, batches=4):
