@@ -1,7 +1,7 @@
 """Licences named or granted in texts, found by ordered signature rules.
 
-A rule is a regular expression over a text's words, the keyword without which
-it cannot match, the label it gives and a priority. Only rules whose keyword
+A rule is a regular expression over a text's words, keywords of which a
+text it matches has one, the label it gives and a priority. Only rules whose keyword
 the text holds are tried. A detection that lies inside another of the same or
 a higher priority says nothing new and is left out: "GNU General Public
 License, version 3" is one licence, not also an unversioned GPL.
@@ -27,38 +27,38 @@ PHRASES = {
 
 class Rule(NamedTuple):
     priority: int  #: 1 name alone, 2 name with version, 3 grant or licence text, 4 identifier line
-    keyword: str
+    keyword: str  #: one or more, between bars
     pattern: str
     label: str
 
 
 #: Versioned licences: label, keyword, names, versions.
 _VERSIONED = [
-    ("gpl", "g", "(?:gnu )?general public licen[cs]e|(?:gnu )?gpl", "1.0 2.0 3.0"),
-    ("lgpl", "l", "(?:gnu )?(?:lesser|library) general public licen[cs]e|(?:gnu )?lgpl", "2.0 2.1 3.0"),
-    ("agpl", "a", "(?:gnu )?affero general public licen[cs]e|(?:gnu )?agpl", "1.0 3.0"),
-    ("gfdl", "f", "gnu free documentation licen[cs]e|gfdl", "1.1 1.2 1.3"),
+    ("gpl", "general public|gpl", "(?:gnu )?general public licen[cs]e|(?:gnu )?gpl", "1.0 2.0 3.0"),
+    ("lgpl", "lesser general|library general|lgpl", "(?:gnu )?(?:lesser|library) general public licen[cs]e|(?:gnu )?lgpl", "2.0 2.1 3.0"),
+    ("agpl", "affero|agpl", "(?:gnu )?affero general public licen[cs]e|(?:gnu )?agpl", "1.0 3.0"),
+    ("gfdl", "free documentation|gfdl", "gnu free documentation licen[cs]e|gfdl", "1.1 1.2 1.3"),
     ("apache", "apache", "apache(?: software)?(?: licen[cs]e)?", "1.0 1.1 2.0"),
-    ("mpl", "m", "mozilla public licen[cs]e|mpl", "1.0 1.1 2.0"),
-    ("epl", "e", "eclipse public licen[cs]e|epl", "1.0 2.0"),
-    ("eupl", "eu", "european union public licen[cs]e|eupl", "1.0 1.1 1.2"),
-    ("cddl", "c", "common development and distribution licen[cs]e|cddl", "1.0 1.1"),
-    ("cpl", "c", "common public licen[cs]e|cpl", "1.0"),
-    ("osl", "o", "open software licen[cs]e|osl", "1.0 2.0 2.1 3.0"),
-    ("afl", "a", "academic free licen[cs]e|afl", "1.1 2.0 2.1 3.0"),
-    ("ofl", "o", "(?:sil )?open font licen[cs]e|ofl", "1.0 1.1"),
+    ("mpl", "mozilla| mpl", "mozilla public licen[cs]e|mpl", "1.0 1.1 2.0"),
+    ("epl", "eclipse| epl", "eclipse public licen[cs]e|epl", "1.0 2.0"),
+    ("eupl", "european union|eupl", "european union public licen[cs]e|eupl", "1.0 1.1 1.2"),
+    ("cddl", "common development|cddl", "common development and distribution licen[cs]e|cddl", "1.0 1.1"),
+    ("cpl", "common public| cpl", "common public licen[cs]e|cpl", "1.0"),
+    ("osl", "open software| osl", "open software licen[cs]e|osl", "1.0 2.0 2.1 3.0"),
+    ("afl", "academic free| afl", "academic free licen[cs]e|afl", "1.1 2.0 2.1 3.0"),
+    ("ofl", "open font| ofl", "(?:sil )?open font licen[cs]e|ofl", "1.0 1.1"),
     ("artistic", "artistic", "(?:perl )?artistic licen[cs]e", "1.0 2.0"),
-    ("zpl", "z", "zope public licen[cs]e|zpl", "1.1 2.0 2.1"),
+    ("zpl", "zope| zpl", "zope public licen[cs]e|zpl", "1.1 2.0 2.1"),
     ("cecill", "cecill", "cecill(?: free software licen[cs]e(?: agreement)?)?", "1.0 2.0 2.1"),
-    ("bsl", "b", "boost software licen[cs]e", "1.0"),
-    ("odc-by", "o", "open data commons attribution licen[cs]e|odc by", "1.0"),
-    ("odbl", "o", "open database licen[cs]e|odbl", "1.0"),
-    ("cc-by", "by", "(?:creative commons|cc)(?: attribution| by)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-sa", "by", "(?:creative commons|cc) (?:attribution|by) (?:share ?alike|sa)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nc", "by", "(?:creative commons|cc) (?:attribution|by) (?:non ?commercial|nc)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nd", "by", "(?:creative commons|cc) (?:attribution|by) (?:no ?deriv(?:ative)?s?|nd)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nc-sa", "by", "(?:creative commons|cc) (?:attribution|by) (?:non ?commercial|nc) (?:share ?alike|sa)", "1.0 2.0 2.5 3.0 4.0"),
-    ("cc-by-nc-nd", "by", "(?:creative commons|cc) (?:attribution|by) (?:non ?commercial|nc) (?:no ?deriv(?:ative)?s?|nd)", "1.0 2.0 2.5 3.0 4.0"),
+    ("bsl", "boost", "boost software licen[cs]e", "1.0"),
+    ("odc-by", "open data commons|odc by", "open data commons attribution licen[cs]e|odc by", "1.0"),
+    ("odbl", "open database|odbl", "open database licen[cs]e|odbl", "1.0"),
+    ("cc-by", "commons| cc ", "(?:creative commons|cc)(?: attribution| by)", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-sa", "commons| cc ", "(?:creative commons|cc) (?:attribution|by) (?:share ?alike|sa)", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nc", "commons| cc ", "(?:creative commons|cc) (?:attribution|by) (?:non ?commercial|nc)", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nd", "commons| cc ", "(?:creative commons|cc) (?:attribution|by) (?:no ?deriv(?:ative)?s?|nd)", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nc-sa", "commons| cc ", "(?:creative commons|cc) (?:attribution|by) (?:non ?commercial|nc) (?:share ?alike|sa)", "1.0 2.0 2.5 3.0 4.0"),
+    ("cc-by-nc-nd", "commons| cc ", "(?:creative commons|cc) (?:attribution|by) (?:non ?commercial|nc) (?:no ?deriv(?:ative)?s?|nd)", "1.0 2.0 2.5 3.0 4.0"),
 ]
 #: Licences without versions: label, keyword, names.
 _PLAIN = [
@@ -184,7 +184,7 @@ def detect_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFra
     based = words.withColumn("_places", F.when(F.size("_words") > 0, F.array(*[F.struct(F.lit(label).alias("label"), places(p).alias("at")) for p, label in PHRASES.items()])))
     line = F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))
     lined = based.withColumn("_line", F.when(F.size("_words") > 0, line))
-    tried = F.filter(table, lambda r: F.contains(F.col("_line"), r["keyword"]))
+    tried = F.filter(table, lambda r: F.exists(F.split(r["keyword"], r"\|"), lambda k: F.contains(F.col("_line"), k)))
     spans = F.array_sort(F.flatten(F.transform(tried, lambda r: _spans(F.col("_line"), r))))
     found = lined.withColumn("_spans", F.when(F.col("_line").isNotNull(), _outermost(spans)))
     word_at = lambda end: F.regexp_count(F.substring(F.col("_line"), F.lit(1), end), F.lit(" ")) - 1
