@@ -9,6 +9,8 @@ License, version 3" is one licence, not also an unversioned GPL.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -126,8 +128,9 @@ def signature_rules() -> list[Rule]:
     return rules + [Rule(3, key, words, label) for label, key, words in _NOTICES]
 
 
-#: Without one of these no rule can match.
-KEYWORDS = r"(?i)licen[cs]e|spdx|gpl|apache|gfdl|mpl|epl|cddl|osl|afl|ofl|zpl|cecill|odc|odbl|creative|\bcc|bsd|wtfpl|public.domain|copy|rights.reserved|provided|permission|redistribut|free.{1,3}software|advertising|unencumbered|altered|endorse"
+#: A text in which none of these stands has no match: neither a rule's nor a phrase's.
+KEYWORDS = """licen spdx gpl apache gfdl mpl epl eupl cddl cpl osl afl ofl zpl cecill odc odbl commons cc bsd wtfpl
+    public reserved provided permission redistribut software advertising endorse altered""".split()
 _SPAN = "struct<start:int,behind:int,less:int,label:string>"
 
 
@@ -172,9 +175,10 @@ def detect_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFra
     """
     rules = signature_rules() if rules is None else rules
     table = F.array(*[F.struct(*(F.lit(v).alias(k) for k, v in r._asdict().items())) for r in rules])
-    text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<string>")
-    words = docs.withColumn("_words", F.when(text.rlike(KEYWORDS), word_list(F.col("text"))).otherwise(none))
+    worth_a_look = reduce(or_, (F.contains("_lower", F.lit(k)) for k in KEYWORDS))
+    lowered = docs.withColumn("_lower", F.lower(F.coalesce("text", F.lit(""))))
+    words = lowered.withColumn("_words", F.when(worth_a_look, word_list(F.col("text"))).otherwise(none))
 
     def places(phrase: str) -> Column:
         first, *rest = phrase.split()
