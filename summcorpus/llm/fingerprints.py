@@ -13,9 +13,10 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from summcorpus.llm.hashing import mix
 
@@ -77,25 +78,40 @@ def likeness(a: str, b: str) -> float:
 
 #: Fingerprints a task remembers: copies, and texts in several columns, are worked on once.
 _REMEMBERED = 50_000
+_SLICE = 200
 
 
-@F.pandas_udf(StringType())
-def text_fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Column of fingerprints of a text column."""
-    known: dict[bytes, str] = {}
-    for texts in batches:
-        out = []
-        for text in texts:
-            digest = hashlib.blake2b((text or "").encode("utf-8", "surrogatepass"), digest_size=16).digest()
+def compare_fingerprints(df: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
+    """df with fingerprints in place of its texts, and how alike they are.
+
+    text becomes the column fingerprint. Each column named in others, as
+    {column: name}, becomes name_fingerprint and near_name, its likeness to
+    text's. A null text counts as empty. All other columns are carried along; those with
+    the names of new ones are replaced. All columns are compared in one pass,
+    a few hundred rows at a time.
+    """
+    added = [("fingerprint", "string")] + [(f"{name}_fingerprint", "string") for name in others.values()] + [(f"near_{name}", "double") for name in others.values()]
+    texts = [text, *others]
+    carried = [f for f in df.schema.fields if f.name not in {*texts, *(name for name, _ in added)}]
+    schema = StructType(carried + [StructField(name, StringType() if kind == "string" else DoubleType()) for name, kind in added])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, str] = {}
+
+        def of(value: str | None) -> str:
+            digest = hashlib.blake2b((value or "").encode("utf-8", "surrogatepass"), digest_size=16).digest()
             if digest not in known:
                 if len(known) >= _REMEMBERED:
                     known.clear()
-                known[digest] = fingerprint(text)
-            out.append(known[digest])
-        yield pd.Series(out, index=texts.index, dtype=object)
-
-
-@F.pandas_udf(DoubleType())
-def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Column of likenesses of two fingerprint columns; null where either is null."""
-    return pd.Series([None if x is None or y is None else likeness(x, y) for x, y in zip(a, b)], index=a.index, dtype="float64")
+                known[digest] = fingerprint(value)
+            return known[digest]
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, _SLICE):
+                rows = batch.slice(at, _SLICE)
+                own, *rest = ([of(v.as_py()) for v in rows.column(len(carried) + i)] for i in range(len(texts)))
+                near = [[likeness(a, b) for a, b in zip(own, other)] for other in rest]
+                made = [pa.array(v, pa.string()) for v in (own, *rest)] + [pa.array(v, pa.float64()) for v in near]
+                yield pa.RecordBatch.from_arrays([*rows.columns[: len(carried)], *made], schema.names)
+
+    return df.select(*(F.col(f"`{f.name}`") for f in carried), *(F.col(f"`{t}`").alias(f"_text{i}") for i, t in enumerate(texts))).mapInArrow(compare, schema)

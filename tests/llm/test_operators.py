@@ -6,7 +6,7 @@ from collections import Counter
 
 from summcorpus.llm.chat import conversation_digests, escape, format_conversations, plain_template, read_turns, unescape
 from summcorpus.llm.decontamination import contamination
-from summcorpus.llm.fingerprints import fingerprint, likeness
+from summcorpus.llm.fingerprints import compare_fingerprints, fingerprint, likeness
 from summcorpus.llm.licenses import detect_licenses
 from summcorpus.llm.line_dedup import remove_repeated_lines
 from summcorpus.llm.near_duplicates import keep_one_of_each, near_duplicates
@@ -93,3 +93,12 @@ def test_fingerprints_feel_order():
     moved = " ".join([*BASE[40:], *BASE[:40]])
     assert likeness(fingerprint(text), fingerprint(text)) == 1 and likeness(fingerprint(None), fingerprint("")) == 1
     assert likeness(fingerprint(text), fingerprint(moved)) < likeness(fingerprint(text), fingerprint(TEXTS[2]))
+
+
+def test_fingerprints_of_several_columns(spark):
+    texts = frame(spark).selectExpr("doc_id", "text", "if(doc_id = 0, reverse(text), text) as other", "'old' as near_x", "_row")
+    got = {r.doc_id: r for r in compare_fingerprints(texts, "text", {"other": "x"}).collect()}
+    assert len(got) == len(TEXTS) and set(got[0].asDict()) == {"doc_id", "_row", "fingerprint", "x_fingerprint", "near_x"}
+    assert all(r.fingerprint == fingerprint(TEXTS[i]) for i, r in got.items())
+    assert got[0].near_x < 0.2 and all(got[i].near_x == 1 for i in got if i)
+    assert compare_fingerprints(texts.limit(0), "text", {"other": "x"}).count() == 0
