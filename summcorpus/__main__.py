@@ -11,6 +11,7 @@ e.g. 'tiktoken:/vocab/bpe.tiktoken:2'.
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,7 @@ from summcorpus.functions.tokens import Counter, TokenizerSpec, led_rule, p_rule
 from summcorpus.operators import selection, splitting
 from summcorpus.plans import stages
 from summcorpus.schemas import ANNOTATED_SCHEMA, ARTICLE_SCHEMA, FLAT_SCHEMA, SPLIT_SCHEMA
-from summcorpus.sources.jsonl import read_jsonl, read_splits
+from summcorpus.sources.jsonl import read_all_fields
 
 RULES = {"led-rule": led_rule, "px-rule": px_rule, "p-rule": p_rule}
 
@@ -33,6 +34,14 @@ def counter(text: str) -> Counter:
     return TokenizerSpec(backend, path, int(special)).counter()
 
 
+def section_keywords(path: str | None) -> dict[str, str] | None:
+    """The keyword dictionary of a JSON file; None, for the built-in one, without a file."""
+    if path is None:
+        return None
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="summcorpus", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = p.add_subparsers(dest="stage", required=True)
@@ -56,6 +65,7 @@ def parser() -> argparse.ArgumentParser:
     for s in (b, f):
         s.add_argument("--budget", type=int, default=selection.TOKEN_BUDGET)
         s.add_argument("--k", type=int, default=selection.TOP_K)
+        s.add_argument("--keywords", help="JSON file {keyword: section type} in place of the built-in dictionary")
     b.add_argument("--log", required=True, help="folder for the three-line filter log")
     for s in (c, f):
         s.add_argument("--seed", type=int, default=splitting.SEED)
@@ -70,24 +80,25 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"summcorpus-{args.stage}").getOrCreate()
     if args.stage == "annotate":
-        records = read_jsonl(spark, args.input, ARTICLE_SCHEMA)
+        records = read_all_fields(spark, args.input, ARTICLE_SCHEMA)
         annotated = stages.annotate_for_counting(records, args.partitions, counter(args.led), counter(args.px))
         annotated.write.mode("overwrite").json(args.output)
     elif args.stage == "select":
-        stages.run_select(spark, read_jsonl(spark, args.input, ANNOTATED_SCHEMA), args.output, args.log, args.budget, args.k)
+        stages.run_select(spark, read_all_fields(spark, args.input, ANNOTATED_SCHEMA), args.output, args.log, args.budget, args.k, section_keywords(args.keywords))
     elif args.stage == "split":
-        stages.run_split(spark, read_jsonl(spark, args.input, ARTICLE_SCHEMA), args.output, args.seed)
+        stages.run_split(spark, read_all_fields(spark, args.input, ARTICLE_SCHEMA), args.output, args.seed)
     elif args.stage == "flatten":
-        stages.run_flatten(spark, read_splits(spark, args.input, SPLIT_SCHEMA), args.output)
+        stages.run_flatten(spark, read_all_fields(spark, args.input, SPLIT_SCHEMA), args.output)
     elif args.stage == "profile":
         rows = spark.read.json(args.input)
         names = list(stages.PROFILE_COUNTERS)
         counters = dict(zip(names, (counter(c) for c in args.counters.split(","))))
         stages.run_profile(spark, rows, args.summary_col, args.text_col, args.output, args.sections, counters)
     elif args.stage == "prepare":
-        records = read_jsonl(spark, args.input, ARTICLE_SCHEMA).withColumn("origin", F.lit(stages.TRAIN_ORIGIN))
+        records = read_all_fields(spark, args.input, ARTICLE_SCHEMA).withColumn("origin", F.lit(stages.TRAIN_ORIGIN))
         stages.run_prepare(spark, records, args.output, args.budget, args.k, args.seed,
-                           led=counter(args.led), px=counter(args.px), partitions=args.partitions)
+                           led=counter(args.led), px=counter(args.px), partitions=args.partitions,
+                           keywords=section_keywords(args.keywords))
     return 0
 
 

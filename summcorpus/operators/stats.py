@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from summcorpus.workspace import shared_dir
+
 
 def corpus_counts(df: DataFrame, key: str = "article_id", by: str = "split") -> DataFrame:
     """Per group: entries with a non-null key (repeats count) and distinct keys."""
@@ -68,11 +70,11 @@ def length_stats(df: DataFrame, by: Sequence[str], counts: dict[tuple[str, ...],
 def power_of_two_histogram(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
     """Rows per tokenizer and bucket floor(log2(count)), with bounds and share of the tokenizer's rows."""
     entries = F.array(*[F.struct(F.lit(name).alias("tokenizer"), col.cast("bigint").alias("value")) for name, col in counts.items()])
-    long = df.select(F.inline(entries)).where(F.col("value") >= 1)
-    long = long.withColumn("bucket", (F.length(F.bin(F.col("value"))) - 1).cast("int"))
-    hist = long.groupBy("tokenizer", "bucket").agg(F.count(F.lit(1)).alias("rows"))
-    total = df.select(F.inline(entries)).groupBy("tokenizer").agg(F.count(F.lit(1)).alias("_all"))
-    return hist.join(F.broadcast(total), "tokenizer").select(
+    # Counts below 1 have no bucket, but are among the tokenizer's rows.
+    bucket = F.when(F.col("value") >= 1, (F.length(F.bin(F.col("value"))) - 1).cast("int"))
+    hist = df.select(F.inline(entries)).groupBy("tokenizer", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+    hist = hist.withColumn("_all", F.sum("rows").over(Window.partitionBy("tokenizer")))
+    return hist.where(F.col("bucket").isNotNull()).select(
         "tokenizer",
         "bucket",
         F.expr("shiftleft(cast(1 as bigint), bucket)").alias("lower"),
@@ -157,58 +159,40 @@ def report_lines(counts: DataFrame, lengths: DataFrame, sizes: DataFrame | None
     return out.select(by, F.col("position").cast("int"), "line")
 
 
-def exact_median(df: DataFrame, by: Sequence[str], value: str, max_candidates: int = 1_000_000,
-                 buckets: int = 1024, max_rounds: int = 16) -> DataFrame:
+def exact_median(df: DataFrame, by: Sequence[str], value: str, buckets: int = 65_536) -> DataFrame:
     """Exact median (middle pair averaged) of a value per group, with bounded memory per task.
 
     Distributed selection, run for each middle rank separately: a round
-    histograms the rank's remaining candidate range into equal-width buckets
-    (recording each bucket's true least and greatest value) and keeps the one
-    bucket holding the rank. A rank is settled when its bucket holds a single
-    distinct value, or at most max_candidates rows, which a window then
-    orders. The narrow (group, value) input is checkpointed before any
-    rounds, so they do not recompute it. Null values are ignored; groups
-    without values are absent from the result.
+    histograms the rank's remaining range into equal-width buckets (recording
+    each bucket's true least and greatest value) and keeps the one bucket
+    holding the rank, until that holds a single distinct value. The least and
+    greatest value of a range fall into different buckets, so every round
+    narrows it. The (group, value) input is checkpointed first, so rounds do
+    not recompute it. Null values are ignored; groups without values are
+    absent from the result.
     """
-    from pyspark.sql import Window
-
-    from summcorpus.workspace import shared_dir
-
+    shared_dir(df.sparkSession)
     by = list(by)
-    base = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    base = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()).checkpoint()
     totals = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     ranks = F.array_distinct(F.array(F.floor((F.col("_cnt") - 1) / 2), F.floor(F.col("_cnt") / 2))).cast("array<bigint>")
-    state = totals.select(*by, F.explode(ranks).alias("_k"), "_lo", "_hi", "_cnt", F.lit(0).cast("bigint").alias("_below"))
-    open_rank = (F.col("_hi") > F.col("_lo")) & (F.col("_cnt") > max_candidates)
-
-    def still_open(frame: DataFrame) -> bool:
-        return frame.where(open_rank).limit(1).count() > 0
-
-    if still_open(state):
-        shared_dir(df.sparkSession)
-        base = base.checkpoint()
-        state = state.checkpoint()
-    rounds = 0
-    while still_open(state):
-        if rounds == max_rounds:
-            raise RuntimeError(f"median selection did not settle within {max_rounds} rounds")
-        rounds += 1
+    state = totals.select(*by, F.explode(ranks).alias("_k"), "_lo", "_hi", F.lit(0).cast("bigint").alias("_below")).checkpoint()
+    open_rank = F.col("_hi") > F.col("_lo")
+    while not state.where(open_rank).isEmpty():
         active, settled = state.where(open_rank), state.where(~open_rank)
-        cand = base.join(active, by).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        width = F.col("_hi") - F.col("_lo")
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width * buckets), F.lit(buckets - 1)).cast("int")
+        groups = [F.col(c).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate(by)]
+        active = active.select(*(F.col(c).alias(f"_by{i}") for i, c in enumerate(by)), "_k", "_lo", "_hi", "_below")
+        cand = base.join(active, [*groups, F.col("_v") >= F.col("_lo"), F.col("_v") <= F.col("_hi")])
+        # Infinite values give no number here; the greatest value always has the last bucket.
+        part = F.nanvl((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")), F.lit(0.0))
+        bucket = F.when(F.col("_v") == F.col("_hi"), buckets - 1).otherwise(F.least(F.floor(part * buckets), F.lit(buckets - 2)).cast("int"))
         hist = cand.groupBy(*by, "_k", "_below", bucket.alias("_b")).agg(
             F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_bl"), F.max("_v").alias("_bh")
         )
         earlier = Window.partitionBy(*by, "_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
         hist = hist.withColumn("_start", F.col("_below") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
         narrowed = hist.where((F.col("_start") <= F.col("_k")) & (F.col("_k") < F.col("_start") + F.col("_n"))).select(
-            *by, "_k", F.col("_bl").alias("_lo"), F.col("_bh").alias("_hi"), F.col("_n").alias("_cnt"), F.col("_start").alias("_below")
+            *by, "_k", F.col("_bl").alias("_lo"), F.col("_bh").alias("_hi"), F.col("_start").alias("_below")
         )
         state = settled.unionByName(narrowed).checkpoint()
-    single = state.where(F.col("_hi") == F.col("_lo")).select(*by, "_k", F.col("_lo").alias("_x"))
-    few = state.where(F.col("_hi") > F.col("_lo"))
-    cand = base.join(few, by).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    ranked = cand.withColumn("_r", F.col("_below") + F.row_number().over(Window.partitionBy(*by, "_k").orderBy("_v")) - 1)
-    picked = ranked.where(F.col("_r") == F.col("_k")).select(*by, "_k", F.col("_v").alias("_x"))
-    return single.unionByName(picked).groupBy(*by).agg(F.avg("_x").alias("median"))
+    return state.groupBy(*by).agg(F.avg("_lo").alias("median"))

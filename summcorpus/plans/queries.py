@@ -17,10 +17,10 @@ from summcorpus.functions.tokens import led_rule, p_rule, px_rule
 from summcorpus.operators import deliveries as feed
 from summcorpus.operators import quality, sections, selection, splitting, stats
 from summcorpus.plans import stages
-from summcorpus.schemas import ANNOTATED_SCHEMA, ARTICLE_COLUMNS, SPLIT_SCHEMA
+from summcorpus.schemas import ANNOTATED_SCHEMA
 from summcorpus.sources.deliveries import parse_lines, valid_records
-from summcorpus.sources.jsonl import read_jsonl, read_splits, write_jsonl, write_splits
-from summcorpus.sources.tables import read_spread, read_table
+from summcorpus.sources.jsonl import read_jsonl, write_jsonl
+from summcorpus.sources.tables import distribute, read_spread, read_table
 
 
 def _articles(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +124,11 @@ def resume_annotate_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def token_budget_filter(spark: SparkSession, root: str) -> DataFrame:
     """Annotated articles within the inclusive token budget."""
-    kept = selection.within_budget(_annotated(spark, root), {"led_tokens": selection.TOKEN_BUDGET, "px_tokens": selection.TOKEN_BUDGET})
-    return kept.select("article_id", "led_tokens", "px_tokens")
+    # Written first: a filter on the counts would otherwise count every body once more.
+    counts = stages.work_folder(spark, "counts")
+    _annotated(spark, root).select("article_id", "led_tokens", "px_tokens").write.parquet(counts)
+    kept = selection.within_budget(spark.read.parquet(counts), {"led_tokens": selection.TOKEN_BUDGET, "px_tokens": selection.TOKEN_BUDGET})
+    return kept
 
 
 def section_keyword_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -144,8 +147,11 @@ def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_log(spark: SparkSession, root: str) -> DataFrame:
-    """The three-line stage 2 log."""
-    return stages.filter_log(_annotated(spark, root))
+    """Stage 2 job: write the selected samples with the three-line log beside them; returns the log."""
+    out = stages.work_folder(spark, "selected")
+    annotated = _annotated_table(spark, root, out)
+    stages.run_select(spark, annotated, f"{out}/samples", f"{out}/filter_log")
+    return stages.filter_log(annotated)
 
 
 def budget_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -213,10 +219,14 @@ def read_release_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_release_splits(spark: SparkSession, root: str) -> DataFrame:
-    """Write one JSON Lines output per split in one pass and read them back."""
-    out = stages.work_folder(spark, "release")
-    write_splits(stages.release_splits(_articles(spark, root)), out)
-    return read_splits(spark, out, SPLIT_SCHEMA).select(*ARTICLE_COLUMNS, "split")
+    """Write one JSON Lines output per split in one pass, read them back and compare."""
+    return stages.run_release(spark, stages.release_splits(_articles(spark, root)), stages.work_folder(spark, "release"))
+
+
+def key_repartition(spark: SparkSession, root: str, partitions: int = 500) -> DataFrame:
+    """The corpus distributed by article, with the partition that holds each row."""
+    spread_out = distribute(read_table(spark, root, "articles").select("article_id", "origin"), "article_id", partitions)
+    return spread_out.withColumn("partition", F.spark_partition_id())
 
 
 def jsonl_roundtrip(spark: SparkSession, root: str) -> DataFrame:

@@ -18,17 +18,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from summcorpus.functions.sections import TRAINED_TYPES, TRAINED_TYPES_TEST
 from summcorpus.functions.text import clean_abstract, clean_headings, flatten_tagged, join_sentences
 from summcorpus.functions.tokens import Counter, SpecCounter, count_with_all, led_rule, p_rule, px_rule
 from summcorpus.operators import selection, splitting, stats
-from summcorpus.schemas import ANNOTATED_SCHEMA, ARTICLE_COLUMNS, ARTICLE_SCHEMA, FLAT_SCHEMA
+from summcorpus.schemas import ARTICLE_COLUMNS
 from summcorpus.sources.jsonl import origin_to_split, read_jsonl, read_splits, write_jsonl, write_splits
 from summcorpus.workspace import run_dir
 
 TRAIN_ORIGIN = "orig_train.txt"
+COUNT_COLUMNS = ["led_tokens", "px_tokens"]
 STRUCTURE_COLUMNS = ["labels", "section_names", "sections"]
 
 
@@ -39,20 +39,21 @@ def body(df_col: str = "article_text"):
 
 def train_records(articles: DataFrame, origin: str = TRAIN_ORIGIN) -> DataFrame:
     """Raw records of the training release file, without the origin column."""
-    return articles.where(F.col("origin") == origin).select(*ARTICLE_COLUMNS)
+    return articles.where(F.col("origin") == origin).drop("origin")
 
 
 def annotate(records: DataFrame, led: Counter = led_rule, px: Counter = px_rule) -> DataFrame:
-    """Stage 1: clean headings and add led_tokens and px_tokens of the body.
+    """Stage 1: clean headings and add led_tokens and px_tokens of the body; all other columns are carried along.
 
     When both counters are subword vocabularies, one Arrow UDF counts both,
     so each body crosses to Python once.
     """
     text = body()
-    columns = [clean_headings("section_names").alias(c) if c == "section_names" else F.col(c) for c in ARTICLE_COLUMNS]
+    records = selection.drop_columns(records, *COUNT_COLUMNS)
+    columns = [clean_headings("section_names").alias(c) if c == "section_names" else F.col(f"`{c}`") for c in records.columns]
     if isinstance(led, SpecCounter) and isinstance(px, SpecCounter):
         counted = records.select(*columns, count_with_all([led.specs[0], px.specs[0]], text).alias("_counts"))
-        return counted.select(*ARTICLE_COLUMNS, F.col("_counts.c0").alias("led_tokens"), F.col("_counts.c1").alias("px_tokens"))
+        return counted.select("*", F.col("_counts.c0").alias("led_tokens"), F.col("_counts.c1").alias("px_tokens")).drop("_counts")
     return records.select(*columns, led(text).cast("int").alias("led_tokens"), px(text).cast("int").alias("px_tokens"))
 
 
@@ -84,10 +85,13 @@ def resume_annotate(records: DataFrame, log: DataFrame, led: Counter = led_rule,
     """Stage 1 after a stop: reuse logged counts, count only the rest; adds reused."""
     logged = logged_counts(log)
     joined = records.join(logged, records["article_id"] == logged["_log_id"], "left")
-    done = joined.where(F.col("_log_id").isNotNull())
-    reused = annotate(done.select(*ARTICLE_COLUMNS, "_led", "_px"), lambda t: F.col("_led"), lambda t: F.col("_px"))
-    todo = annotate(joined.where(F.col("_log_id").isNull()).select(*ARTICLE_COLUMNS), led, px)
-    return reused.withColumn("reused", F.lit(True)).unionByName(todo.withColumn("reused", F.lit(False)))
+    known = F.col("_log_id").isNotNull()
+
+    def unless_logged(count: str, counter: Counter) -> Counter:
+        return lambda text: F.when(known, F.col(count)).otherwise(counter(F.when(known, "").otherwise(text)))
+
+    annotated = annotate(joined, unless_logged("_led", led), unless_logged("_px", px))
+    return annotated.withColumn("reused", known).drop("_log_id", "_led", "_px")
 
 
 def select_top(annotated: DataFrame, budget: int = selection.TOKEN_BUDGET, k: int = selection.TOP_K,
@@ -104,9 +108,7 @@ def select_samples(annotated: DataFrame, budget: int = selection.TOKEN_BUDGET, k
                    keywords: dict[str, str] | None = None) -> DataFrame:
     """Stage 2: within budget, recognised heading, the k longest, cleaned abstracts; counts dropped."""
     top = select_top(annotated, budget, k, keywords)
-    return top.select(
-        *[clean_abstract("abstract_text").alias(c) if c == "abstract_text" else F.col(c) for c in ARTICLE_COLUMNS]
-    )
+    return top.drop(*COUNT_COLUMNS).withColumn("abstract_text", clean_abstract("abstract_text"))
 
 
 def filter_log(annotated: DataFrame, budget: int = selection.TOKEN_BUDGET, keywords: dict[str, str] | None = None) -> DataFrame:
@@ -117,18 +119,17 @@ def filter_log(annotated: DataFrame, budget: int = selection.TOKEN_BUDGET, keywo
 def split_corpus(selected: DataFrame, seed: int = splitting.SEED, train: float = splitting.TRAIN_FRACTION,
                  val_of_rest: float = splitting.VAL_FRACTION_OF_REST) -> DataFrame:
     """Stage 3: every selected row with the exact split of its article id."""
-    return splitting.assign_splits(selected, "article_id", seed, train, val_of_rest).select(*ARTICLE_COLUMNS, "split")
+    return splitting.assign_splits(selected.drop("split"), "article_id", seed, train, val_of_rest)
 
 
 def flatten_splits(split_rows: DataFrame) -> DataFrame:
     """Stage 4: drop structure, join body and abstract, publish 'val' as 'validation'."""
     df = selection.drop_columns(split_rows, *STRUCTURE_COLUMNS)
-    return df.select(
-        "article_id",
-        join_sentences("article_text").alias("article_text"),
-        join_sentences("abstract_text").alias("abstract_text"),
-        F.when(F.col("split") == "val", F.lit("validation")).otherwise(F.col("split")).alias("split"),
-    )
+    return df.withColumns({
+        "article_text": join_sentences("article_text"),
+        "abstract_text": join_sentences("abstract_text"),
+        "split": F.when(F.col("split") == "val", F.lit("validation")).otherwise(F.col("split")),
+    })
 
 
 #: Rule counters of stage 5 by report name.
@@ -230,7 +231,7 @@ def run_annotate(spark: SparkSession, articles: DataFrame, out_dir: str, led: Co
     """Annotate the training records and write them as JSON Lines; returns the written rows."""
     annotated = annotate_for_counting(train_records(articles), partitions, led, px)
     write_jsonl(annotated, out_dir)
-    return read_jsonl(spark, out_dir, ANNOTATED_SCHEMA)
+    return read_jsonl(spark, out_dir, annotated.schema)
 
 
 def run_resume_annotate(spark: SparkSession, articles: DataFrame, log: DataFrame, out_dir: str, log_dir: str,
@@ -242,8 +243,7 @@ def run_resume_annotate(spark: SparkSession, articles: DataFrame, log: DataFrame
     """
     annotated = resume_annotate(train_records(articles), log, led, px)
     write_jsonl(annotated, out_dir)
-    schema = T.StructType(ANNOTATED_SCHEMA.fields + [T.StructField("reused", T.BooleanType())])
-    written = spark.read.schema(schema).json(out_dir)
+    written = read_jsonl(spark, out_dir, annotated.schema)
     run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%d}-{uuid.uuid4().hex[:8]}"
     new_log = written.where(~F.col("reused")).select(
         "article_id", F.col("led_tokens").cast("bigint"), F.col("px_tokens").cast("bigint"),
@@ -254,29 +254,59 @@ def run_resume_annotate(spark: SparkSession, articles: DataFrame, log: DataFrame
 
 
 def run_select(spark: SparkSession, annotated: DataFrame, out_dir: str, log_dir: str,
-               budget: int = selection.TOKEN_BUDGET, k: int = selection.TOP_K) -> DataFrame:
+               budget: int = selection.TOKEN_BUDGET, k: int = selection.TOP_K,
+               keywords: dict[str, str] | None = None) -> DataFrame:
     """Stage 2 job: write the selected samples and the three-line filter log."""
-    write_jsonl(select_samples(annotated, budget, k), out_dir)
-    filter_log(annotated, budget).orderBy("position").select("line").coalesce(1).write.mode("overwrite").text(log_dir)
-    return read_jsonl(spark, out_dir, ARTICLE_SCHEMA)
+    samples = select_samples(annotated, budget, k, keywords)
+    write_jsonl(samples, out_dir)
+    write_filter_log(annotated, log_dir, budget, keywords)
+    return read_jsonl(spark, out_dir, samples.schema)
+
+
+def write_filter_log(annotated: DataFrame, log_dir: str, budget: int = selection.TOKEN_BUDGET,
+                     keywords: dict[str, str] | None = None) -> None:
+    """Write the three lines of the filter log as one text file."""
+    lines = filter_log(annotated, budget, keywords).orderBy("position").select("line")
+    lines.coalesce(1).write.mode("overwrite").text(log_dir)
 
 
 def run_split(spark: SparkSession, selected: DataFrame, out_dir: str, seed: int = splitting.SEED) -> DataFrame:
     """Stage 3 job: write train, val and test as separate JSON Lines outputs in one pass."""
-    write_splits(split_corpus(selected, seed), out_dir)
-    return read_splits(spark, out_dir, ARTICLE_SCHEMA)
+    split_rows = split_corpus(selected, seed)
+    write_splits(split_rows, out_dir)
+    return read_splits(spark, out_dir, split_rows.schema)
 
 
 def run_flatten(spark: SparkSession, split_rows: DataFrame, out_dir: str) -> DataFrame:
     """Stage 4 job: write one flat JSON Lines output per split: train, validation, test."""
-    write_splits(flatten_splits(split_rows), out_dir)
-    return read_splits(spark, out_dir, FLAT_SCHEMA)
+    flat = flatten_splits(split_rows)
+    write_splits(flat, out_dir)
+    return read_splits(spark, out_dir, flat.schema)
+
+
+def _content(rows: DataFrame) -> tuple:
+    """Number of rows and the sum of their hashes; null and empty lists differ as JSON."""
+    row = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38,0)")
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(row)).first())
+
+
+def run_release(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
+    """Write one JSON Lines output per split in one pass, read them back and compare with the input.
+
+    Raises ValueError when what was read back differs from rows in any way but order.
+    """
+    write_splits(rows, out_dir)
+    written = read_splits(spark, out_dir, rows.schema).select(rows.columns)
+    if _content(written) != _content(rows):
+        raise ValueError(f"the rows read back from {out_dir} differ from those written")
+    return written
 
 
 def run_prepare(spark: SparkSession, articles: DataFrame, out_dir: str, budget: int = selection.TOKEN_BUDGET,
                 k: int = selection.TOP_K, seed: int = splitting.SEED, train: float = splitting.TRAIN_FRACTION,
                 val_of_rest: float = splitting.VAL_FRACTION_OF_REST, led: Counter = led_rule,
-                px: Counter = px_rule, partitions: int | None = None) -> DataFrame:
+                px: Counter = px_rule, partitions: int | None = None,
+                keywords: dict[str, str] | None = None) -> DataFrame:
     """Stages 1 to 4 as one job: raw articles to flat train, validation and test outputs.
 
     Token counts are computed once and materialized in the annotated output,
@@ -287,13 +317,9 @@ def run_prepare(spark: SparkSession, articles: DataFrame, out_dir: str, budget:
     annotated_dir = f"{out_dir}/annotated"
     annotate_for_counting(train_records(articles), partitions, led, px).write.mode("overwrite").parquet(annotated_dir)
     annotated = spark.read.parquet(annotated_dir)
-    filter_log(annotated, budget).orderBy("position").select("line").coalesce(1).write.mode("overwrite").text(
-        f"{out_dir}/filter_log"
-    )
-    selected = select_samples(annotated, budget, k)
-    split_rows = splitting.assign_splits(selected, "article_id", seed, train, val_of_rest)
-    write_splits(flatten_splits(split_rows), f"{out_dir}/flat")
-    return read_splits(spark, f"{out_dir}/flat", FLAT_SCHEMA)
+    write_filter_log(annotated, f"{out_dir}/filter_log", budget, keywords)
+    selected = select_samples(annotated, budget, k, keywords)
+    return run_flatten(spark, split_corpus(selected, seed, train, val_of_rest), f"{out_dir}/flat")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

@@ -20,6 +20,13 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = ART
     return reader.json(path)
 
 
+def read_all_fields(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read JSON Lines with the declared types of schema's fields and inferred types for all others."""
+    found = spark.read.option("columnNameOfCorruptRecord", "_unreadable").json(path).schema
+    others = [f for f in found.fields if f.name not in {*schema.fieldNames(), "_unreadable"}]
+    return read_jsonl(spark, path, T.StructType(schema.fields + others))
+
+
 def write_jsonl(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Overwrite path with JSON Lines; num_files=1 gives a single part file."""
     if num_files is not None:

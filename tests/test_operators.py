@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from summcorpus.operators import selection, splitting, stats
+from summcorpus.plans import queries
 from summcorpus.plans import stages
 
 SIZES = {0: (0, 0, 0), 1: (1, 0, 0), 2: (2, 0, 0), 3: (2, 0, 1), 5: (4, 0, 1), 10: (8, 1, 1), 13: (10, 2, 1),
@@ -121,7 +122,7 @@ def test_report_number_format(spark):
                 min_size=1, max_size=60))
 def test_exact_median_matches_sorting_with_tiny_candidate_bound(spark, rows):
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r["median"] for r in stats.exact_median(df, ["g"], "v", max_candidates=2, buckets=4).collect()}
+    got = {r["g"]: r["median"] for r in stats.exact_median(df, ["g"], "v", buckets=4).collect()}
     want = {}
     for g in {g for g, _ in rows}:
         vals = sorted(v for gg, v in rows if gg == g and v is not None)
@@ -146,3 +147,18 @@ def test_prefiltered_top_k_equals_sorting(spark, rows, k):
     assert Counter(tuple(r) for r in out) == Counter(sorted(rows, key=key)[:k])
     ranked = [tuple(r)[1:] for r in ranked_rows]
     assert ranked == [(r[0], r[1], r[2]) for r in sorted(rows, key=key)[:k]]
+
+
+def test_all_rows_of_an_article_share_a_partition(spark, data_dir):
+    rows = queries.key_repartition(spark, f"{data_dir}/odd", 50)
+    per_id = rows.groupBy("article_id").agg(F.count_distinct("partition").alias("n"))
+    assert rows.count() == spark.read.parquet(f"{data_dir}/odd/articles.parquet").count()
+    assert per_id.where("n > 1").isEmpty() and rows.where("partition not between 0 and 49").isEmpty()
+    assert rows.select("partition").distinct().count() > 25
+
+
+def test_exact_median_of_infinite_and_close_values(spark):
+    close = [1.0, 1.0000000000000002, 1.0000000000000004]
+    rows = [("a", v) for v in [float("-inf"), *close, float("inf")]] + [("b", 1e308), ("b", -1e308), (None, 2.0), (None, 4.0), ("c", None)]
+    got = {r.g: r["median"] for r in stats.exact_median(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()}
+    assert got == {"a": close[1], "b": 0.0, None: 3.0}

@@ -3,12 +3,14 @@
 import glob
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from summcorpus.operators import splitting
 from summcorpus.plans import stages
-from summcorpus.schemas import ARTICLE_SCHEMA
-from summcorpus.sources.jsonl import read_jsonl
+from summcorpus.schemas import ARTICLE_SCHEMA, CORPUS_SCHEMA
+from summcorpus.sources.jsonl import read_jsonl, write_splits
 from summcorpus.sources.tables import read_table
 from tests.compare import assert_same, spark_rows
 
@@ -67,6 +69,26 @@ def test_prepare_equals_the_stages_composed(spark, data_dir):
     assert log[0].startswith("Total number of articles in countedTokens: ") and len(log) == 3
 
 
+def test_prepare_follows_its_parameters_and_carries_other_columns(spark, tmp_path):
+    rows = [("a", "orig_train.txt", ["one two"], ["s"], None, ["Banana split"], [["one two"]], "10.1/a"),
+            ("b", "orig_train.txt", ["one two"], ["s"], None, ["Introduction"], [["one two"]], "10.1/b"),
+            ("c", "orig_train.txt", ["word " * 60], ["s"], None, ["Banana"], [["x"]], "10.1/c")]
+    articles = spark.createDataFrame(rows, T.StructType([*CORPUS_SCHEMA.fields, T.StructField("doi", T.StringType())]))
+    got = stages.run_prepare(spark, articles, str(tmp_path), budget=40, k=5, keywords={"banana": "i"}).collect()
+    assert [(r.article_id, r.doi) for r in got] == [("a", "10.1/a")]
+    log = [r[0] for r in spark.read.text(f"{tmp_path}/filter_log").collect()]
+    assert log == ["Total number of articles in countedTokens: 3", "Number of articles <= 40 tokens: 2",
+                   "Number of articles with DANCER section match: 1"]
+
+
+def test_release_is_compared_with_what_was_read_back(spark, data_dir, tmp_path, monkeypatch):
+    rows = stages.release_splits(read_table(spark, f"{data_dir}/odd", "articles"))
+    assert stages.run_release(spark, rows, f"{tmp_path}/whole").count() == rows.count()
+    monkeypatch.setattr(stages, "write_splits", lambda df, out: write_splits(df.limit(5), out))
+    with pytest.raises(ValueError, match="differ"):
+        stages.run_release(spark, rows, f"{tmp_path}/part")
+
+
 def test_selected_samples_round_trip_as_json_lines(spark, data_dir):
     articles = read_table(spark, f"{data_dir}/odd", "articles")
     annotated = stages.annotate(stages.train_records(articles))
