@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from summcorpus.llm.wordlists import count_words, word_list
+from summcorpus.llm.wordlists import count_words, word_keys, word_list
 from summcorpus.workspace import run_dir
 
 #: Words in a window; an item with fewer is one window.
@@ -25,10 +25,21 @@ def _text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
+def _term(word_key: Column) -> Column:
+    """What the index knows a word by; words that share a term by chance are told apart when texts are compared."""
+    return F.xxhash64(word_key)
+
+
+def _bit(offset: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(offset, F.lit(64)).cast("int"))
+
+
 def build_index(docs: DataFrame, vocabulary: DataFrame, path: str) -> DataFrame:
-    """Write and return postings (text_key, term, place) of docs' texts for the words in vocabulary (word, term)."""
-    places = docs.select(_text_key(F.col("text")).alias("text_key"), F.posexplode(word_list(F.col("text"))).alias("place", "word"))
-    places.join(vocabulary, "word").select("text_key", "term", "place").write.parquet(path)
+    """Write and return postings (text_key, term, place) of docs' texts for the terms in vocabulary (term)."""
+    # Keys first: beside posexplode they would be computed again for every word.
+    keyed = docs.select(_text_key(F.col("text")).alias("text_key"), word_keys(F.col("text")).alias("words"))
+    places = keyed.select("text_key", F.posexplode("words").alias("place", "word"))
+    places.select("text_key", _term(F.col("word")).alias("term"), "place").join(vocabulary, "term", "left_semi").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -48,12 +59,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, near:
 
     texts = items.groupBy(word_list(F.col("text")).alias("words")).agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
     texts = kept(texts.where(F.size("words") > 0).withColumn("item", F.monotonically_increasing_id()), "items")
-    terms = texts.select("item", F.posexplode("words").alias("offset", "word"))
-    vocabulary = kept(terms.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "vocabulary")
+    terms = texts.select("item", F.posexplode("words").alias("offset", "word")).select("item", "offset", _term(F.upper("word")).alias("term"))
+    vocabulary = kept(terms.select("term").distinct(), "vocabulary")
     postings = build_index(docs, vocabulary, f"{path}/postings")
 
     counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    rarity = terms.join(vocabulary, "word").join(counts, "term", "left").select(
+    rarity = terms.join(counts, "term", "left").select(
         "item", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term").alias("at")
     )
     by_offset = rarity.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("at.offset", "at"))).alias("places"))
@@ -61,15 +72,18 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, near:
         F.sequence(F.lit(0), F.greatest(F.size("places") - window, F.lit(0))),
         lambda s: F.slice(F.array_sort(F.transform(F.slice("places", s + 1, window), lambda p: p["at"])), 1, 2),
     )
-    windows = kept(by_offset.select("item", F.array_distinct(rarest).alias("anchors")), "windows")
+    # Which words of an item were met is kept in 64 bits; offsets that share one only add starts to compare.
+    masks = F.transform("anchors", lambda pair: F.aggregate(pair, F.lit(0).cast("long"), lambda m, a: m.bitwiseOR(_bit(a["offset"]))))
+    windows = by_offset.select("item", F.array_distinct(rarest).alias("anchors"))
+    windows = kept(windows.withColumn("masks", F.array_distinct(masks)), "windows")
     anchors = kept(windows.select("item", F.explode(F.array_distinct(F.flatten("anchors"))).alias("at")).select("item", "at.offset", "at.term"), "anchors")
 
     met = (
         postings.join(anchors, "term")
         .groupBy("text_key", "item", (F.col("place") - F.col("offset")).alias("start"))
-        .agg(F.collect_set("offset").alias("found"))
-        .join(windows, "item")
-        .where(F.exists("anchors", lambda pair: F.forall(pair, lambda a: F.array_contains("found", a["offset"]))))
+        .agg(F.bit_or(_bit(F.col("offset"))).alias("met"))
+        .join(windows.select("item", "masks"), "item")
+        .where(F.exists("masks", lambda m: F.col("met").bitwiseAND(m) == m))
     )
     starts = kept(met.groupBy("text_key").agg(F.collect_list(F.struct("item", "start")).alias("starts")), "starts")
 
@@ -110,7 +124,10 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     hit = passages.where(F.size("hits") > 0).select("text_key", F.explode("hits").alias("hit")).groupBy("text_key").agg(F.countDistinct("hit").alias("_hits"))
     ids = passages.groupBy("text_key").agg(
         F.array_sort(F.collect_set(F.when(F.size("hits") > 0, F.col("item_id")))).alias("_items"), F.collect_set("item_id").alias("_all"))
-    found = ids.join(hit, "text_key", "left").withColumnRenamed("text_key", "_found_key")
+    # Written first: few texts are concerned as a rule, and Spark then sees that they fit a broadcast.
+    path = run_dir(docs.sparkSession, "contaminated")
+    ids.join(hit, "text_key", "left").withColumnRenamed("text_key", "_found_key").write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
     added = {
         "n_words": count_words(F.col("text")),
         "n_hit": F.coalesce("_hits", F.lit(0)).cast("long"),

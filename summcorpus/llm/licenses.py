@@ -64,8 +64,8 @@ _VERSIONED = [
 ]
 #: Licences without versions: label, keyword, names.
 _PLAIN = [
-    ("mit", "mit", "mit licen[cs]e|mit x11 licen[cs]e|expat licen[cs]e"),
-    ("isc", "isc", "isc licen[cs]e"),
+    ("mit", " mit |expat", "mit licen[cs]e|mit x11 licen[cs]e|expat licen[cs]e"),
+    ("isc", " isc ", "isc licen[cs]e"),
     ("bsd", "bsd", "bsd(?: style)? licen[cs]e"),
     ("bsd-2-clause", "bsd", "(?:2|two) clause bsd(?: licen[cs]e)?|bsd 2 clause|simplified bsd|freebsd licen[cs]e"),
     ("bsd-3-clause", "bsd", "(?:3|three) clause bsd(?: licen[cs]e)?|bsd 3 clause|(?:new|modified|revised) bsd"),
@@ -146,8 +146,9 @@ def _spans(words: Column, rule: Column) -> Column:
         span = F.struct(start.alias("start"), (-end).alias("behind"), (-rule["priority"]).alias("less"), rule["label"].alias("label")).cast(_SPAN)
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, f: F.struct(b.alias("between"), f.alias("found")))
-    return F.aggregate(pairs, empty, step, lambda s: s["spans"])
+    # What follows the last match pairs with null.
+    pairs = F.zip_with(between, found, lambda b, f: F.struct(b.alias("between"), f.alias("found")))
+    return F.aggregate(F.filter(pairs, lambda p: p["found"].isNotNull()), empty, step, lambda s: s["spans"])
 
 
 def _outermost(spans: Column) -> Column:
@@ -183,14 +184,15 @@ def detect_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFra
     def places(phrase: str) -> Column:
         first, *rest = phrase.split()
         at = lambda w, i: F.when((w == first) & F.forall(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(r).alias("w")) for k, r in enumerate(rest, 1)]), lambda r: F.coalesce(F.get("_words", i + r["k"]) == r["w"], F.lit(False))), i)
-        return F.filter(F.transform("_words", at), lambda i: i.isNotNull())
+        found = F.filter(F.transform("_words", at), lambda i: i.isNotNull())
+        return F.when(F.contains("_line", F.lit(f" {phrase} ")), found).otherwise(F.array().cast("array<int>"))
 
-    based = words.withColumn("_places", F.when(F.size("_words") > 0, F.array(*[F.struct(F.lit(label).alias("label"), places(p).alias("at")) for p, label in PHRASES.items()])))
     line = F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))
-    lined = based.withColumn("_line", F.when(F.size("_words") > 0, line))
+    lined = words.withColumn("_line", F.when(F.size("_words") > 0, line))
+    based = lined.withColumn("_places", F.when(F.size("_words") > 0, F.array(*[F.struct(F.lit(label).alias("label"), places(p).alias("at")) for p, label in PHRASES.items()])))
     tried = F.filter(table, lambda r: F.exists(F.split(r["keyword"], r"\|"), lambda k: F.contains(F.col("_line"), k)))
     spans = F.array_sort(F.flatten(F.transform(tried, lambda r: _spans(F.col("_line"), r))))
-    found = lined.withColumn("_spans", F.when(F.col("_line").isNotNull(), _outermost(spans)))
+    found = based.withColumn("_spans", F.when(F.col("_line").isNotNull(), _outermost(spans)))
     word_at = lambda end: F.regexp_count(F.substring(F.col("_line"), F.lit(1), end), F.lit(" ")) - 1
     licenses = F.transform(F.coalesce("_spans", F.array().cast(f"array<{_SPAN}>")), lambda s: F.struct(
         word_at(s["start"]).alias("first_word"), word_at(-s["behind"]).alias("last_word"), s["label"].alias("label"), (-s["less"]).alias("priority")))

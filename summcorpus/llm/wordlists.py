@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 #: Characters between words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -28,5 +27,14 @@ def word_list(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(text), BETWEEN_WORDS, -1), "")
 
 
+def word_keys(text: Column) -> Column:
+    """Words in capitals, which equal words share; a few different ones, such as "é" and "É", do as well.
+
+    Many times cheaper than word_list for texts with non-ASCII characters, and with the same places.
+    """
+    return F.array_remove(F.split(F.upper(F.coalesce(text, F.lit(""))), BETWEEN_WORDS, -1), "")
+
+
 def count_words(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+    """The number of words; splitting is several times faster than regexp_count."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN_WORDS, -1), "")).cast("long")
