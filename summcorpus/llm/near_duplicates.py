@@ -25,13 +25,22 @@ from summcorpus.operators.splitting import connected_groups
 from summcorpus.workspace import run_dir
 
 SHINGLE, THRESHOLD, RECALL = 5, 0.8, 0.999
-#: Minimum hashes of a document; documents in a group that is compared, not split; deepest split.
+#: Minimum hashes of a document; documents in a group that is compared, not split; splits at least.
 HASHES, SMALL, DEPTH = 64, 64, 4
-#: Documents of a group that a task compares with as many others.
-BLOCK = 512
+#: Documents of a group that a task compares with as many others, by their sets and by their sketches.
+BLOCK, SKETCH_BLOCK = 512, 1024
 _SALTS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def splits_needed(texts: int) -> int:
+    """Splits of a corpus before what is left of its groups is compared, whatever their size.
+
+    Groups that shrink to a tenth each time are small by then. Others cost more
+    comparisons, but no links; more splits would need more runs.
+    """
+    return max(DEPTH, math.ceil(math.log10(max(texts, 1) / SMALL)))
+
+
 def runs_needed(threshold: float = THRESHOLD, recall: float = RECALL, depth: int = DEPTH) -> int:
     """Runs after which a pair at the threshold has met with probability recall.
 
@@ -95,40 +104,61 @@ def _split(nodes: DataFrame, threshold: float) -> DataFrame:
     return nodes.select("content", "path", "sketch").mapInArrow(split, "content long, path long")
 
 
+def _in_blocks(groups: DataFrame, size: int) -> DataFrame:
+    """Rows of groups (group, n, content), one for each task that compares a block with itself or another: task and side are added."""
+    blocks = F.ceil(F.col("n") / size).cast("int")
+    placed = groups.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.xxhash64("group", F.least("block", other), F.greatest("block", other)).alias("task"),
+        F.when(F.col("block") == other, 0).when(F.col("block") < other, 1).otherwise(2).alias("side")))
+    return placed.withColumn("p", F.explode(pairs)).select(*groups.columns, "p.*")
+
+
+def _connect(path: np.ndarray, sketch: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all rows of a path (in one piece each) whose sketches look similar.
+
+    Every row meets every other of its path, unless earlier pairs connect them already.
+    """
+    label, open_, found, lag = np.arange(len(path)), np.arange(len(path)), [], 0
+    while True:
+        lag += 1
+        open_ = open_[open_ >= lag]
+        open_ = open_[path[open_] == path[open_ - lag]]
+        if not len(open_):
+            break
+        a = open_[label[open_] != label[open_ - lag]]
+        a = a[(sketch[a] == sketch[a - lag]).mean(1) >= least]
+        if len(a):
+            found.append((a, a - lag))
+            label[np.maximum(label[a], label[a - lag])] = np.minimum(label[a], label[a - lag])
+            while (label[label] != label).any():
+                label = label[label]
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (open_, open_)
+
+
 def _compare_sketches(groups: DataFrame, least: float) -> DataFrame:
-    """Links (content, other): each document with the nearest before it in its group that looks similar.
+    """Links (content, other) that connect all documents of a group (path) that look similar.
 
-    Groups are read in an order of their own, so over the runs a document is
-    held against ever different ones. In a group that stayed large down to the
-    deepest split nearly all are alike, and the last SMALL before are enough.
+    A task holds one group at a time, so large ones come in blocks.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
+        kept = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, HASHES), np.uint32)
+
+        def links(path: np.ndarray, content: np.ndarray, sketch: np.ndarray) -> pa.RecordBatch:
+            a, b = _connect(path, sketch, least)
+            return pa.RecordBatch.from_arrays([pa.array(content[a]), pa.array(content[b])], ["content", "other"])
+
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            now = (
-                np.asarray(batch.column("path")), np.asarray(batch.column("content")),
-                np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint32).reshape(-1, HASHES),
-            )
-            old = 0 if kept is None else len(kept[0])
-            path, content, sketch = now if kept is None else (np.concatenate([a, b]) for a, b in zip(kept, now))
-            open_ = np.arange(old, len(path))
-            found = []
-            for lag in range(1, SMALL + 1):
-                open_ = open_[open_ >= lag]
-                open_ = open_[path[open_] == path[open_ - lag]]
-                if not len(open_):
-                    break
-                alike = ((sketch[open_] == sketch[open_ - lag]).mean(1) >= least) & (content[open_] != content[open_ - lag])
-                found.append((content[open_[alike]], content[open_[alike] - lag]))
-                open_ = open_[~alike]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["content", "other"])
-            kept = path[-SMALL:], content[-SMALL:], sketch[-SMALL:]
-
-    ordered = groups.repartition("path").sortWithinPartitions("path", F.xxhash64("path", "content"))
+            if batch.num_rows:
+                sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint32).reshape(-1, HASHES)
+                now = [np.concatenate(x) for x in zip(kept, (np.asarray(batch.column("path")), np.asarray(batch.column("content")), sketches))]
+                whole = np.searchsorted(now[0], now[0][-1])  # the last group may go on
+                yield links(*(x[:whole] for x in now))
+                kept = tuple(x[whole:] for x in now)
+        yield links(*kept)
+
+    ordered = groups.repartition("path").sortWithinPartitions("path")
     return ordered.select("path", "content", "sketch").mapInArrow(compare, "content long, other long")
 
 
@@ -210,14 +240,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = THR
     sketched = kept(_sketch(docs, key), "sketches")
     texts = kept(sketched.where("content != 0").groupBy("content").agg(F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch")), "texts")
 
-    runs = F.explode(F.array(*[F.xxhash64(F.lit(run)) for run in range(runs_needed(threshold, recall))]))
+    splits = splits_needed(texts.count())
+    runs = F.explode(F.array(*[F.xxhash64(F.lit(run)) for run in range(runs_needed(threshold, recall, splits))]))
     nodes = _split(texts.select("content", runs.alias("path"), "sketch"), threshold)
     found = None
-    for depth in range(1, DEPTH + 1):
+    for depth in range(1, splits + 1):
         nodes = kept(nodes, f"split-{depth}")
         sizes = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         groups = kept(nodes.join(sizes, "path").join(texts.select("content", "sketch"), "content"), f"groups-{depth}")
-        ready = groups if depth == DEPTH else groups.where(F.col("n") <= SMALL)
+        ready = groups.where(F.col("n") <= SMALL).select("path", "content", "sketch")
+        if depth == splits:
+            large = _in_blocks(groups.where(F.col("n") > SMALL).withColumnRenamed("path", "group"), SKETCH_BLOCK)
+            ready = ready.unionByName(large.select(F.col("task").alias("path"), "content", "sketch"))
         # Sketches estimate the similarity to within some hundredths; what looks a little less similar is compared too.
         links = _compare_sketches(ready, threshold - 0.2)
         found = links if found is None else found.unionByName(links)
@@ -227,12 +261,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = THR
 
     # Groups are compared in blocks, each with itself and with every other.
     sizes = alike.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    placed = alike.join(sizes, "group").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.xxhash64("group", F.least("block", other), F.greatest("block", other)).alias("task"),
-        F.when(F.col("block") == other, 0).when(F.col("block") < other, 1).otherwise(2).alias("side")))
-    members = kept(placed.select("content", F.explode(pairs).alias("p")).select("content", "p.*"), "members")
+    members = kept(_in_blocks(alike.join(sizes, "group"), BLOCK).select("content", "task", "side"), "members")
     wanted = spark.sparkContext.broadcast(key_filter(members, "content"))
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from summcorpus.llm.decontamination import contamination
 from summcorpus.llm.fingerprints import compare_fingerprints, fingerprint, likeness
 from summcorpus.llm.licenses import detect_licenses
 from summcorpus.llm.line_dedup import remove_repeated_lines
-from summcorpus.llm.near_duplicates import keep_one_of_each, near_duplicates
+from summcorpus.llm.near_duplicates import HASHES, _compare_sketches, keep_one_of_each, near_duplicates
 from summcorpus.llm.packing import pack_documents, plan_packing
 from summcorpus.llm.surrogates import replace_personal_data
 
@@ -43,6 +43,14 @@ def test_near_duplicates_and_copies(spark):
     assert len(keep_one_of_each(docs).collect()) == 5
 
 
+def test_similar_documents_meet_in_large_groups(spark):
+    # Made-up sketches: 1,000 documents of one group, each similar to just one other.
+    sketch = lambda i: b"".join((i % 500 + 500 * (h + 1)).to_bytes(4, "little") for h in range(HASHES))
+    group = spark.createDataFrame([(1, i, bytearray(sketch(i))) for i in range(1000)], "path long, content long, sketch binary")
+    got = {frozenset((r.content, r.other)) for r in _compare_sketches(group, 0.6).collect()}
+    assert got == {frozenset((i, i + 500)) for i in range(500)}
+
+
 def test_line_dedup_removes_later_lines(spark):
     a, b = " ".join(BASE[:20]), " ".join([*BASE[:19], "other"])
     texts = [f"{a}\nshort one", f"new {VOCABULARY[7]} x y z\n{b}\nshort one", a, None, ""]
