@@ -5,12 +5,14 @@ ordered from the rarest in the corpus to the commonest. Two lines whose word
 sets have a Jaccard similarity of at least the threshold must share a word
 among the first few of either, so only those are looked up; the words'
 positions, the lines' lengths and a bitmap of their words rule most meetings
-out before the sets themselves are compared.
+out before the sets themselves are compared. Lines of too few different words
+for that, such as whole paragraphs in a script without spaces, are matched by their exact text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -24,22 +26,34 @@ from summcorpus.llm.prefilter import key_filter, may_hold
 from summcorpus.workspace import run_dir
 
 THRESHOLD = 0.8
-#: Lines with fewer distinct words recur by chance, such as headings and one-word answers, and are left alone.
-MIN_WORDS = 5
+#: Lines with fewer distinct words are matched only exactly. With fewer words in all and less than
+#: this length they recur by chance, such as headings and one-word answers, and are left alone.
+MIN_WORDS, MIN_LENGTH = 5, 40
 #: Words are counted by the upper bits of their hashes; the table of counts has this many rows at most.
 COUNT_BITS = 20
 _SLICE = 500
 
 
-def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every line: its text's number, its own number, and its set of words (values and offsets)."""
+def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, where each line starts (and the last ends), and of every line its text's number and its own."""
     data, offsets = text_buffers(texts)
     breaks = np.flatnonzero(data == 10) + 1
     starts = np.sort(np.concatenate([offsets[:-1], breaks]))
     per_text = 1 + np.diff(np.searchsorted(breaks, offsets, "right"))
     owner = np.repeat(np.arange(len(texts)), per_text)
     line = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    return owner, line, *distinct_per_text(*words(data, np.append(starts, len(data))))
+    return data, np.append(starts, len(data)), owner, line
+
+
+def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every line: its text's number, its own number, and its set of words (values and offsets)."""
+    data, bounds, owner, line = _cut(texts)
+    return owner, line, *distinct_per_text(*words(data, bounds))
+
+
+def _length(line: bytes) -> int:
+    """Characters of a line; those from U+0800 on, where scripts without spaces begin, say more and count three."""
+    return sum(3 if c >= "\u0800" else 1 for c in line.decode("utf-8", "replace"))
 
 
 def _overlap(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
@@ -56,12 +70,19 @@ def _read_lines(docs: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
                 rows = batch.slice(at, _SLICE)
-                owner, line, values, offsets = _lines(rows.column("text"))
+                data, bounds, owner, line = _cut(rows.column("text"))
+                hashes, ends = words(data, bounds)
+                values, offsets = distinct_per_text(hashes, ends)
                 counts += np.bincount((values >> np.uint64(48 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
-                long = np.flatnonzero(np.diff(offsets) >= min_words)
+                content, total, used = set_hashes(values, offsets), np.diff(ends), np.diff(offsets) >= min_words
+                for i in np.flatnonzero(~used & (total > 0) & ((total >= min_words) | (np.diff(bounds) >= MIN_LENGTH))):
+                    text = data[bounds[i] : bounds[i + 1]].tobytes().rstrip(b"\n")
+                    if total[i] >= min_words or _length(text) >= MIN_LENGTH:
+                        content[i], used[i] = int.from_bytes(blake2b(text, digest_size=8).digest(), "little", signed=True), True
+                long = np.flatnonzero(used)
                 none = pa.nulls(len(long), pa.int32()), pa.nulls(len(long), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id").take(pa.array(owner[long])), pa.array(line[long].astype(np.int32)), pa.array(set_hashes(values, offsets)[long]), *none], names)
+                    [rows.column("doc_id").take(pa.array(owner[long])), pa.array(line[long].astype(np.int32)), pa.array(content[long]), *none], names)
         some = np.flatnonzero(counts)
         none = [pa.nulls(len(some), t) for t in (pa.int64(), pa.int32(), pa.int64())]
         yield pa.RecordBatch.from_arrays([*none, pa.array(some.astype(np.int32)), pa.array(counts[some])], names)

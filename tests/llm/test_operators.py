@@ -58,6 +58,13 @@ def test_line_dedup_removes_later_lines(spark):
     assert got == {0: (texts[0], 0), 1: (f"new {VOCABULARY[7]} x y z\nshort one", 1), 2: ("", 1), 3: (None, 0), 4: ("", 0)}
 
 
+def test_line_dedup_removes_copies_of_lines_with_few_distinct_words(spark):
+    # Made-up lines: a paragraph without spaces, one word many times, a heading and a ruler.
+    lines = ["这是为测试而编写的一个段落，它没有空格，但是足够长。", "ha " * 60, "短标题", "-" * 80]
+    got = [(r.text, r.n_removed) for r in remove_repeated_lines(frame(spark, ["\n".join(lines)] * 2)).orderBy("doc_id").collect()]
+    assert got == [("\n".join(lines), 0), ("\n".join(lines[2:]), 2)]
+
+
 def test_decontamination_finds_exact_windows(spark):
     items = spark.createDataFrame([("x", " ".join(BASE[10:25])), ("y", "tiny item"), ("z", None)], "item_id string, text string")
     texts = [*TEXTS, "a Tiny, item here"]
