@@ -88,6 +88,19 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert got[0].startswith("Mrs. ") and "Berg" not in got[0] and got[2:] == [None, "clean 12"]
 
 
+def test_surrogates_cover_later_mentions_of_a_name(spark):
+    # Made-up people and numbers.
+    texts = ["Mr John Smith came. John Smith spoke, SMITH left. Smithson too. Dr. Smith", "Mr Smith, Prof. Anna Berg, +49 30 1234567.",
+             "Mrs Berg and Dr Berg met Smith"]
+    got = [(r.text, r.n_replaced) for r in replace_personal_data(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    john, smith = re.match(r"Mr (\w+) (\w+) came", got[0][0]).groups()
+    assert john != "John" and smith != "Smith"
+    assert got[0] == (f"Mr {john} {smith} came. {john} {smith} spoke, {smith.upper()} left. Smithson too. Dr. {smith}", 4)
+    anna, berg, phone = re.fullmatch(rf"Mr {smith}, Prof\. (\w+) (\w+), (\+4\d \d\d \d{{7}})\.", got[1][0]).groups()
+    assert anna != "Anna" and berg != "Berg" and phone != "+49 30 1234567" and got[1][1] == 3
+    assert got[2] == (f"Mrs {berg}a and Dr {berg}a met Smith", 2)
+
+
 def test_packing_plan_places_every_piece(spark):
     for _ in range(200):
         pieces = Counter(RNG.choices(range(1, 21), k=RNG.randint(1, 40)))
