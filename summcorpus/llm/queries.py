@@ -10,6 +10,7 @@ from summcorpus.llm.licenses import detect_licenses
 from summcorpus.llm.line_dedup import remove_repeated_lines
 from summcorpus.llm.near_duplicates import near_duplicates
 from summcorpus.llm.packing import pack_documents
+from summcorpus.llm.simhash import simhash_duplicates
 from summcorpus.llm.surrogates import replace_personal_data
 from summcorpus.llm.token_files import read_token_files, token_checksums, write_token_files
 from summcorpus.sources.tables import read_table
@@ -66,3 +67,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """What each document shares with the benchmark."""
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "near_items", "contaminated")
+
+
+def documents_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the first document it is linked with."""
+    return simhash_duplicates(read_table(spark, folder, "documents"))
