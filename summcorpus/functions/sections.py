@@ -51,6 +51,11 @@ DISABLED_KEYWORDS = {
     "limitations": "d",
 }
 
+#: Keyword dictionaries for one section type each, beside the default of all active keywords.
+TYPE_DICTIONARIES = {"default": KEYWORDS} | {
+    t: {w: c for w, c in (KEYWORDS | DISABLED_KEYWORDS).items() if c == t} for t in ["i", "m", "r", "c", "l", "d"]
+}
+
 #: Types the section-wise summarizer trains on; the test split leaves out 'l'.
 TRAINED_TYPES = ["i", "m", "r", "l", "c"]
 TRAINED_TYPES_TEST = ["i", "m", "r", "c"]
@@ -84,3 +89,10 @@ def has_known_section(headings, keywords: dict[str, str] | None = None) -> Colum
     return F.coalesce(
         F.exists(_col(headings), lambda h: heading_matches(h, keywords)), F.lit(False)
     )
+
+
+def matching_dictionaries(headings, dictionaries: list[dict[str, str]]) -> Column:
+    """For each dictionary, whether any heading of the list matches it; the headings are split into words once."""
+    words = F.flatten(F.transform(F.filter(_col(headings), lambda h: h.isNotNull()), heading_words))
+    known = F.coalesce(F.array_distinct(words), F.array().cast("array<string>"))
+    return F.transform(F.array(*(F.array(*map(F.lit, d)) for d in dictionaries)), lambda keys: F.arrays_overlap(known, keys))

@@ -9,6 +9,8 @@ nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,13 @@ def _words(text) -> F.Column:
     return F.coalesce(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)), F.array().cast("array<string>"))
 
 
-def align_sections(articles: DataFrame, other: str = "o") -> DataFrame:
+def align_sections(articles: DataFrame, other: str = "o", carried: Sequence[str] = ()) -> DataFrame:
     """One row per section of every record, with the abstract sentences assigned to it.
 
     Columns: article_id, position, heading, section_type, section_text,
     summary (assigned sentences in abstract order, possibly empty). A sentence
     that shares no word with any section stays unassigned; repeated records
-    are aligned as often as they occur.
+    are aligned as often as they occur. Columns named in carried follow article_id.
     """
     sentences = F.filter(clean_abstract("abstract_text"), lambda s: s.isNotNull() & ~is_blank(s))
     bodies = F.transform("sections", lambda s: _words(join_sentences(s)))
@@ -41,12 +43,13 @@ def align_sections(articles: DataFrame, other: str = "o") -> DataFrame:
 
     # The outer transform has one element: it works the sections' words out once for all sentences.
     assigned = F.get(F.transform(F.array(bodies), lambda words: F.transform(sentences, lambda s: best(s, words))), F.lit(0))
-    out = articles.select("article_id", "section_names", assigned.alias("_assigned"), F.posexplode("sections").alias("_at", "section_text"))
+    out = articles.select("article_id", *carried, "section_names", assigned.alias("_assigned"), F.posexplode("sections").alias("_at", "section_text"))
     position = (F.col("_at") + 1).cast("int")
     heading = F.try_element_at(F.col("section_names"), position)
     own = F.transform(F.filter("_assigned", lambda a: a["section"] == F.col("_at")), lambda a: a["sentence"])
     return out.select(
         "article_id",
+        *carried,
         position.alias("position"),
         heading.alias("heading"),
         F.coalesce(section_type(heading), F.lit(other)).alias("section_type"),

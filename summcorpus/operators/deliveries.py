@@ -58,9 +58,9 @@ def winner_order() -> Column:
     return F.struct("sent_at", "received_at", "source_file", "line_no")
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """The winning record of every delivered article id."""
-    best = F.max_by(F.struct(*ARTICLE_COLUMNS[1:], *DELIVERY_META), winner_order())
+def latest_records(records: DataFrame, *others: str) -> DataFrame:
+    """The winning record of every delivered article id, with its article fields, delivery and any other columns named."""
+    best = F.max_by(F.struct(*ARTICLE_COLUMNS[1:], *DELIVERY_META, *others), winner_order())
     return records.groupBy("article_id").agg(best.alias("_w")).select("article_id", "_w.*")
 
 

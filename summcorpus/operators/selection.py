@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from summcorpus.functions.sections import has_known_section
+from summcorpus.functions.sections import has_known_section, matching_dictionaries
 from summcorpus.workspace import run_dir
 
 #: Inclusive token budget of both body counts.
@@ -188,3 +188,44 @@ def budget_for_target(annotated: DataFrame, target: int = TOP_K) -> DataFrame:
         F.min(F.when(F.col("m").isNotNull() & (F.col("reached") >= target), F.col("m"))).cast("bigint").alias("budget"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("eligible"),
     )
+
+
+def select_by_dictionary(annotated: DataFrame, dictionaries: dict[str, dict[str, str]], budget: int = TOKEN_BUDGET,
+                         k: int = TOP_K) -> tuple[DataFrame, DataFrame]:
+    """The selection under several keyword dictionaries at once, from one pass over the articles.
+
+    Each article within budget becomes its keys and one bit for every
+    dictionary that recognises a heading. A histogram of the first count gives
+    all dictionaries' thresholds together, so only rows that can be among
+    some dictionary's k longest are ranked. Returns (counts, kept): counts has
+    dictionary, n_rows, n_within_budget and matching; kept has dictionary,
+    article_id and the counts of every kept row.
+    """
+    spark, names, path = annotated.sparkSession, list(dictionaries), run_dir(annotated.sparkSession, "by-dictionary")
+    within = budget_predicate({"led_tokens": budget, "px_tokens": budget})
+    annotated.select("article_id", "led_tokens", "px_tokens", within.alias("within"),
+                     matching_dictionaries("section_names", list(dictionaries.values())).alias("known")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    totals = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("within").alias("n_within_budget"),
+                      *(F.count_if(F.col("within") & F.col("known").getItem(i)).alias(f"m{i}") for i in range(len(names))))
+    counts = totals.select("n_rows", "n_within_budget", F.inline(F.array(*(
+        F.struct(F.lit(n).alias("dictionary"), F.col(f"m{i}").alias("matching")) for i, n in enumerate(names)))))
+    hits = F.filter(F.transform(F.col("known"), lambda hit, i: F.when(hit, i)), lambda i: i.isNotNull())
+    matching = rows.where("within").select("article_id", "led_tokens", "px_tokens", F.explode(hits).alias("d"))
+    # One row per dictionary and distinct count: bounded by the budget.
+    longer = Window.partitionBy("d").orderBy(F.desc("led_tokens"))
+    reached = matching.groupBy("d", "led_tokens").agg(F.count(F.lit(1)).alias("n")).withColumn("reached", F.sum("n").over(longer))
+    least = reached.where(F.col("reached") - F.col("n") < k).groupBy("d").agg(F.min("led_tokens").alias("least"))
+    candidates = matching.join(F.broadcast(least), "d").where(F.col("led_tokens") >= F.col("least"))
+    first = Window.partitionBy("d").orderBy(*longest_first())
+    kept = candidates.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k)
+    return counts, kept.select(F.element_at(F.array(*map(F.lit, names)), (F.col("d") + 1).cast("int")).alias("dictionary"), "article_id", "led_tokens", "px_tokens")
+
+
+def compare_selections(counts: DataFrame, kept: DataFrame, default: str) -> DataFrame:
+    """Per dictionary: matching and selected rows, their articles, and how many of these the default also selects."""
+    ids = kept.groupBy("dictionary", "article_id").agg(F.count(F.lit(1)).alias("n"))
+    in_default = F.max(F.col("dictionary") == default).over(Window.partitionBy("article_id"))
+    per = ids.withColumn("also", in_default).groupBy("dictionary").agg(
+        F.sum("n").alias("selected"), F.count(F.lit(1)).alias("articles"), F.count_if("also").alias("also_default"))
+    return counts.select("dictionary", "matching").join(per, "dictionary", "left").fillna(0)

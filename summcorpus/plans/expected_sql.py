@@ -6,7 +6,7 @@ to check the Spark queries row for row. The snippets below spell the text
 rules once; they mirror the rule descriptions, not the Spark code.
 """
 
-from summcorpus.functions.sections import KEYWORDS
+from summcorpus.functions.sections import KEYWORDS, TYPE_DICTIONARIES
 
 WS = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 LED_RE = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\t-\r\x1c-\x20\x85\p{Z}]"
@@ -48,9 +48,9 @@ def sec_type(h):
     return f"list_filter(list_transform({words(h)}, lambda w: {KW_CASE}), lambda t: t IS NOT NULL)[-1]"
 
 
-def matches(names):
+def matches(names, keywords=KW_LIST):
     return (f"coalesce(list_bool_or(list_transform({names}, lambda h: "
-            f"len(list_filter({words('h')}, lambda w: w IN ({KW_LIST}))) > 0)), false)")
+            f"len(list_filter({words('h')}, lambda w: w IN ({keywords}))) > 0)), false)")
 
 
 def clean_sentence(s):
@@ -76,10 +76,11 @@ def flat(col):
     return f"regexp_replace({body(col)}, '</?S>', '', 'g')"
 
 
-ANNOTATED = f"""(SELECT article_id, article_text, abstract_text, labels,
+ANNOTATED_COLUMNS = f"""article_id, article_text, abstract_text, labels,
     list_transform(section_names, lambda h: {clean_h('h')}) AS section_names, sections,
-    {led(body('article_text'))}::INT AS led_tokens, {px(body('article_text'))}::INT AS px_tokens
-  FROM articles WHERE origin = 'orig_train.txt')"""
+    {led(body('article_text'))}::INT AS led_tokens, {px(body('article_text'))}::INT AS px_tokens"""
+
+ANNOTATED = f"(SELECT {ANNOTATED_COLUMNS} FROM articles WHERE origin = 'orig_train.txt')"
 
 CLEAN_HEADINGS_SQL = f"SELECT article_id, list_transform(section_names, lambda h: {clean_h('h')}) AS section_names FROM articles"
 
@@ -462,7 +463,49 @@ STREAM_ANNOTATE_SQL = f"""SELECT source_file, line_no, article_id,
   list_transform(section_names, lambda h: {clean_h('h')}) AS section_names,
   {led(body('article_text'))}::INT AS led_tokens, {px(body('article_text'))}::INT AS px_tokens FROM {VALID_RECORDS}"""
 
+#: All of a release but the split of new ids, which is a seeded random choice (DuckDB).
+NEXT_RELEASE_KEPT_SPLITS_SQL = f"""WITH r AS (SELECT article_id, ['train', 'validation', 'test'][min(
+    CASE origin WHEN 'orig_train.txt' THEN 1 WHEN 'orig_val.txt' THEN 2 WHEN 'orig_test.txt' THEN 3 END)] AS released_split
+  FROM articles GROUP BY article_id)
+SELECT u.* EXCLUDE (origin), r.released_split FROM ({UPSERT_CORPUS_SQL}) u LEFT JOIN r USING (article_id)"""
+
+#: The annotated corpus after deliveries, with logged counts where no newer text came in (DuckDB).
+REFRESH_ANNOTATED_CORPUS_SQL = f"""WITH l AS (
+  SELECT a.* FROM annotation_log a LEFT JOIN {WINNERS} w USING (article_id)
+  WHERE led_tokens IS NOT NULL AND px_tokens IS NOT NULL AND (w.received_at IS NULL OR annotated_at >= w.received_at)
+  QUALIFY row_number() OVER (PARTITION BY a.article_id ORDER BY annotated_at DESC, run_id DESC) = 1),
+c AS (SELECT {ANNOTATED_COLUMNS} FROM ({UPSERT_CORPUS_SQL}))
+SELECT c.* EXCLUDE (led_tokens, px_tokens), coalesce(l.led_tokens, c.led_tokens)::INT AS led_tokens,
+  coalesce(l.px_tokens, c.px_tokens)::INT AS px_tokens, l.article_id IS NOT NULL AS reused
+FROM c LEFT JOIN l USING (article_id)"""
+
+#: Delivered articles that stages 1 to 4 select, without their split, which is a seeded random choice.
+PREPARED_DELIVERIES_SQL = f"""WITH a AS (SELECT {ANNOTATED_COLUMNS}, line FROM {WINNERS})
+SELECT article_id, {body('article_text')} AS article_text,
+  {body(f"list_transform(abstract_text, lambda s: {clean_sentence('s')})")} AS abstract_text,
+  CASE WHEN json_type(line, '$.doi') = 'VARCHAR' THEN json_extract_string(line, '$.doi') END AS doi,
+  CASE WHEN json_type(line, '$.version') IN ('BIGINT', 'UBIGINT') THEN json_extract(line, '$.version')::BIGINT END AS version
+FROM a WHERE led_tokens <= 16384 AND px_tokens <= 16384 AND {matches('section_names')}
+ORDER BY led_tokens DESC, px_tokens DESC, article_id LIMIT 5000"""
+
+
+def _selected(name, keywords):
+    listed = ", ".join(f"'{w}'" for w in keywords)
+    return (f"SELECT '{name}' AS dictionary, article_id, row_number() OVER (ORDER BY led_tokens DESC, px_tokens DESC, article_id) AS i "
+            f"FROM a WHERE {matches('section_names', listed)}")
+
+
+SELECTION_BY_SECTION_TYPE_SQL = f"""WITH a AS (SELECT * FROM {ANNOTATED} WHERE led_tokens <= 16384 AND px_tokens <= 16384),
+s AS ({' UNION ALL '.join(_selected(n, k) for n, k in TYPE_DICTIONARIES.items())}),
+d AS (SELECT DISTINCT article_id FROM s WHERE dictionary = 'default' AND i <= 5000)
+SELECT n.dictionary, count(i) AS matching, count(i) FILTER (WHERE i <= 5000) AS selected,
+  count(DISTINCT s.article_id) FILTER (WHERE i <= 5000) AS articles,
+  count(DISTINCT s.article_id) FILTER (WHERE i <= 5000 AND s.article_id IN (SELECT article_id FROM d)) AS also_default
+FROM (VALUES {', '.join(f"('{n}')" for n in TYPE_DICTIONARIES)}) n(dictionary) LEFT JOIN s USING (dictionary) GROUP BY 1"""
+
 EXPECTED_SQL.update({
+    "refresh_annotated_corpus": REFRESH_ANNOTATED_CORPUS_SQL,
+    "selection_by_section_type": SELECTION_BY_SECTION_TYPE_SQL,
     "scan_article_lines": SCAN_ARTICLE_LINES_SQL,
     "malformed_line_report": MALFORMED_LINE_REPORT_SQL,
     "ingest_deliveries": INGEST_DELIVERIES_SQL,

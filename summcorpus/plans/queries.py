@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from summcorpus.functions.sections import TYPE_DICTIONARIES
 from summcorpus.functions.text import clean_abstract, clean_headings, flatten_tagged, is_blank, join_sentences
 from summcorpus.functions.tokens import led_rule, p_rule, px_rule
 from summcorpus.operators import deliveries as feed
@@ -211,6 +212,18 @@ def prepare_corpus(spark: SparkSession, root: str) -> DataFrame:
     return stages.run_prepare(spark, _articles(spark, root), stages.work_folder(spark, "prepared"))
 
 
+def prepare_section_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Section-level training files of the selected, split articles."""
+    out = stages.work_folder(spark, "sections")
+    split_rows = stages.split_corpus(stages.select_samples(_annotated_table(spark, root, out)))
+    return stages.run_section_corpus(spark, split_rows, f"{out}/sections")
+
+
+def selection_by_section_type(spark: SparkSession, root: str) -> DataFrame:
+    """What stage 2 would select with keywords of one section type only, beside the default dictionary."""
+    return stages.run_selections(_annotated(spark, root), stages.work_folder(spark, "selection-logs"), TYPE_DICTIONARIES)
+
+
 # ---- release files and stage 5 -----------------------------------------------------------------
 
 def read_release_splits(spark: SparkSession, root: str) -> DataFrame:
@@ -412,6 +425,36 @@ def upsert_corpus(spark: SparkSession, root: str) -> DataFrame:
     return run_upsert(spark, _articles(spark, root), feed.ingest_records(_deliveries(spark, root)), out)
 
 
+def _records(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Valid delivered records, parsed once and kept for the steps of one job."""
+    feed.ingest_records(_deliveries(spark, root)).write.parquet(f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
+
+
+def next_release(spark: SparkSession, root: str) -> DataFrame:
+    """Release job: merge the deliveries and publish splits in which released articles stay where they were."""
+    from summcorpus.plans.releases import run_next_release
+
+    out = stages.work_folder(spark, "next-release")
+    return run_next_release(spark, _articles(spark, root), _records(spark, root, out), out)
+
+
+def refresh_annotated_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Annotate the merged corpus again, counting only texts newer than their logged counts."""
+    from summcorpus.plans.releases import run_refresh
+
+    out = stages.work_folder(spark, "refreshed")
+    return run_refresh(spark, _articles(spark, root), _records(spark, root, out), _log(spark, root), f"{out}/annotated", f"{out}/log")
+
+
+def prepare_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Stages 1 to 4 over the delivered articles, with the provider's own fields."""
+    from summcorpus.plans.releases import PROVIDER_FIELDS, run_prepare_deliveries
+
+    flat = run_prepare_deliveries(spark, _deliveries(spark, root), stages.work_folder(spark, "prepared-deliveries"))
+    return flat.select("article_id", "article_text", "abstract_text", *PROVIDER_FIELDS, "split")
+
+
 def delivery_file_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered file: line counts by validity, articles, late lines, arrival range."""
     return feed.file_stats(_deliveries(spark, root))

@@ -23,6 +23,7 @@ from summcorpus.functions.sections import TRAINED_TYPES, TRAINED_TYPES_TEST
 from summcorpus.functions.text import clean_abstract, clean_headings, flatten_tagged, join_sentences
 from summcorpus.functions.tokens import Counter, SpecCounter, count_with_all, led_rule, p_rule, px_rule
 from summcorpus.operators import selection, splitting, stats
+from summcorpus.operators.alignment import align_sections
 from summcorpus.schemas import ARTICLE_COLUMNS
 from summcorpus.sources.jsonl import origin_to_split, read_jsonl, read_splits, write_jsonl, write_splits
 from summcorpus.workspace import run_dir
@@ -122,16 +123,30 @@ def split_corpus(selected: DataFrame, seed: int = splitting.SEED, train: float =
     return splitting.assign_splits(selected.drop("split"), "article_id", seed, train, val_of_rest)
 
 
+def published_split():
+    """The split's name in the published files: 'val' becomes 'validation'."""
+    return F.when(F.col("split") == "val", F.lit("validation")).otherwise(F.col("split"))
+
+
 def flatten_splits(split_rows: DataFrame) -> DataFrame:
     """Stage 4: drop structure, join body and abstract, publish 'val' as 'validation'."""
     df = selection.drop_columns(split_rows, *STRUCTURE_COLUMNS)
     return df.withColumns({
         "article_text": join_sentences("article_text"),
         "abstract_text": join_sentences("abstract_text"),
-        "split": F.when(F.col("split") == "val", F.lit("validation")).otherwise(F.col("split")),
+        "split": published_split(),
     })
 
 
+def section_corpus(split_rows: DataFrame) -> DataFrame:
+    """Section-level training rows of split articles: each section's type, text and own part of the abstract."""
+    rows = align_sections(split_rows, carried=["split"])
+    return rows.select(
+        "article_id", published_split().alias("split"), "position", F.col("section_type").alias("section_id"),
+        F.col("heading").alias("section_name"), join_sentences("section_text").alias("section_text"), join_sentences("summary").alias("summary"),
+    )
+
+
 #: Rule counters of stage 5 by report name.
 PROFILE_COUNTERS: dict[str, Counter] = {"LED": led_rule, "Pegasus-X": px_rule, "Pegasus": p_rule}
 
@@ -234,14 +249,12 @@ def run_annotate(spark: SparkSession, articles: DataFrame, out_dir: str, led: Co
     return read_jsonl(spark, out_dir, annotated.schema)
 
 
-def run_resume_annotate(spark: SparkSession, articles: DataFrame, log: DataFrame, out_dir: str, log_dir: str,
-                        led: Counter = led_rule, px: Counter = px_rule) -> DataFrame:
-    """Resume stage 1: write the annotated corpus and log the ids counted in this run.
+def write_annotation(spark: SparkSession, annotated: DataFrame, out_dir: str, log_dir: str) -> DataFrame:
+    """Write an annotated corpus with a reused column, and log the ids counted in this run.
 
     New log rows are appended under log_dir with a fresh run id and time, so a
-    further restart that reads them recomputes no logged id.
+    further run that reads them recomputes no logged id.
     """
-    annotated = resume_annotate(train_records(articles), log, led, px)
     write_jsonl(annotated, out_dir)
     written = read_jsonl(spark, out_dir, annotated.schema)
     run_id = f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%d}-{uuid.uuid4().hex[:8]}"
@@ -253,6 +266,12 @@ def run_resume_annotate(spark: SparkSession, articles: DataFrame, log: DataFrame
     return written
 
 
+def run_resume_annotate(spark: SparkSession, articles: DataFrame, log: DataFrame, out_dir: str, log_dir: str,
+                        led: Counter = led_rule, px: Counter = px_rule) -> DataFrame:
+    """Resume stage 1: write the annotated corpus and log the ids counted in this run."""
+    return write_annotation(spark, resume_annotate(train_records(articles), log, led, px), out_dir, log_dir)
+
+
 def run_select(spark: SparkSession, annotated: DataFrame, out_dir: str, log_dir: str,
                budget: int = selection.TOKEN_BUDGET, k: int = selection.TOP_K,
                keywords: dict[str, str] | None = None) -> DataFrame:
@@ -284,6 +303,25 @@ def run_flatten(spark: SparkSession, split_rows: DataFrame, out_dir: str) -> Dat
     return read_splits(spark, out_dir, flat.schema)
 
 
+def run_section_corpus(spark: SparkSession, split_rows: DataFrame, out_dir: str) -> DataFrame:
+    """Write the section-level training files: one JSON Lines output per split."""
+    rows = section_corpus(split_rows)
+    write_splits(rows, out_dir)
+    return read_splits(spark, out_dir, rows.schema).select(rows.columns)
+
+
+def run_selections(annotated: DataFrame, log_dir: str, dictionaries: dict[str, dict[str, str]], default: str = "default",
+                   budget: int = selection.TOKEN_BUDGET, k: int = selection.TOP_K) -> DataFrame:
+    """Compare what stage 2 selects under several keyword dictionaries; one filter log each under log_dir/dictionary=<name>."""
+    counts, kept = selection.select_by_dictionary(annotated, dictionaries, budget, k)
+    labels = selection.funnel_labels(budget)
+    lines = F.array(*(F.struct(F.lit(i).alias("position"), F.concat(F.lit(label), F.col(c).cast("string")).alias("line"))
+                      for i, (label, c) in enumerate(zip(labels, ["n_rows", "n_within_budget", "matching"]))))
+    logs = counts.select("dictionary", F.inline(lines)).repartition("dictionary").sortWithinPartitions("dictionary", "position")
+    logs.select("dictionary", "line").write.mode("overwrite").partitionBy("dictionary").text(log_dir)
+    return selection.compare_selections(counts, kept, default)
+
+
 def _content(rows: DataFrame) -> tuple:
     """Number of rows and the sum of their hashes; null and empty lists differ as JSON."""
     row = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38,0)")
@@ -307,7 +345,16 @@ def run_prepare(spark: SparkSession, articles: DataFrame, out_dir: str, budget:
                 val_of_rest: float = splitting.VAL_FRACTION_OF_REST, led: Counter = led_rule,
                 px: Counter = px_rule, partitions: int | None = None,
                 keywords: dict[str, str] | None = None) -> DataFrame:
-    """Stages 1 to 4 as one job: raw articles to flat train, validation and test outputs.
+    """Stages 1 to 4 as one job: raw articles to flat train, validation and test outputs."""
+    return run_prepare_records(spark, train_records(articles), out_dir, budget, k, seed, train, val_of_rest, led, px, partitions, keywords)
+
+
+def run_prepare_records(spark: SparkSession, records: DataFrame, out_dir: str, budget: int = selection.TOKEN_BUDGET,
+                        k: int = selection.TOP_K, seed: int = splitting.SEED, train: float = splitting.TRAIN_FRACTION,
+                        val_of_rest: float = splitting.VAL_FRACTION_OF_REST, led: Counter = led_rule,
+                        px: Counter = px_rule, partitions: int | None = None,
+                        keywords: dict[str, str] | None = None) -> DataFrame:
+    """run_prepare for records of any origin; columns that no stage names reach the outputs unchanged.
 
     Token counts are computed once and materialized in the annotated output,
     which every later step reads; the filter log and the flat splits are
@@ -315,7 +362,7 @@ def run_prepare(spark: SparkSession, articles: DataFrame, out_dir: str, budget:
     """
     # Counted once and kept as Parquet, so later steps read only the columns they need.
     annotated_dir = f"{out_dir}/annotated"
-    annotate_for_counting(train_records(articles), partitions, led, px).write.mode("overwrite").parquet(annotated_dir)
+    annotate_for_counting(records, partitions, led, px).write.mode("overwrite").parquet(annotated_dir)
     annotated = spark.read.parquet(annotated_dir)
     write_filter_log(annotated, f"{out_dir}/filter_log", budget, keywords)
     selected = select_samples(annotated, budget, k, keywords)

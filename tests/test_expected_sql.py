@@ -17,6 +17,8 @@ QUERIES = {
     "token_count_matrix": q.token_count_matrix,
     "explode_sections": q.explode_sections,
     "annotate_corpus": q.annotate_corpus,
+    "refresh_annotated_corpus": q.refresh_annotated_corpus,
+    "selection_by_section_type": q.selection_by_section_type,
     "jsonl_roundtrip": q.jsonl_roundtrip,
     "token_budget_filter": q.token_budget_filter,
     "section_keyword_filter": q.section_keyword_filter,
