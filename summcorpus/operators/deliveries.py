@@ -75,6 +75,19 @@ def upsert(corpus: DataFrame, records: DataFrame) -> DataFrame:
     return kept.select("article_id", "origin", *ARTICLE_COLUMNS[1:]).unionByName(replaced)
 
 
+def keep_latest(rows: DataFrame) -> DataFrame:
+    """Merge corpus rows, some of them delivered, so that a delivered article keeps its winner only.
+
+    Rows that never came by the feed have no line_no. They stay, repeated or
+    not, until their article is delivered.
+    """
+    values = [c for c in rows.columns if c != "article_id"]
+    delivered = rows.where(F.col("line_no").isNotNull())
+    winners = delivered.groupBy("article_id").agg(F.max_by(F.struct(*values), winner_order()).alias("_w")).select("article_id", "_w.*")
+    ids = delivered.select(F.col("article_id").alias("_did"))
+    return rows.where(F.col("line_no").isNull()).join(ids, F.col("article_id") == F.col("_did"), "left_anti").unionByName(winners)
+
+
 def latest_delivery(records: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Per delivered id: the winner's file, line and sent_at, deliveries and distinct raw versions."""
     source = records if lines is None else lines

@@ -503,7 +503,13 @@ SELECT n.dictionary, count(i) AS matching, count(i) FILTER (WHERE i <= 5000) AS
   count(DISTINCT s.article_id) FILTER (WHERE i <= 5000 AND s.article_id IN (SELECT article_id FROM d)) AS also_default
 FROM (VALUES {', '.join(f"('{n}')" for n in TYPE_DICTIONARIES)}) n(dictionary) LEFT JOIN s USING (dictionary) GROUP BY 1"""
 
+STREAM_CORPUS_COMPOSITION_SQL = f"""SELECT origin, count(*) AS n_rows, count(DISTINCT article_id) AS n_articles,
+  count(*) FILTER (WHERE led_tokens <= 16384 AND px_tokens <= 16384) AS n_within_budget,
+  count(*) FILTER (WHERE led_tokens <= 16384 AND px_tokens <= 16384 AND {matches('section_names')}) AS n_with_heading
+FROM (SELECT origin, {ANNOTATED_COLUMNS} FROM ({UPSERT_CORPUS_SQL})) GROUP BY origin"""
+
 EXPECTED_SQL.update({
+    "stream_corpus_composition": STREAM_CORPUS_COMPOSITION_SQL,
     "refresh_annotated_corpus": REFRESH_ANNOTATED_CORPUS_SQL,
     "selection_by_section_type": SELECTION_BY_SECTION_TYPE_SQL,
     "scan_article_lines": SCAN_ARTICLE_LINES_SQL,

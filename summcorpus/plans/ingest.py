@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from summcorpus.operators import deliveries as feed
 from summcorpus.sources.deliveries import parse_lines
+from summcorpus.sources.merging import versions
 
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
@@ -44,17 +45,6 @@ def run_ingest(spark: SparkSession, deliveries: DataFrame, corpus_dir: str, quar
     return spark.read.parquet(corpus_dir)
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers written under table_dir as version=<n> folders."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(root)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n.split("=", 1)[1].isdigit())
-
-
 def run_upsert(spark: SparkSession, corpus: DataFrame, records: DataFrame, out_dir: str,
                version: int | None = None) -> DataFrame:
     """Write corpus merged with the latest delivered version of each article as a new version.

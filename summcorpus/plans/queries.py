@@ -551,14 +551,12 @@ def token_count_calibration(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- the feed as a stream ----------------------------------------------------------------------
 
-def _run_stream(spark: SparkSession, root: str, label: str, start) -> str:
+def _run_stream(spark: SparkSession, root: str, label: str, start, *args) -> str:
     """Run a feed stream over the deliveries table until it is drained; returns its output folder."""
     from summcorpus.streaming.feed import delivery_stream
 
     out = stages.work_folder(spark, label)
-    partitions = spark.sparkContext.defaultParallelism
-    query = start(delivery_stream(spark, root, "deliveries.parquet"), out, state_partitions=partitions)
-    query.awaitTermination()
+    start(delivery_stream(spark, root, "deliveries.parquet"), out, *args).awaitTermination()
     return out
 
 
@@ -570,11 +568,17 @@ def stream_ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_upsert_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Stream upsert: the corpus with each delivered article's latest version."""
+    """Stream upsert: every batch merged into the corpus table, which keeps each delivered article's latest version."""
     from summcorpus.streaming import feed as stream
 
-    out = _run_stream(spark, root, "stream-upsert", stream.start_upsert)
-    return stream.upserted_corpus(spark, _articles(spark, root), out)
+    return stream.upserted_corpus(spark, _run_stream(spark, root, "stream-upsert", stream.start_upsert, _articles(spark, root)))
+
+
+def stream_corpus_composition(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplying file: articles of the current corpus and how many would be selected, kept while deliveries arrive."""
+    from summcorpus.streaming import feed as stream
+
+    return stream.corpus_composition(spark, _run_stream(spark, root, "stream-composition", stream.start_composition, _articles(spark, root)))
 
 
 def stream_delivery_counts(spark: SparkSession, root: str) -> DataFrame:

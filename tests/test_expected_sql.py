@@ -61,6 +61,7 @@ QUERIES = {
     "stream_ingest_deliveries": q.stream_ingest_deliveries,
     "upsert_corpus": q.upsert_corpus,
     "stream_upsert_corpus": q.stream_upsert_corpus,
+    "stream_corpus_composition": q.stream_corpus_composition,
     "delivery_file_stats": q.delivery_file_stats,
     "latest_delivery_per_article": q.latest_delivery_per_article,
     "stream_delivery_counts": q.stream_delivery_counts,

@@ -1,6 +1,7 @@
 """Parsing, validating and merging delivered lines; batch and streaming agree."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from summcorpus.operators import deliveries as feed
 from summcorpus.plans.ingest import run_ingest
 from summcorpus.schemas import DELIVERY_SCHEMA
+from summcorpus.sources import merging
 from summcorpus.sources.deliveries import parse_lines
 from summcorpus.streaming import feed as stream
 from tests.compare import assert_same, spark_rows
@@ -143,9 +145,9 @@ def test_stream_ingest_equals_batch_after_restart(spark, data_dir):
 def test_stream_upsert_equals_batch_after_restart(spark, data_dir):
     table, folder, parts = _feed_folder(spark, data_dir)
     out = tempfile.mkdtemp(prefix="stream-upsert-")
-    _run_with_restart(spark, parts, stream.start_upsert, out)
     articles = spark.read.parquet(f"{data_dir}/sf0.01/articles.parquet")
-    _, got = spark_rows(stream.upserted_corpus(spark, articles, out))
+    _run_with_restart(spark, parts, lambda lines, out: stream.start_upsert(lines, out, articles), out)
+    _, got = spark_rows(stream.upserted_corpus(spark, out))
     _, want = spark_rows(feed.upsert(articles, feed.ingest_records(table)))
     assert_same(got, want, "stream upsert")
 
@@ -163,6 +165,44 @@ def test_stream_counts_equal_batch_after_restart(spark, data_dir):
     assert_same(got, want, "stream hourly counts")
 
 
+def test_late_and_repeated_lines_are_kept_once(spark, tmp_path):
+    # Lines made up for the test: the second batch repeats one and brings another that is six days late.
+    old = [("f1", 1, T0, T0, '{"article_id": "a"}'), ("f1", 2, T0, T0, '{"article_id": "b"}')]
+    late = T0 - dt.timedelta(days=6)
+    batches = [old, [old[0], old[0], ("f0", 1, late, late, '{"article_id": "c"}')], old]
+    sizes = []
+    for i, rows in enumerate(batches):
+        new = stream.first_seen(spark.createDataFrame(rows, DELIVERY_SCHEMA), f"{tmp_path}/seen", i)
+        sizes.append(sorted((r.source_file, r.line_no) for r in new.collect()))
+    assert sizes == [[("f1", 1), ("f1", 2)], [("f0", 1)], []]
+    # The last batch again, as after a stop: what it found before is found again.
+    again = stream.first_seen(spark.createDataFrame(batches[1], DELIVERY_SCHEMA), f"{tmp_path}/seen", 1)
+    assert [(r.source_file, r.line_no) for r in again.collect()] == [("f0", 1)]
+
+
+def test_merged_table_changes_once_per_version_and_in_touched_buckets(spark, tmp_path):
+    root, add = str(tmp_path), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    merge = lambda ks, version: merging.merge_batch(spark, root, spark.createDataFrame([(k, 1) for k in ks], "k string, n long"), ["k"], add, version, 8)
+    assert merge([], 0) and merging.read_merged(spark, root).count() == 0
+    assert merge(["a", "b", "a"], 1) and merge(["a"], 2)
+    assert not merge(["a"], 2) and not merge(["a"], 1)
+    assert {(r.k, r.n) for r in merging.read_merged(spark, root).collect()} == {("a", 3), ("b", 1)}
+    assert len(glob.glob(f"{root}/data/version=2/bucket=*")) == 1
+    # A batch that was stopped before its commit is not seen, and runs again.
+    os.remove(f"{root}/commits/version=2/_SUCCESS")
+    assert {(r.k, r.n) for r in merging.read_merged(spark, root).collect()} == {("a", 2), ("b", 1)}
+    assert merge(["a"], 2) and {r.n for r in merging.read_merged(spark, root).collect()} == {3, 1}
+
+
+def test_composition_follows_revisions_over_a_restart(spark, data_dir, tmp_path):
+    table, folder, parts = _feed_folder(spark, data_dir)
+    articles = spark.read.parquet(f"{data_dir}/sf0.01/articles.parquet")
+    _run_with_restart(spark, parts, lambda lines, out: stream.start_composition(lines, out, articles), str(tmp_path))
+    _, got = spark_rows(stream.corpus_composition(spark, str(tmp_path)).select("origin", "n_rows"))
+    _, want = spark_rows(feed.upsert(articles, feed.ingest_records(table)).groupBy("origin").count())
+    assert_same(got, want, "composition")
+
+
 def test_upsert_writes_a_new_version_each_run(spark):
     from summcorpus.plans.ingest import run_upsert, versions
 
