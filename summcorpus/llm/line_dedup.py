@@ -31,6 +31,9 @@ THRESHOLD = 0.8
 MIN_WORDS, MIN_LENGTH = 5, 40
 #: Words are counted by the upper bits of their hashes; the table of counts has this many rows at most.
 COUNT_BITS = 20
+#: From this many distinct words on, a line's bitmap has 256 bits instead of 64, which would all but fill up.
+LONG = 64
+_BITS = ["bits", "bits1", "bits2", "bits3"]
 _SLICE = 500
 
 
@@ -91,7 +94,10 @@ def _read_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _postings(docs: DataFrame, common: np.ndarray, threshold: float, min_words: int) -> DataFrame:
-    """Each line's rarest words: word, content, doc_id, line, size (words of the line), place (of the word) and bits.
+    """Each line's rarest words: word, content, doc_id, line, size (words of the line), place (of the word) and bitmaps.
+
+    bits says of 64 classes of words whether the line has an odd number of them. For lines of LONG
+    words each class is cut into four, and bits1 to bits3 tell of three of these; elsewhere they are zero.
 
     Of equal lines that a task reads together only the first is posted. docs come in any order.
     """
@@ -111,7 +117,9 @@ def _postings(docs: DataFrame, common: np.ndarray, threshold: float, min_words:
                 at_word = np.repeat(offsets[rows] - np.cumsum(size) + size, size) + np.arange(size.sum())
                 value, owner = values[at_word], np.repeat(np.arange(len(rows)), size)
                 first = np.cumsum(size) - size
-                bits = np.bitwise_xor.reduceat(np.uint64(1) << (mix(value) & np.uint64(63)), first)
+                mixed = mix(value)
+                bit, quarter = np.uint64(1) << (mixed & np.uint64(63)), np.where(size[owner] >= LONG, mixed >> np.uint64(62), np.uint64(0))
+                bits = [np.bitwise_xor.reduceat(bit if i == 0 else np.where(quarter == i, bit, np.uint64(0)), first) for i in range(4)]
                 rarity = counts.value[(value >> np.uint64(48 - COUNT_BITS)).astype(np.int64)]
                 order = np.lexsort((value, rarity, owner))
                 place = np.arange(len(value)) - np.repeat(first, size)
@@ -121,11 +129,19 @@ def _postings(docs: DataFrame, common: np.ndarray, threshold: float, min_words:
                 columns = {
                     "word": (value[order][used] >> np.uint64(16)).astype(np.uint32).view(np.int32), "content": content[rows][owner],
                     "doc_id": texts.column("doc_id").take(pa.array(text[rows][owner])), "line": line[rows][owner].astype(np.int32),
-                    "size": size[owner].astype(np.int32), "place": place[used].astype(np.int32), "bits": bits[owner].astype(np.int64),
-                }
+                    "size": size[owner].astype(np.int32), "place": place[used].astype(np.int32),
+                } | {name: b[owner].astype(np.int64) for name, b in zip(_BITS, bits)}
                 yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns.values()], list(columns))
 
-    return docs.select("doc_id", "text").mapInArrow(post, "word int, content long, doc_id long, line int, size int, place int, bits long")
+    return docs.select("doc_id", "text").mapInArrow(post, "word int, content long, doc_id long, line int, size int, place int, bits long, bits1 long, bits2 long, bits3 long")
+
+
+def _apart(bits: list[np.ndarray], long: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Words, at least, that lines a and b do not share, by their bitmaps."""
+    differ = [x[a] ^ x[b] for x in bits]
+    rest = differ[0] ^ differ[1] ^ differ[2] ^ differ[3]
+    finer = sum(np.bitwise_count(x).astype(np.int64) for x in (rest, *differ[1:]))
+    return np.where(long[a] & long[b], finer, np.bitwise_count(differ[0]))
 
 
 def _candidates(postings: DataFrame, threshold: float, most: int) -> DataFrame:
@@ -137,7 +153,7 @@ def _candidates(postings: DataFrame, threshold: float, most: int) -> DataFrame:
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["word", "content", "size", "place", "bits", "probe"]
+        names = ["word", "content", "size", "place", *_BITS, "probe"]
         kept = {n: np.zeros(0, np.int64) for n in names}
 
         def meet(x: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -147,7 +163,7 @@ def _candidates(postings: DataFrame, threshold: float, most: int) -> DataFrame:
             open_ = np.flatnonzero(x["probe"])
             start = np.searchsorted(x["word"], x["word"])
             count, out, nth = np.zeros(len(x["word"]), np.int64), [], 0
-            bits = x["bits"].astype(np.uint64)
+            bits, long = [x[n].astype(np.uint64) for n in _BITS], x["size"] >= LONG
             # Everybody meets the first line with the word, then the second, and so on, until it has its partners.
             while True:
                 open_ = open_[start[open_] + nth < open_]
@@ -158,7 +174,8 @@ def _candidates(postings: DataFrame, threshold: float, most: int) -> DataFrame:
                 na, nb, pa_, pb = x["size"][a], x["size"][b], x["place"][a], x["place"][b]
                 need = _overlap(na, nb, threshold)
                 can = (np.minimum(na, nb) >= need) & (np.minimum(pa_, pb) + np.minimum(na - pa_, nb - pb) >= need)
-                can &= np.bitwise_count(bits[a] ^ bits[b]) <= na + nb - 2 * need
+                a, b, allowed = a[can], b[can], (na + nb - 2 * need)[can]
+                can = _apart(bits, long, a, b) <= allowed
                 a, b = a[can], b[can]
                 count[a] += 1
                 # A partner too many is not reported, only that there is one.
@@ -177,7 +194,7 @@ def _candidates(postings: DataFrame, threshold: float, most: int) -> DataFrame:
         yield meet(kept)
 
     ordered = postings.repartition("word").sortWithinPartitions("word", "doc_id", "line")
-    ordered = ordered.select("word", "content", "size", "place", "bits", "probe")
+    ordered = ordered.select("word", "content", "size", "place", *_BITS, "probe")
     return ordered.mapInArrow(pairs, "content long, other long, more boolean")
 
 
@@ -219,7 +236,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
 
     firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
     postings = _postings(docs, common, threshold, min_words)
-    repeats, unsettled, most, round_ = None, None, 2, 0
+    repeats, unsettled, most, round_ = None, None, 8, 0
     while True:
         probes = postings.withColumn("probe", F.lit(1)) if unsettled is None else postings.join(unsettled.withColumn("probe", F.lit(1)), "content", "left").fillna(0, ["probe"])
         met = kept(_candidates(probes, threshold, most).groupBy("content", "other").agg(F.max("more").alias("more")), f"candidates-{round_}")
