@@ -17,6 +17,8 @@ from summcorpus.workspace import run_dir
 
 #: Words in a window; an item with fewer is one window.
 WINDOW = 10
+#: Starts in one stretch of a text that are compared in one row; each brings only the words its item needs.
+STRETCH = 1024
 #: Words of a window that must be in place for a proximity match, its two rarest among them.
 NEAR = 8
 
@@ -74,7 +76,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, near:
     )
     # Which words of an item were met is kept in 64 bits; offsets that share one only add starts to compare.
     masks = F.transform("anchors", lambda pair: F.aggregate(pair, F.lit(0).cast("long"), lambda m, a: m.bitwiseOR(_bit(a["offset"]))))
-    windows = by_offset.select("item", F.array_distinct(rarest).alias("anchors"))
+    windows = by_offset.select("item", F.size("places").alias("length"), F.array_distinct(rarest).alias("anchors"))
     windows = kept(windows.withColumn("masks", F.array_distinct(masks)), "windows")
     anchors = kept(windows.select("item", F.explode(F.array_distinct(F.flatten("anchors"))).alias("at")).select("item", "at.offset", "at.term"), "anchors")
 
@@ -82,23 +84,26 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, near:
         postings.join(anchors, "term")
         .groupBy("text_key", "item", (F.col("place") - F.col("offset")).alias("start"))
         .agg(F.bit_or(_bit(F.col("offset"))).alias("met"))
-        .join(windows.select("item", "masks"), "item")
+        .join(windows.select("item", "masks", "length"), "item")
         .where(F.exists("masks", lambda m: F.col("met").bitwiseAND(m) == m))
     )
-    starts = kept(met.groupBy("text_key").agg(F.collect_list(F.struct("item", "start")).alias("starts")), "starts")
+    stretch = F.floor(F.col("start") / STRETCH).alias("stretch")
+    starts = kept(met.groupBy("text_key", stretch).agg(F.collect_list(F.struct("item", "start", "length")).alias("starts")), "starts")
 
     # Copies of a text are compared once.
     compared = (
         docs.select(_text_key(F.col("text")).alias("text_key"), "text").join(starts, "text_key")
-        .dropDuplicates(["text_key"])
+        .dropDuplicates(["text_key", "stretch"])
         .select("text_key", word_list(F.col("text")).alias("words"), "starts")
         .select("text_key", F.explode(F.transform("starts", lambda s: F.struct(
-            s["item"].alias("item"), s["start"].alias("start"), F.col("words").alias("words")))).alias("s"))
+            s["item"].alias("item"), s["start"].alias("start"),
+            F.slice("words", F.greatest(s["start"], F.lit(0)) + 1, s["length"]).alias("words")))).alias("s"))
         .select("text_key", "s.*")
         .join(texts.withColumnRenamed("words", "sought"), "item")
     )
     size = F.least(F.size("sought"), F.lit(window))
-    same = F.transform("sought", lambda w, i: (F.get("words", F.col("start") + i) == w) & (F.col("start") + i >= 0))
+    # An item may have begun before the text; its words then start further on in the item.
+    same = F.transform("sought", lambda w, i: F.get("words", i + F.least("start", F.lit(0))) == w)
     matched = compared.select("text_key", "item_ids", "start", size.alias("size"), F.transform(same, lambda x: F.coalesce(x, F.lit(False)).cast("int")).alias("same"))
     in_place = F.transform(
         F.sequence(F.lit(0), F.size("same") - F.col("size")),

@@ -24,15 +24,19 @@ TITLES = {
 }
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 _TITLED = rf"(?:(?:{_TITLE})\.? )+"
+#: One word of a name, with hyphens and apostrophes, and an initial.
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?=\p{L}))++"
+_INITIALS = r"(?:\p{Lu}\. )*+"
 #: What counts as an entity. A number's groups may be apart; a secret is a long hexadecimal string.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    # Starts only where a run of its characters does, and has as many parts as a domain may, so long runs take no time.
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]{1,63}\.){1,127}\p{L}{2,63}",
     "secret": r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,64}(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"(?<![\p{L}\p{N}])(?:(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]?\d{4}|\+\d(?:\)?[ ./-]?\(?\d){7,14})(?!\d)",
     "card": r"(?<![\p{L}\p{N}])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])",
     "national_id": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
-    "name": rf"(?<!\p{{L}}){_TITLED}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "name": rf"(?<!\p{{L}}){_TITLED}{_INITIALS}{_NAME}(?: {_INITIALS}{_NAME}){{0,2}}",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 _NUMBERS = ("phone", "card", "national_id")
@@ -49,6 +53,7 @@ def _gender(found: Column) -> Column:
 
 
 def _name_words(found: Column) -> Column:
+    """The words of a name without its titles; an initial counts as one."""
     return F.split(F.regexp_replace(found, f"^{_TITLED}", ""), " ")
 
 
@@ -73,9 +78,11 @@ def _parts(entity: Column) -> Column:
 
 def _with_bare_names(words: Column) -> Column:
     """The pattern of all entities and of a text's own names (words) where they stand without a title."""
+    # A single initial says too little to be a name by itself.
+    words = F.filter(words, lambda w: ~w.endswith("."))
     written = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(w, F.upper(w), F.initcap(w)))))
-    one = F.concat(F.lit("(?:"), F.array_join(written, "|"), F.lit(")"))
-    bare = F.concat(F.lit(_ANY + r"|(?<!\p{L})"), one, F.lit("(?: "), one, F.lit(r")*(?!\p{L})"))
+    one = F.concat(F.lit("(?:"), F.array_join(written, "|"), F.lit(r")(?!['’-]?\p{L})"))
+    bare = F.concat(F.lit(_ANY + r"|(?<!\p{L})"), one, F.lit("(?: "), one, F.lit(")*+"))
     return F.when(F.size(words) > 0, bare).otherwise(F.lit(_ANY))
 
 
