@@ -148,8 +148,8 @@ def _candidates(postings: DataFrame, threshold: float, most: int) -> DataFrame:
     """Pairs (content, other) that no filter rules out, other before content in the corpus.
 
     Lines meet in the order in which they first occur. A line gets at most
-    ``most`` partners for each of its words; a pair of the line with
-    itself, with ``more`` set, tells that there were others.
+    ``most`` partners for each of its words; a row with ``more`` set, and the
+    word in place of the other line, tells that there were others.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +179,7 @@ def _candidates(postings: DataFrame, threshold: float, most: int) -> DataFrame:
                 a, b = a[can], b[can]
                 count[a] += 1
                 # A partner too many is not reported, only that there is one.
-                out.append((x["content"][a], np.where(count[a] > most, x["content"][a], x["content"][b]), count[a] > most))
+                out.append((x["content"][a], np.where(count[a] > most, x["word"][a], x["content"][b]), count[a] > most))
                 open_ = open_[count[open_] <= most]
             if not out:
                 out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
@@ -236,22 +236,22 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
 
     firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
     postings = _postings(docs, common, threshold, min_words)
-    repeats, unsettled, most, round_ = None, None, 8, 0
+    probes, repeats, most, round_ = postings.withColumn("probe", F.lit(1)), None, 8, 0
     while True:
-        probes = postings.withColumn("probe", F.lit(1)) if unsettled is None else postings.join(unsettled.withColumn("probe", F.lit(1)), "content", "left").fillna(0, ["probe"])
-        met = kept(_candidates(probes, threshold, most).groupBy("content", "other").agg(F.max("more").alias("more")), f"candidates-{round_}")
-        sets = kept(_word_sets(docs, met.select("content").union(met.select("other")).distinct()), f"sets-{round_}")
+        met = kept(_candidates(probes, threshold, most).distinct(), f"candidates-{round_}")
+        pairs = met.where("not more").select("content", "other")
+        sets = kept(_word_sets(docs, pairs.select("content").union(pairs.select("other")).distinct()), f"sets-{round_}")
         other = sets.select(F.col("content").alias("other"), F.col("words").alias("other_words"))
         shared = F.size(F.array_intersect("words", "other_words"))
-        alike = (shared >= threshold * (F.size("words") + F.size("other_words") - shared) - 1e-9) & (F.col("content") != F.col("other"))
-        checked = met.join(sets, "content").join(other, "other").groupBy("content").agg(F.max(alike).alias("alike"), F.max("more").alias("more"))
-        checked = kept(checked, f"checked-{round_}")
-        found = checked.where("alike").select("content")
+        alike = shared >= threshold * (F.size("words") + F.size("other_words") - shared) - 1e-9
+        found = kept(pairs.join(sets, "content").join(other, "other").where(alike).select("content").distinct(), f"alike-{round_}")
         repeats = found if repeats is None else repeats.union(found)
-        # Who had more partners than were tried, and none of them alike, tries again with many more.
-        unsettled = checked.where("more and not alike").select("content")
-        if unsettled.isEmpty():
+        # Who had more partners for a word than were tried, and none of them alike, tries that word again with many more.
+        open_ = kept(met.where("more").select("content", F.col("other").cast("int").alias("word")).join(found, "content", "left_anti"), f"open-{round_}")
+        if open_.isEmpty():
             break
+        again = open_.withColumn("probe", F.lit(1))
+        probes = postings.join(open_.select("word").distinct(), "word", "left_semi").join(again, ["word", "content"], "left").fillna(0, ["probe"])
         most, round_ = most * 64, round_ + 1
 
     gone = firsts.join(repeats.withColumn("repeat", F.lit(True)), "content", "left").where("n > 1 or repeat")
