@@ -3,6 +3,8 @@
 Both kinds of vocabulary supported here split a text between a character that
 is no white space and one that is, whatever stands around it. So a text's ids are the ids of its
 blank-led words put together, and a word met before needs no second encoding.
+A text that holds a control string of the vocabulary, such as an end mark, is
+encoded as a whole, and the string becomes its own id as the library has it.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._control = [t.content for t in self._tokenizer.get_added_tokens_decoder().values() if t.content]
         # A byte-level token is written with one character for each byte it stands for.
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._bytes = np.array([len(t.removesuffix("</w>")) for t in tokens])
@@ -79,7 +81,8 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; null counts as empty."""
-        pieces = [_PIECES.findall(t) if t else [] for t in texts]
+        whole = {i: self._ids(t).tobytes() for i, t in enumerate(texts) if t and any(c in t for c in self._control)}
+        pieces = [_PIECES.findall(t) if t and i not in whole else [] for i, t in enumerate(texts)]
         found = [list(map(self._known.get, p)) for p in pieces]
         new = {w for p, f in zip(pieces, found) if None in f for w, x in zip(p, f) if x is None}
         fresh = self._encode_words(new)
@@ -89,7 +92,7 @@ class Encoder:
         ]
         if len(self._known) < KEPT_WORDS:
             self._known.update(fresh)
-        return out
+        return [whole.get(i, ids) for i, ids in enumerate(out)]
 
 
 @lru_cache(maxsize=2)

@@ -9,7 +9,6 @@ The network is trained here, in numpy, on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,10 @@ WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 8
 TRAINING_DOCUMENTS, TRAINING_CHARS = 3_000, 2_000
 #: The answer for a text without a letter.
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +85,7 @@ class LanguageModel:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """lang_pred and score; UNDETERMINED with score 0 where a text is null or has no letter."""
-        known = [isinstance(t, str) and bool(_LETTER.search(t)) for t in texts]
+        known = [isinstance(t, str) and _has_letter(t) for t in texts]
         out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=texts.index)
         some = texts[known]
         for i in range(0, len(some), 200):
@@ -151,7 +153,7 @@ def train_language_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -
     usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     ids = [r[0] for r in usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).collect()]
     rows = usable.where(F.col("doc_id").isin(ids)).select(F.substring("text", 1, TRAINING_CHARS), "lang", "doc_id").orderBy("doc_id", "lang", "text").limit(documents).collect()
-    rows = [(t, lang) for t, lang, _ in rows if t and _LETTER.search(t)]
+    rows = [(t, lang) for t, lang, _ in rows if t and _has_letter(t)]
     if not rows:
         return LanguageModel([UNDETERMINED], {w: np.zeros((w, 256, FILTERS), np.float32) for w in WIDTHS}, np.zeros((FILTERS * len(WIDTHS), 1), np.float32), np.zeros(1, np.float32))
     return fit([t for t, _ in rows], [lang for _, lang in rows])

@@ -17,7 +17,6 @@ PIECES = ["a", "The", "Élan", "ß", "Σας", "é", "12", "³", ".", ",", "..."
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(name):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    plain.encode_special_tokens = True
 
     @settings(max_examples=1500, deadline=None)
     @given(st.lists(st.one_of(st.lists(st.sampled_from(PIECES), max_size=14).map("".join), st.text(max_size=12)), max_size=4))
