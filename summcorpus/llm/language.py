@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Bytes in a window, widths of the filters and number of filters of each width.
 WINDOW, WIDTHS, FILTERS = 256, (2, 3, 4), 8
-#: Labelled documents that training reads at most, and code points it reads of each.
-TRAINING_DOCUMENTS, TRAINING_CHARS = 3_000, 2_000
+#: Labelled documents of each language that training reads at most, and code points it reads of each.
+TRAINING_DOCUMENTS, TRAINING_CHARS = 750, 2_000
 #: The answer for a text without a letter.
 UNDETERMINED = "und"
 
@@ -145,15 +145,22 @@ def held_out(key: str = "doc_id"):
 
 
 def train_language_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit on at most ``documents`` labelled texts of docs (doc_id, text, lang) that are not held out.
+    """Fit on at most ``documents`` labelled texts of each language in docs (doc_id, text, lang) that are not held out.
 
-    The sample is the documents with the lowest hashed ids, so it does not
-    depend on the order or partitions of the rows. Rows without text, language or a letter are left out.
+    The sample is each language's documents with the lowest hashed ids, so it
+    does not depend on the order or partitions of the rows and rare languages
+    are learned too. Of each text a stretch from anywhere in it is read. Rows
+    without text, language or a letter are left out; of rows with the same id and
+    language one is used.
     """
-    usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    ids = [r[0] for r in usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).collect()]
-    rows = usable.where(F.col("doc_id").isin(ids)).select(F.substring("text", 1, TRAINING_CHARS), "lang", "doc_id").orderBy("doc_id", "lang", "text").limit(documents).collect()
-    rows = [(t, lang) for t, lang, _ in rows if t and _has_letter(t)]
+    usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang", "text")
+    lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = usable.select("doc_id", "lang").withColumn("i", F.row_number().over(lowest)).where(F.col("i") <= documents).select("doc_id", "lang")
+    room = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1
+    stretch = F.substring("text", (F.pmod(F.xxhash64(F.lit("stretch"), "doc_id"), room) + 1).cast("int"), F.lit(TRAINING_CHARS))
+    # At most ``documents`` rows for each language, whatever the corpus.
+    read = usable.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").groupBy("doc_id", "lang").agg(F.min(stretch).alias("text"))
+    rows = [(t, lang) for _, lang, t in read.orderBy("doc_id", "lang").collect() if t and _has_letter(t)]
     if not rows:
         return LanguageModel([UNDETERMINED], {w: np.zeros((w, 256, FILTERS), np.float32) for w in WIDTHS}, np.zeros((FILTERS * len(WIDTHS), 1), np.float32), np.zeros(1, np.float32))
     return fit([t for t, _ in rows], [lang for _, lang in rows])
