@@ -154,8 +154,12 @@ def train_language_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -
     language one is used.
     """
     usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang", "text")
-    lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("i", F.row_number().over(lowest)).where(F.col("i") <= documents).select("doc_id", "lang")
+    ids = usable.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("place"))
+    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # About four times the sample: enough of the lowest places, and no more rows to rank however large the corpus.
+    low = ids.join(F.broadcast(counts), "lang").where(F.col("place") * F.col("n").cast("double") < float(4 * documents * (1 << 30)))
+    lowest = Window.partitionBy("lang").orderBy("place", "doc_id")
+    chosen = low.withColumn("i", F.row_number().over(lowest)).where(F.col("i") <= documents).select("doc_id", "lang")
     room = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1
     stretch = F.substring("text", (F.pmod(F.xxhash64(F.lit("stretch"), "doc_id"), room) + 1).cast("int"), F.lit(TRAINING_CHARS))
     # At most ``documents`` rows for each language, whatever the corpus.
