@@ -76,32 +76,46 @@ def first_candidates(keys: DataFrame, col: str, k: int) -> DataFrame:
     return keys if t is None else keys.where(F.col(col) >= F.lit(t))
 
 
+def some_copies(rows: DataFrame, n: int) -> DataFrame:
+    """n of the rows. Equal rows are counted and written out again, never gathered, so their number does not matter."""
+    marked = rows.withColumn("_row", F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+    first = marked.groupBy("_row").agg(F.count(F.lit(1)).alias("_n")).orderBy("_row").limit(n)
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    times = first.select("_row", F.least(F.col("_n"), F.lit(n) - before).alias("_times")).where("_times > 0")
+    different = marked.join(times, "_row").dropDuplicates(["_row"])
+    return different.withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(rows.columns)
+
+
 def top_k_rows(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str], k: int,
                leading_desc: str | None = None) -> DataFrame:
     """The first k rows of df in the given order, without gathering wide rows in one task.
 
     key_cols must determine the order; rows equal in all of them are
     interchangeable. Only the keys with their multiplicities are ranked
-    (per-partition top-k, then one merge of at most k keys per partition);
-    the full rows are fetched with one join on the chosen keys, and a row
-    number within each chosen key, over at most k rows plus the repeats of
-    the key cut at the boundary, keeps exactly k. leading_desc names the
-    numeric column the order starts with, descending, when there is one:
-    rows that cannot reach the top k are then filtered out first.
+    (per-partition top-k, then one merge of at most k keys per partition).
+    Full rows are fetched with one join on the chosen keys and stay where they
+    are; only the key at the boundary can have more rows than there is room
+    for. leading_desc names the numeric column the order starts with,
+    descending, when there is one: rows that cannot reach the top k are then
+    filtered out first.
     """
     keyed = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
     if leading_desc is not None:
         keyed = first_candidates(keyed, leading_desc, k)
     chosen = keyed.orderBy(*order).limit(k)
     w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    chosen = chosen.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    chosen = chosen.withColumn("_take", F.least(F.col("_n"), F.lit(k) - F.col("_before")))
+    chosen = chosen.withColumn("_room", F.lit(k) - F.coalesce(F.sum("_n").over(w), F.lit(0))).where("_room > 0")
     renamed = [f"_key{i}" for i in range(len(key_cols))]
-    chosen = chosen.where(F.col("_take") > 0).select(*[F.col(c).alias(r) for c, r in zip(key_cols, renamed)], "_take")
+    path = run_dir(df.sparkSession, "chosen-keys")
+    chosen.select(*[F.col(c).alias(r) for c, r in zip(key_cols, renamed)], "_n", "_room").write.parquet(path)
+    chosen = df.sparkSession.read.parquet(path)
     cond = [F.col(c).eqNullSafe(F.col(r)) for c, r in zip(key_cols, renamed)]
-    joined = df.join(chosen, on=cond, how="inner").drop(*renamed)
-    numbered = joined.withColumn("_i", F.row_number().over(Window.partitionBy(*key_cols).orderBy(F.lit(1))))
-    return numbered.where(F.col("_i") <= F.col("_take")).drop("_take", "_i")
+    whole = df.join(chosen.where("_n <= _room"), cond, "left_semi")
+    cut = chosen.where("_n > _room")
+    boundary = cut.first()
+    if boundary is None:
+        return whole
+    return whole.unionByName(some_copies(df.join(cut, cond, "left_semi"), boundary["_room"]))
 
 
 def longest_first(led: str = "led_tokens", px: str = "px_tokens", key: str = "article_id") -> list[Column]:

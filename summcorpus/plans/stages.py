@@ -172,7 +172,9 @@ def profile_counts(rows: DataFrame, summary_col: str, text_col: str, by: Sequenc
         rows = rows.select(*by, count_with_all(specs, *[flat[f] for f in fields]).alias("_counts"))
         cols = {(n, f): F.col(f"_counts.t{k}_c{j}") for j, n in enumerate(names) for k, f in enumerate(fields)}
     else:
-        cols = {(n, f): counters[n](flat[f]) for n in names for f in flat}
+        # A projection of its own: each text is joined once, whatever the number of counters.
+        rows = rows.select(*by, *(text.alias(f"_{f}") for f, text in flat.items()))
+        cols = {(n, f): counters[n](F.col(f"_{f}")) for n in names for f in flat}
     return stats.length_stats(rows, by, cols, ["tokenizer", "field"])
 
 
