@@ -36,6 +36,24 @@ def test_templates_round_trip_and_rewriting_is_found(spark):
     assert {r.rewrites_history for r in format_conversations(turns, last_only).where("position > 0").collect()} == {True}
 
 
+def test_long_conversations_keep_their_system_turn(spark):
+    # Made-up turns. The template refuses a history that does not open with the system turn and then a user.
+    def strict(turns):
+        assert [role for role, _ in turns[:2]] == ["system", "user"][: len(turns)]
+        return plain_template(turns)
+
+    turns = [(2**60 + 1, 0, "system", "be brief"), *((2**60 + 1, i, ("assistant", "user")[i % 2], f"t{i}") for i in range(1, 101))]
+    rows = spark.createDataFrame([*turns, (None, 0, "system", "alone")], "conv_id long, turn long, role string, text string")
+    formatted = format_conversations(rows, strict, history=10)
+    got = formatted.where("conv_id is not null").orderBy("position").collect()
+    assert "".join(r.piece for r in got) == plain_template([t[2:] for t in turns])
+    assert {r.conv_id for r in got} == {2**60 + 1} and [r.short_history for r in got] == [i > 10 for i in range(101)]
+    assert {r.conv_id: r.n_turns for r in conversation_digests(formatted).collect()} == {2**60 + 1: 101, None: 1}
+    assert format_conversations(rows.limit(0)).count() == 0
+    whole = format_conversations(rows, strict, history=None).where("short_history or rewrites_history")
+    assert whole.count() == 0
+
+
 def test_near_duplicates_and_copies(spark):
     got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(frame(spark)).collect()}
     assert got == {0: (0, 2), 1: (0, 2), 2: (0, 2), 3: (3, 0), 4: (4, 0), 5: (5, 0), 6: (6, 0)}
