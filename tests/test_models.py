@@ -20,6 +20,16 @@ def test_section_types_on_held_out_splits(spark, data_dir):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_sections_without_heading_are_told_apart_by_their_text(spark):
+    # Made-up sections: the heading is missing in the held-out rows, and one row has no text either.
+    types = {"m": "we measure samples", "r": "the table shows gains", "c": "future work remains"}
+    rows = [(f"a{i}", "train", t, "heading", [f"{text} {i}"], None) for i in range(30) for t, text in types.items()]
+    rows += [(t, "test", None, name, [text], None) for (t, text), name in zip(types.items(), (None, "", "3."))] + [("none", "test", None, None, None, None)]
+    frame = spark.createDataFrame(rows, "article_id string, split string, section_id string, section_name string, section_text array<string>, summary array<string>")
+    got = {r.article_id: r.predicted for r in predict_section_types(frame).collect()}
+    assert got.pop("none") in types and got == {t: t for t in types}
+
+
 def test_calibration_on_held_out_fifth(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     arts = read_table(spark, folder, "articles")
