@@ -124,7 +124,8 @@ def _postings(docs: DataFrame, common: np.ndarray, threshold: float, min_words:
                 order = np.lexsort((value, rarity, owner))
                 place = np.arange(len(value)) - np.repeat(first, size)
                 prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
-                used = place < np.repeat(prefix, size)
+                # A word that no other line has leads to no partner.
+                used = (place < np.repeat(prefix, size)) & (rarity[order] > 1)
                 owner = owner[used]
                 columns = {
                     "word": (value[order][used] >> np.uint64(16)).astype(np.uint32).view(np.int32), "content": content[rows][owner],
