@@ -556,7 +556,8 @@ def _run_stream(spark: SparkSession, root: str, label: str, start, *args) -> str
     from summcorpus.streaming.feed import delivery_stream
 
     out = stages.work_folder(spark, label)
-    start(delivery_stream(spark, root, "deliveries.parquet"), out, *args).awaitTermination()
+    # Braces make the path a pattern: a stream then takes a table that is one file as well as a folder of files.
+    start(delivery_stream(spark, f"{root.rstrip('/')}/{{deliveries.parquet}}"), out, *args).awaitTermination()
     return out
 
 

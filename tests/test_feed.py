@@ -5,11 +5,13 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from summcorpus.operators import deliveries as feed
+from summcorpus.plans import queries
 from summcorpus.plans.ingest import run_ingest
-from summcorpus.schemas import DELIVERY_SCHEMA
+from summcorpus.schemas import CORPUS_SCHEMA, DELIVERY_SCHEMA
 from summcorpus.sources import merging
 from summcorpus.sources.deliveries import parse_lines
 from summcorpus.streaming import feed as stream
@@ -215,3 +217,27 @@ def test_upsert_writes_a_new_version_each_run(spark):
     second = run_upsert(spark, first, feed.ingest_records(d), out)
     assert versions(spark, out) == [1, 2]
     assert sorted(r["article_id"] for r in second.collect()) == ["0704.0001", "0704.0007"]
+
+
+DAY = T0.date()
+#: What each stream makes of the made-up lines: columns to compare and their rows.
+STREAMED = {
+    "stream_annotate": (["line_no", "article_id"], {(1, "0704.0001"), (12, "0704.0007")}),
+}
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_streams_read_a_table_of_several_files(spark, tmp_path, name):
+    columns, want = STREAMED[name]
+    deliveries(spark).repartition(3).write.parquet(f"{tmp_path}/deliveries.parquet")
+    got = getattr(queries, name)(spark, str(tmp_path)).select(columns).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_streamed_upserts_read_a_table_of_several_files(spark, tmp_path):
+    deliveries(spark).repartition(3).write.parquet(f"{tmp_path}/deliveries.parquet")
+    spark.createDataFrame([("old", "orig_val.txt", None, None, None, None, None)], CORPUS_SCHEMA).write.parquet(f"{tmp_path}/articles.parquet")
+    got = queries.stream_upsert_corpus(spark, str(tmp_path)).select("article_id", "origin").collect()
+    assert {tuple(r) for r in got} == {("old", "orig_val.txt"), ("0704.0001", "f1"), ("0704.0007", "f1")}
+    counted = queries.stream_corpus_composition(spark, str(tmp_path)).select("origin", "n_rows").collect()
+    assert {tuple(r) for r in counted} == {("orig_val.txt", 1), ("f1", 2)}
