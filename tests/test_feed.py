@@ -223,6 +223,7 @@ DAY = T0.date()
 #: What each stream makes of the made-up lines: columns to compare and their rows.
 STREAMED = {
     "stream_annotate": (["line_no", "article_id"], {(1, "0704.0001"), (12, "0704.0007")}),
+    "stream_daily_sent_counts": (["day", "records", "articles", "late"], {(DAY, 2, 2, 0)}),
 }
 
 
