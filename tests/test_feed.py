@@ -227,6 +227,7 @@ STREAMED = {
     "stream_dedup_deliveries": (["line_no", "article_id", "copies"], {(1, "0704.0001", 1), (12, "0704.0007", 1)}),
     "stream_delivery_counts": (["lines", "valid", "invalid", "blank"], {(15, 2, 12, 1)}),
     "stream_funnel": (["day", "records", "within_budget", "with_heading"], {(DAY, 2, 2, 0)}),
+    "stream_ingest_deliveries": (["line_no", "article_id"], {(1, "0704.0001"), (12, "0704.0007")}),
 }
 
 
