@@ -6,6 +6,9 @@ outputs compared; what the next output adds is that turn's piece. Two more
 renderings, whose last text is a different single letter, show where inside the piece
 the turn's text stands. A template that changes earlier output when a turn is
 added is found out, and its turn gets no piece.
+
+Rendering every prefix costs the square of a conversation's length. A template
+that says it writes turn by turn is spared that: the turn before is all it needs.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import hashlib
 import re
 from collections import deque
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import dropwhile
 
 import pandas as pd
@@ -23,10 +27,16 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-#: Turns of history that are rendered again for each new turn. Conversations up to this length
-#: are rendered from their start; in longer ones the template sees the opening system turns and
-#: the latest turns from a user's on, and the rows say so.
-HISTORY = 64
+
+@dataclass(frozen=True)
+class TurnByTurn:
+    """A template that writes each turn the same way whatever turns stand before it."""
+
+    write: Callable[[Turn], str]
+
+    def __call__(self, turns: list[Turn]) -> str:
+        return "".join(map(self.write, turns))
+
 
 #: Strings that steer a chat format: they never stand in a formatted text's own words.
 _CONTROL = re.compile(r"([<\[])(\\*)(/?s>|/?INST\]|/?SYS\])")
@@ -43,10 +53,14 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2\3", text)
 
 
-def plain_template(turns: list[Turn]) -> str:
-    """``<s>role``, a line break, the text and ``</s>`` for each turn."""
-    line = lambda role: role.replace("\\", "\\\\").replace("\n", "\\n")
-    return "".join(f"<s>{escape(line(role))}\n{escape(text)}</s>" for role, text in turns)
+def _plain_turn(turn: Turn) -> str:
+    role, text = turn
+    line = role.replace("\\", "\\\\").replace("\n", "\\n")
+    return f"<s>{escape(line)}\n{escape(text)}</s>"
+
+
+#: ``<s>role``, a line break, the text and ``</s>`` for each turn.
+plain_template = TurnByTurn(_plain_turn)
 
 
 def read_turns(formatted: str) -> list[Turn]:
@@ -85,21 +99,23 @@ def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
 
 
 def format_conversations(turns: DataFrame, template: Template = plain_template, trained_roles=("assistant",),
-                         history: int | None = HISTORY) -> DataFrame:
+                         history: int | None = None) -> DataFrame:
     """One row per turn, in order within its conversation: the text it adds and where loss applies.
 
     Columns: conv_id, position (from 0), role, piece, text_start, text_end (the
     turn's text in the piece), trained (loss applies to that span),
-    rewrites_history and short_history (the template saw only the opening system
-    turns and up to ``history`` latest ones, so rewriting further back stays
-    unseen). A conversation's formatted text is its pieces in order. With
-    history None every turn sees all before it, at quadratic cost.
+    rewrites_history and short_history. A conversation's formatted text is its
+    pieces in order. The template sees all turns before each one, at quadratic
+    cost for long conversations unless it is a TurnByTurn. Where that is too
+    dear, history shows it only the opening system turns and up to so many
+    latest ones; short_history marks turns for which that left some out, so
+    that rewriting further back stays unseen.
 
     Turns stand by their turn number, null first, then by role and text, so
     repeated rows stay as repeated turns. Null roles and texts count as empty,
     a null conv_id is a conversation of its own, other columns are left out.
-    A conversation streams through one task that holds ``history`` turns and the
-    opening system turns (as many at most), so its length does not matter for memory.
+    A conversation streams through one task, which holds the turns it shows the
+    template: the last one for a TurnByTurn, whatever the conversation's length.
     """
     # Ids travel as text: pandas would round large ones beside a null.
     ordered = turns.select(F.col("conv_id").cast("string").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -107,8 +123,10 @@ def format_conversations(turns: DataFrame, template: Template = plain_template,
 
     names = ["conv_id", "position", "role", "piece", "text_start", "text_end", "trained", "rewrites_history", "short_history"]
 
+    by_turn = isinstance(template, TurnByTurn)
+
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, before, opening, position, rendered = object(), deque(maxlen=history), [], 0, ""
+        current, before, opening, position, rendered = object(), deque(maxlen=1 if by_turn else history), [], 0, ""
         for batch in batches:
             rows = []
             for conv, role, text in zip(batch["conv_id"], batch["role"], batch["text"]):
@@ -116,13 +134,13 @@ def format_conversations(turns: DataFrame, template: Template = plain_template,
                 if conv != current:
                     current, opening, position, rendered = conv, [], 0, template([])
                     before.clear()
-                short = history is not None and position > history
+                short = not by_turn and history is not None and position > history
                 shown = recall(opening, before) if short else list(before)
-                if short:
+                if short or by_turn:
                     rendered = template(shown)
                 base = "" if position == 0 else rendered
                 piece, start, end, rendered = locate(template, shown, (role, text), base)
-                if role == "system" and len(opening) == position and position != history:
+                if history is not None and role == "system" and len(opening) == position < history:
                     opening.append((role, text))
                 before.append((role, text))
                 rows.append((conv, position, role, piece, start, end, role in trained_roles and piece is not None, piece is None, short))

@@ -54,6 +54,15 @@ def test_long_conversations_keep_their_system_turn(spark):
     assert whole.count() == 0
 
 
+def test_templates_see_the_whole_of_long_conversations(spark):
+    # Made-up turns. The template repeats the conversation's first text in every turn.
+    turns = spark.createDataFrame([(1, i, ("user", "assistant")[i % 2], f"t{i}") for i in range(150)], "conv_id long, turn long, role string, text string")
+    reminding = lambda turns: "".join(f"{turns[0][1]}: {text}\n" for _, text in turns)
+    got = format_conversations(turns, reminding).orderBy("position").collect()
+    assert [r.piece for r in got] == [f"t0: t{i}\n" for i in range(150)]
+    assert not any(r.short_history for r in [*got, *format_conversations(turns).collect()])
+
+
 def test_near_duplicates_and_copies(spark):
     got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(frame(spark)).collect()}
     assert got == {0: (0, 2), 1: (0, 2), 2: (0, 2), 3: (3, 0), 4: (4, 0), 5: (5, 0), 6: (6, 0)}
