@@ -9,9 +9,9 @@ nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from summcorpus.functions.sections import section_type
@@ -20,8 +20,14 @@ from summcorpus.functions.text import clean_abstract, is_blank, join_sentences
 WORD = r"[\p{L}\p{N}]+"
 
 
-def _words(text) -> F.Column:
-    return F.coalesce(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)), F.array().cast("array<string>"))
+def _words(text: Column) -> Column:
+    """All words of a text, repeats included; none for null."""
+    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), F.array().cast("array<string>"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value worked out once however often use names it or loops over it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def align_sections(articles: DataFrame, other: str = "o", carried: Sequence[str] = ()) -> DataFrame:
@@ -33,16 +39,18 @@ def align_sections(articles: DataFrame, other: str = "o", carried: Sequence[str]
     are aligned as often as they occur. Columns named in carried follow article_id.
     """
     sentences = F.filter(clean_abstract("abstract_text"), lambda s: s.isNotNull() & ~is_blank(s))
-    bodies = F.transform("sections", lambda s: _words(join_sentences(s)))
 
-    def best(sentence: F.Column, words: F.Column) -> F.Column:
-        own = _words(sentence)
-        scores = F.transform(words, lambda w, i: F.struct(F.size(F.array_intersect(w, own)), -i)).cast("array<struct<shared:int,early:int>>")
-        top = F.array_max(scores)
-        return F.struct(sentence, F.when(top["shared"] > 0, -top["early"])).cast("struct<sentence:string,section:int>")
+    def best(words: Column, bodies: Column) -> Column:
+        scores = F.transform(bodies, lambda b, i: F.struct(F.size(F.array_intersect(b, words)), -i)).cast("array<struct<shared:int,early:int>>")
+        return _once(F.array_max(scores), lambda top: F.when(top["shared"] > 0, -top["early"]))
+
+    def assign(abstract: Column) -> Column:
+        # Only words of the abstract can be shared: each section keeps just those, before any sentence is held against it.
+        bodies = _once(_words(join_sentences(abstract)), lambda asked: F.transform("sections", lambda s: F.array_intersect(_words(join_sentences(s)), asked)))
+        pair = lambda s, found: F.struct(s, _once(_words(s), lambda words: best(words, found))).cast("struct<sentence:string,section:int>")
+        return _once(bodies, lambda found: F.transform(abstract, lambda s: pair(s, found)))
 
-    # The outer transform has one element: it works the sections' words out once for all sentences.
-    assigned = F.get(F.transform(F.array(bodies), lambda words: F.transform(sentences, lambda s: best(s, words))), F.lit(0))
+    assigned = _once(sentences, assign)
     out = articles.select("article_id", *carried, "section_names", assigned.alias("_assigned"), F.posexplode("sections").alias("_at", "section_text"))
     position = (F.col("_at") + 1).cast("int")
     heading = F.try_element_at(F.col("section_names"), position)

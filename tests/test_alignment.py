@@ -42,3 +42,10 @@ def test_alignment_matches_brute_force(spark):
     want = brute_force([r for i, r in enumerate(ROWS) if i != 2])
     assert {k: v for k, v in got.items() if v} == want
     assert len(got) == 8
+
+
+def test_repeated_words_count_once(spark):
+    # Made-up record: the first section repeats one word of the sentence, the second has two of them.
+    row = ("a", "orig_val.txt", [], ["<S> spin waves spin . </S>", None], None, ["A", "B", "C"], [["spin spin", "spin spin"], ["waves spin"], None])
+    got = align_sections(spark.createDataFrame([row], SCHEMA)).collect()
+    assert {r.position: r.summary for r in got} == {1: [], 2: ["spin waves spin ."], 3: []}
