@@ -64,15 +64,21 @@ def latest_records(records: DataFrame, *others: str) -> DataFrame:
     return records.groupBy("article_id").agg(best.alias("_w")).select("article_id", "_w.*")
 
 
-def upsert(corpus: DataFrame, records: DataFrame) -> DataFrame:
+def upsert(corpus: DataFrame, records: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Corpus rows of ids never delivered, unchanged, plus each delivered id's winner once.
 
-    The winner's source_file becomes its origin.
+    The winner's source_file becomes its origin. facts, one row per article_id,
+    adds its columns to the rows of those ids and leaves out all others. It is
+    joined before old and new rows are put together, while both still lie by
+    id, so that article bodies are not shuffled again.
     """
     winners = latest_records(records)
     kept = corpus.join(winners.select(F.col("article_id").alias("_did")), F.col("article_id") == F.col("_did"), "left_anti")
     replaced = winners.select("article_id", F.col("source_file").alias("origin"), *ARTICLE_COLUMNS[1:])
-    return kept.select("article_id", "origin", *ARTICLE_COLUMNS[1:]).unionByName(replaced)
+    kept = kept.select("article_id", "origin", *ARTICLE_COLUMNS[1:])
+    if facts is not None:
+        kept, replaced = kept.join(facts, "article_id"), replaced.join(facts, "article_id")
+    return kept.unionByName(replaced)
 
 
 def keep_latest(rows: DataFrame) -> DataFrame:

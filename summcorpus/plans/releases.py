@@ -56,7 +56,7 @@ def run_next_release(spark: SparkSession, corpus: DataFrame, records: DataFrame,
     ids = corpus.select("article_id").union(records.select("article_id"))
     first_seen.unionByName(assign_new_ids(ids, known, seed)).write.mode("append").parquet(f"{root}/assignments")
     splits = spark.read.parquet(f"{root}/assignments").join(released.withColumnRenamed("split", "released_split"), "article_id", "left")
-    rows = feed.upsert(corpus, records).drop("origin").join(splits.withColumnRenamed("article_id", "_id"), F.col("article_id") == F.col("_id")).drop("_id")
+    rows = feed.upsert(corpus, records, splits).drop("origin")
     return stages.run_release(spark, rows, f"{root}/releases/version={release}")
 
 

@@ -7,13 +7,14 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from summcorpus.functions.sections import TYPE_DICTIONARIES
 from summcorpus.operators import deliveries as feed
 from summcorpus.operators import selection
 from summcorpus.plans import queries, releases, stages
 from summcorpus.plans.expected_sql import NEXT_RELEASE_KEPT_SPLITS_SQL, PREPARED_DELIVERIES_SQL
-from summcorpus.schemas import DELIVERY_SCHEMA
+from summcorpus.schemas import ARTICLE_FIELDS, CORPUS_SCHEMA, DELIVERY_SCHEMA
 from summcorpus.sources.tables import read_table
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 
@@ -118,3 +119,16 @@ def test_section_corpus_pairs_every_section(spark, data_dir):
     text = lambda x: " ".join(s for s in x or [] if s is not None)
     pairs = {(r.article_id, r.position, r.section_type, text(r.section_text), text(r.summary)) for r in aligned.collect()}
     assert {(r.article_id, r.position, r.section_id, r.section_text, r.summary) for r in got.collect()} <= pairs
+
+
+def test_splits_join_before_old_and_new_articles_are_put_together(spark):
+    # Made-up articles: "b" is delivered anew, "c" is new, "d" has no split.
+    article = lambda i, *more: (i, *more, None, None, None, None, None)
+    corpus = spark.createDataFrame([article(i, "orig_val.txt") for i in "abd"], CORPUS_SCHEMA)
+    at = dt.datetime(2026, 3, 1)
+    records = spark.createDataFrame([(*article(i), "f1", 1, at, at) for i in "bc"], T.StructType(ARTICLE_FIELDS + [DELIVERY_SCHEMA[c] for c in feed.DELIVERY_META]))
+    splits = spark.createDataFrame([("a", "train"), ("b", "test"), ("c", "train")], "article_id string, split string")
+    rows = feed.upsert(corpus, records, splits)
+    assert {(r.article_id, r.origin, r.split) for r in rows.collect()} == {("a", "orig_val.txt", "train"), ("b", "f1", "test"), ("c", "f1", "train")}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Union")]
