@@ -175,7 +175,12 @@ def detect_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFra
     count as empty; columns of docs with these names are replaced.
     """
     rules = signature_rules() if rules is None else rules
-    table = F.array(*[F.struct(*(F.lit(v).alias(k) for k, v in r._asdict().items())) for r in rules])
+    by_keyword: dict[str, list[Rule]] = {}
+    for rule in rules:
+        by_keyword.setdefault(rule.keyword, []).append(rule)
+    # Rules that share their keywords stand together, so that a text is searched for these only once.
+    listed = lambda rs: F.array(*[F.struct(*(F.lit(v).alias(k) for k, v in r._asdict().items())) for r in rs])
+    table = F.array(*[F.struct(F.array(*map(F.lit, key.split("|"))).alias("keywords"), listed(rs).alias("rules")) for key, rs in by_keyword.items()])
     none = F.array().cast("array<string>")
     worth_a_look = reduce(or_, (F.contains("_lower", F.lit(k)) for k in KEYWORDS))
     lowered = docs.withColumn("_lower", F.lower(F.coalesce("text", F.lit(""))))
@@ -190,7 +195,8 @@ def detect_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFra
     line = F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))
     lined = words.withColumn("_line", F.when(F.size("_words") > 0, line))
     based = lined.withColumn("_places", F.when(F.size("_words") > 0, F.array(*[F.struct(F.lit(label).alias("label"), places(p).alias("at")) for p, label in PHRASES.items()])))
-    tried = F.filter(table, lambda r: F.exists(F.split(r["keyword"], r"\|"), lambda k: F.contains(F.col("_line"), k)))
+    held = F.filter(table, lambda g: F.exists(g["keywords"], lambda k: F.contains(F.col("_line"), k)))
+    tried = F.flatten(F.transform(held, lambda g: g["rules"]))
     spans = F.array_sort(F.flatten(F.transform(tried, lambda r: _spans(F.col("_line"), r))))
     found = based.withColumn("_spans", F.when(F.col("_line").isNotNull(), _outermost(spans)))
     word_at = lambda end: F.regexp_count(F.substring(F.col("_line"), F.lit(1), end), F.lit(" ")) - 1
