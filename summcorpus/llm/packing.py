@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from summcorpus.workspace import run_dir
 #: One step of a plan: pieces first, first + 1, ... of a length go to sequences from ``sequence``
 #: on, ``each`` of them to one, from ``offset`` on.
 STEP = ["length", "first", "count", "sequence", "each", "offset"]
+#: Documents encoded at a time.
+_SLICE = 500
 
 
 def _dominant_partners(lengths: np.ndarray, counts: np.ndarray, w: int, capacity: int) -> list[int] | None:
@@ -130,22 +133,26 @@ def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int)
     rest. nth numbers the pieces of a length within a part. Null text counts as empty.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["part", "nth", "doc_id", "piece", "start", "length", "ids_crc32"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen, end = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = []
-                some = batch.iloc[at : at + 500]
-                for doc, ids in zip(some["doc_id"], encoder(vocabulary).encode([t if isinstance(t, str) else None for t in some["text"]])):
+            # Only a slice's texts are Python strings at a time, however many a batch has.
+            for at in range(0, batch.num_rows, _SLICE):
+                some, rows = batch.slice(at, _SLICE), []
+                for i, ids in enumerate(encoder(vocabulary).encode(some.column("text").to_pylist())):
                     ids += end
                     for k, start in enumerate(range(0, len(ids) // 4, capacity)):
                         piece = ids[4 * start : 4 * (start + capacity)]
                         n = len(piece) // 4
-                        rows.append((part, seen[n], doc, k, start, n, zlib.crc32(piece)))
+                        rows.append((i, seen[n], k, start, n, zlib.crc32(piece)))
                         seen[n] += 1
-                yield pd.DataFrame(rows, columns=["part", "nth", "doc_id", "piece", "start", "length", "ids_crc32"])
+                i, nth, k, start, n, crc = np.array(rows, np.int64).reshape(-1, 6).T
+                columns = [np.full(len(i), part, np.int32), nth, some.column("doc_id").take(pa.array(i)), k.astype(np.int32), start, n, crc]
+                yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], names)
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, "part int, nth long, doc_id long, piece int, start long, length long, ids_crc32 long"
     )
 
@@ -170,19 +177,20 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
     plan = plan_packing(histogram, capacity).sort_values(["length", "first"])
     steps = {int(k): g[STEP[1:]].to_numpy() for k, g in plan.groupby("length")}
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.zeros((len(batch), 2), np.int64)
-            for length, at in batch.groupby("length").indices.items():
-                rank = batch["rank"].to_numpy()[at]
+            found, ranks = np.zeros((2, batch.num_rows), np.int64), batch.column("rank").to_numpy()
+            for length, at in pd.Series(range(batch.num_rows)).groupby(batch.column("length").to_numpy()).indices.items():
+                rank = ranks[at]
                 first, _, sequence, each, offset = steps[int(length)][np.searchsorted(steps[int(length)][:, 0], rank, "right") - 1].T
-                found[at, 0] = sequence + (rank - first) // each
-                found[at, 1] = offset + (rank - first) % each * length
-            yield batch.drop(columns="rank").assign(sequence_id=found[:, 0], offset=found[:, 1])
+                found[0, at] = sequence + (rank - first) // each
+                found[1, at] = offset + (rank - first) % each * length
+            kept = [n for n in batch.schema.names if n != "rank"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *map(pa.array, found)], [*kept, "sequence_id", "offset"])
 
     ranked = pieces.join(bases, ["length", "part"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", (F.col("_base") + F.col("nth")).alias("rank")
     )
-    return ranked.mapInPandas(
+    return ranked.mapInArrow(
         place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     )

@@ -143,6 +143,13 @@ def test_packing_plan_places_every_piece(spark):
     assert pack_documents(frame(spark, []), "word_bpe_49k.json", 1).collect() == []
 
 
+def test_packing_keeps_large_ids_beside_a_missing_one(spark):
+    ids = [None, 2**53 + 1, *range(1200)]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(1)
+    got = [r.doc_id for r in pack_documents(docs, "word_bpe_49k.json", 1).collect()]
+    assert sorted(got, key=str) == sorted(ids, key=str)
+
+
 def test_fingerprints_feel_order():
     text = " ".join(BASE)
     moved = " ".join([*BASE[40:], *BASE[:40]])
