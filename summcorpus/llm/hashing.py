@@ -7,6 +7,8 @@ without a Python step per word.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +19,8 @@ _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[48:58] = _IS_WORD[65:91] = _IS_WORD[97:123] = _IS_WORD[128:] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes that are hashed at a time: few enough for a processor's cache.
+_SPAN = 1 << 15
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -26,6 +30,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@lru_cache(maxsize=1)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the base from 1 on, and of its inverse modulo 2**64 from 0 on."""
+    inverse = np.uint64(pow(int(_BASE), -1, 2**64))
+    return np.cumprod(np.full(length, _BASE, np.uint64)), np.cumprod(np.append(np.uint64(1), np.full(length - 1, inverse, np.uint64)))
+
+
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and len+1 offsets of a string column; null counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -38,19 +49,25 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word in order, and len+1 offsets of each text's words."""
     is_word = _IS_WORD[data]
-    before = np.zeros(len(data), bool)
-    before[1:] = is_word[:-1]
-    before[offsets[:-1][offsets[:-1] < len(data)]] = False
-    starts = np.flatnonzero(is_word & ~before)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    at = np.flatnonzero(is_word)
-    first = np.searchsorted(at, starts)
-    lengths = np.diff(np.append(first, len(at)))
-    place = np.arange(len(at)) - np.repeat(first, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), _BASE, np.uint64))
-    hashes = mix(np.add.reduceat(_BYTE_VALUES[data[at]] * powers[place], first))
-    return hashes, np.searchsorted(starts, offsets)
+    # Where a text begins, a word before it ends.
+    apart = np.ones(len(data) + 1, bool)
+    apart[1:-1] = ~(is_word[1:] & is_word[:-1])
+    apart[offsets] = True
+    starts, ends = np.flatnonzero(is_word & apart[:-1]), np.flatnonzero(is_word & apart[1:]) + 1
+    # A word's hash is a difference of running sums, moved back to where its text would begin.
+    hashes = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        base = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, base + _SPAN, "right")))
+        powers, inverses = _powers(max(_SPAN, int(ends[last - 1] - base)))
+        part = data[base : ends[last - 1]]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * powers[: len(part)], out=total[1:])
+        a, b = starts[first:last] - base, ends[first:last] - base
+        hashes[first:last] = (total[b] - total[a]) * inverses[a]
+        first = last
+    return mix(hashes), np.searchsorted(starts, offsets)
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

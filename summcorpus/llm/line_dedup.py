@@ -31,10 +31,12 @@ THRESHOLD = 0.8
 MIN_WORDS, MIN_LENGTH = 5, 40
 #: Words are counted by the upper bits of their hashes; the table of counts has this many rows at most.
 COUNT_BITS = 20
-#: From this many distinct words on, a line's bitmap has 256 bits instead of 64, which would all but fill up.
-LONG = 64
+#: From these numbers of distinct words on, a line's bitmap has 128 and 256 bits instead of 64, which would all but fill up.
+LONG, LONGER = 64, 160
 _BITS = ["bits", "bits1", "bits2", "bits3"]
 _SLICE = 500
+#: Postings that a task looks through at a time, or all of one word if these are more.
+_POSTINGS = 1 << 18
 
 
 def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -93,15 +95,18 @@ def _read_lines(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, line int, content long, bucket int, n long")
 
 
-def _postings(docs: DataFrame, common: np.ndarray, threshold: float, min_words: int) -> DataFrame:
+def _postings(docs: DataFrame, common: np.ndarray, threshold: float, min_words: int, only: np.ndarray | None = None) -> DataFrame:
     """Each line's rarest words: word, content, doc_id, line, size (words of the line), place (of the word) and bitmaps.
 
     bits says of 64 classes of words whether the line has an odd number of them. For lines of LONG
-    words each class is cut into four, and bits1 to bits3 tell of three of these; elsewhere they are zero.
+    words each class is cut in two, and bits1 tells of the second half; for lines of LONGER words the
+    halves are cut again, and bits2 and bits3 tell of a quarter of either. Elsewhere they are zero.
 
     Of equal lines that a task reads together only the first is posted. docs come in any order.
+    With ``only``, a filter of words, other words are left out.
     """
     counts = docs.sparkSession.sparkContext.broadcast(common)
+    asked = docs.sparkSession.sparkContext.broadcast(only)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,6 +116,9 @@ def _postings(docs: DataFrame, common: np.ndarray, threshold: float, min_words:
                 content, size = set_hashes(values, offsets), np.diff(offsets)
                 rows = np.unique(content, return_index=True)[1]
                 rows = rows[size[rows] >= min_words]
+                if asked.value is not None:
+                    hits = np.append(0, np.cumsum(may_hold(asked.value, values >> np.uint64(16) << np.uint64(32))))
+                    rows = rows[hits[offsets[rows + 1]] > hits[offsets[rows]]]
                 if not len(rows):
                     continue
                 size = size[rows]
@@ -118,14 +126,17 @@ def _postings(docs: DataFrame, common: np.ndarray, threshold: float, min_words:
                 value, owner = values[at_word], np.repeat(np.arange(len(rows)), size)
                 first = np.cumsum(size) - size
                 mixed = mix(value)
-                bit, quarter = np.uint64(1) << (mixed & np.uint64(63)), np.where(size[owner] >= LONG, mixed >> np.uint64(62), np.uint64(0))
-                bits = [np.bitwise_xor.reduceat(bit if i == 0 else np.where(quarter == i, bit, np.uint64(0)), first) for i in range(4)]
+                bit, quarter = np.uint64(1) << (mixed & np.uint64(63)), mixed >> np.uint64(62)
+                parts = [True, (quarter >= 2) & (size[owner] >= LONG), *((quarter == i) & (size[owner] >= LONGER) for i in (1, 3))]
+                bits = [np.bitwise_xor.reduceat(np.where(part, bit, np.uint64(0)), first) for part in parts]
                 rarity = counts.value[(value >> np.uint64(48 - COUNT_BITS)).astype(np.int64)]
                 order = np.lexsort((value, rarity, owner))
                 place = np.arange(len(value)) - np.repeat(first, size)
                 prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
                 # A word that no other line has leads to no partner.
                 used = (place < np.repeat(prefix, size)) & (rarity[order] > 1)
+                if asked.value is not None:
+                    used &= may_hold(asked.value, value[order] >> np.uint64(16) << np.uint64(32))
                 owner = owner[used]
                 columns = {
                     "word": (value[order][used] >> np.uint64(16)).astype(np.uint32).view(np.int32), "content": content[rows][owner],
@@ -137,74 +148,90 @@ def _postings(docs: DataFrame, common: np.ndarray, threshold: float, min_words:
     return docs.select("doc_id", "text").mapInArrow(post, "word int, content long, doc_id long, line int, size int, place int, bits long, bits1 long, bits2 long, bits3 long")
 
 
-def _apart(bits: list[np.ndarray], long: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _apart(bits: list[np.ndarray], size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Words, at least, that lines a and b do not share, by their bitmaps."""
-    differ = [x[a] ^ x[b] for x in bits]
-    rest = differ[0] ^ differ[1] ^ differ[2] ^ differ[3]
-    finer = sum(np.bitwise_count(x).astype(np.int64) for x in (rest, *differ[1:]))
-    return np.where(long[a] & long[b], finer, np.bitwise_count(differ[0]))
+    differ, half, quarter, last = (x[a] ^ x[b] for x in bits)
+    count = lambda *parts: sum(np.bitwise_count(x).astype(np.int64) for x in parts)
+    least = np.minimum(size[a], size[b])
+    finer = np.where(least >= LONGER, count(differ ^ half ^ quarter, quarter, half ^ last, last), count(differ ^ half, half))
+    return np.where(least >= LONG, finer, count(differ))
 
 
 def _candidates(postings: DataFrame, threshold: float, most: int) -> DataFrame:
-    """Pairs (content, other) that no filter rules out, other before content in the corpus.
+    """Pairs (content, other) that no filter rules out, other before content in the corpus, and a document of each.
 
-    Lines meet in the order in which they first occur. A line gets at most
-    ``most`` partners for each of its words; a row with ``more`` set, and the
-    word in place of the other line, tells that there were others.
+    Lines meet those of about their length, in the order in which they first
+    occur. A line gets at most ``most`` partners for each of its words; a row
+    with ``more`` set, and the word in place of the other line, tells that there were others.
     """
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["word", "content", "size", "place", *_BITS, "probe"]
-        kept = {n: np.zeros(0, np.int64) for n in names}
-
-        def meet(x: dict[str, np.ndarray]) -> pa.RecordBatch:
-            # Equal lines came from several tasks: the first of them stands for all.
-            firsts = np.sort(np.unique(mix(x["word"].astype(np.uint64)) + x["content"].astype(np.uint64), return_index=True)[1])
-            x = {n: v[firsts] for n, v in x.items()}
-            open_ = np.flatnonzero(x["probe"])
-            start = np.searchsorted(x["word"], x["word"])
-            count, out, nth = np.zeros(len(x["word"]), np.int64), [], 0
-            bits, long = [x[n].astype(np.uint64) for n in _BITS], x["size"] >= LONG
+    # Lines of sizes two classes apart are too unlike; the margin is for rounding.
+    step = max(-np.log(threshold), 0.01) * (1 + 1e-9)
+    names = ["word", "doc_id", "line", "content", "size", "place", *_BITS, "probe"]
+
+    def meet(postings: pa.Table) -> pa.RecordBatch:
+        known = np.asarray(postings["doc_id"].is_valid())
+        x = {n: np.asarray(postings[n].fill_null(0)) for n in names} | {"known": known}
+        order = np.lexsort((x["line"], x["doc_id"], known, x["word"]))
+        # Equal lines came from several tasks: the first of them stands for all.
+        order = order[np.sort(np.unique((mix(x["word"].astype(np.uint64)) + x["content"].astype(np.uint64))[order], return_index=True)[1])]
+        word, size, rows = x["word"][order], x["size"][order], len(order)
+        kind = np.floor(np.log(size) / step).astype(np.int64)
+        group = np.cumsum(np.append(False, word[1:] != word[:-1])) * (kind.max(initial=0) + 3) + kind + 1
+        rank = np.argsort(group, kind="stable")
+        group, x = group[rank] * rows, {n: v[order][rank] for n, v in x.items()}
+        key, size, place, bits = group + rank, x["size"].astype(np.int64), x["place"].astype(np.int64), [x[n].astype(np.uint64) for n in _BITS]
+        needed = _overlap(np.arange(2 * size.max(initial=0) + 1), 0, threshold)
+        count, out = np.zeros(rows, np.int64), [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+        for near in (0, -rows, rows):
+            at, end = np.searchsorted(key, group + near), np.searchsorted(key, group + near + rank)
+            open_ = np.flatnonzero((x["probe"] > 0) & (at < end) & (count <= most))
             # Everybody meets the first line with the word, then the second, and so on, until it has its partners.
-            while True:
-                open_ = open_[start[open_] + nth < open_]
-                if not len(open_):
-                    break
-                a, b = open_, start[open_] + nth
-                nth += 1
-                na, nb, pa_, pb = x["size"][a], x["size"][b], x["place"][a], x["place"][b]
-                need = _overlap(na, nb, threshold)
-                can = (np.minimum(na, nb) >= need) & (np.minimum(pa_, pb) + np.minimum(na - pa_, nb - pb) >= need)
+            while len(open_):
+                a, b = open_, at[open_]
+                na, nb, pa_, pb = size[a], size[b], place[a], place[b]
+                need = needed[na + nb]
+                can = np.flatnonzero(np.minimum(pa_, pb) + np.minimum(na - pa_, nb - pb) >= need)
                 a, b, allowed = a[can], b[can], (na + nb - 2 * need)[can]
-                can = _apart(bits, long, a, b) <= allowed
+                can = _apart(bits, size, a, b) <= allowed
                 a, b = a[can], b[can]
-                count[a] += 1
-                # A partner too many is not reported, only that there is one.
-                out.append((x["content"][a], np.where(count[a] > most, x["word"][a], x["content"][b]), count[a] > most))
-                open_ = open_[count[open_] <= most]
-            if not out:
-                out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["content", "other", "more"])
+                if len(a):
+                    count[a] += 1
+                    # A partner too many is not reported, only that there is one.
+                    out.append((a, b, count[a] > most))
+                at[open_] += 1
+                open_ = open_[(at[open_] < end[open_]) & (count[open_] <= most)]
+        a, b, more = (np.concatenate(c) for c in zip(*out))
+        docs = [pa.array(x["doc_id"][i], mask=~x["known"][i]) for i in (a, b)]
+        found = [pa.array(x["content"][a]), pa.array(np.where(more, x["word"][a], x["content"][b])), pa.array(more), *docs]
+        return pa.RecordBatch.from_arrays(found, ["content", "other", "more", "doc_id", "other_id"])
 
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, rows = [], 0
         for batch in batches:
-            now = {n: np.concatenate([kept[n], np.asarray(batch.column(n)).astype(np.int64)]) for n in names}
-            if len(now["word"]):
-                whole = np.searchsorted(now["word"], now["word"][-1])  # the last word's lines may go on
-                yield meet({n: v[:whole] for n, v in now.items()})
-                kept = {n: v[whole:] for n, v in now.items()}
-        yield meet(kept)
-
-    ordered = postings.repartition("word").sortWithinPartitions("word", "doc_id", "line")
-    ordered = ordered.select("word", "content", "size", "place", *_BITS, "probe")
-    return ordered.mapInArrow(pairs, "content long, other long, more boolean")
+            if not batch.num_rows:
+                continue
+            kept, rows = [*kept, batch], rows + batch.num_rows
+            last = batch.column("word")[-1]
+            if rows >= _POSTINGS and kept[0].column("word")[0] != last:
+                now = pa.Table.from_batches(kept)
+                whole = int(np.searchsorted(np.asarray(now["word"]), last.as_py()))  # the last word's lines may go on
+                yield meet(now.slice(0, whole))
+                kept, rows = now.slice(whole).to_batches(), now.num_rows - whole
+        if kept:
+            yield meet(pa.Table.from_batches(kept))
+
+    ordered = postings.repartition("word").sortWithinPartitions("word").select(names)
+    return ordered.mapInArrow(pairs, "content long, other long, more boolean, doc_id long, other_id long")
 
 
 def _word_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
-    """(content, words) of the lines whose content is in needed."""
-    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(needed, "content"))
+    """(content, words) of the lines in needed (content, doc_id), read from these documents only."""
+    context = docs.sparkSession.sparkContext
+    wanted, holders = context.broadcast(key_filter(needed, "content")), context.broadcast(key_filter(needed.select(F.xxhash64("doc_id").alias("key")), "key"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(holders.value, np.asarray(batch.column("key")))))
             for at in range(0, batch.num_rows, _SLICE):
                 _, _, values, offsets = _lines(batch.column("text").slice(at, _SLICE))
                 content = set_hashes(values, offsets)
@@ -213,7 +240,8 @@ def _word_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
                 found = [values[offsets[i] : offsets[i + 1]].astype(np.int64) for i in rows]
                 yield pa.RecordBatch.from_arrays([pa.array(content[rows]), pa.array(found, pa.list_(pa.int64()))], ["content", "words"])
 
-    return docs.select("text").mapInArrow(sets, "content long, words array<long>").join(needed, "content", "left_semi").dropDuplicates(["content"])
+    read = docs.select("text", F.xxhash64("doc_id").alias("key")).mapInArrow(sets, "content long, words array<long>")
+    return read.join(needed, "content", "left_semi").dropDuplicates(["content"])
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS) -> DataFrame:
@@ -236,12 +264,12 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
     common[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
 
     firsts = lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    postings = _postings(docs, common, threshold, min_words)
-    probes, repeats, most, round_ = postings.withColumn("probe", F.lit(1)), None, 8, 0
+    probes, repeats, most, round_ = _postings(docs, common, threshold, min_words).withColumn("probe", F.lit(1)), None, 8, 0
     while True:
-        met = kept(_candidates(probes, threshold, most).distinct(), f"candidates-{round_}")
+        met = kept(_candidates(probes, threshold, most).dropDuplicates(["content", "other", "more"]), f"candidates-{round_}")
         pairs = met.where("not more").select("content", "other")
-        sets = kept(_word_sets(docs, pairs.select("content").union(pairs.select("other")).distinct()), f"sets-{round_}")
+        both = met.where("not more").select(F.explode(F.array(F.struct("content", "doc_id"), F.struct(F.col("other").alias("content"), F.col("other_id").alias("doc_id")))).alias("line"))
+        sets = kept(_word_sets(docs, both.select("line.*").distinct()), f"sets-{round_}")
         other = sets.select(F.col("content").alias("other"), F.col("words").alias("other_words"))
         shared = F.size(F.array_intersect("words", "other_words"))
         alike = shared >= threshold * (F.size("words") + F.size("other_words") - shared) - 1e-9
@@ -251,8 +279,9 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
         open_ = kept(met.where("more").select("content", F.col("other").cast("int").alias("word")).join(found, "content", "left_anti"), f"open-{round_}")
         if open_.isEmpty():
             break
-        again = open_.withColumn("probe", F.lit(1))
-        probes = postings.join(open_.select("word").distinct(), "word", "left_semi").join(again, ["word", "content"], "left").fillna(0, ["probe"])
+        words_ = key_filter(open_.select(F.shiftleft(F.col("word").cast("long"), 32).alias("word")), "word")
+        again = _postings(docs, common, threshold, min_words, words_)
+        probes = again.join(open_.withColumn("probe", F.lit(1)), ["word", "content"], "left").fillna(0, ["probe"])
         most, round_ = most * 64, round_ + 1
 
     gone = firsts.join(repeats.withColumn("repeat", F.lit(True)), "content", "left").where("n > 1 or repeat")

@@ -4,13 +4,19 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from summcorpus.llm.chat import conversation_digests, escape, format_conversations, plain_template, read_turns, unescape
 from summcorpus.llm.decontamination import contamination
 from summcorpus.llm.fingerprints import compare_fingerprints, fingerprint, likeness
+from summcorpus.llm.hashing import text_buffers, words
 from summcorpus.llm.licenses import detect_licenses
-from summcorpus.llm.line_dedup import remove_repeated_lines
+from summcorpus.llm.line_dedup import COUNT_BITS, _postings, _word_sets, remove_repeated_lines
 from summcorpus.llm.near_duplicates import HASHES, _compare_sketches, keep_one_of_each, near_duplicates
 from summcorpus.llm.packing import pack_documents, plan_packing
+from summcorpus.llm.prefilter import key_filter
 from summcorpus.llm.surrogates import replace_personal_data
 
 RNG = random.Random(4)
@@ -92,6 +98,34 @@ def test_line_dedup_removes_copies_of_lines_with_few_distinct_words(spark):
     assert got == [("\n".join(lines), 0), ("\n".join(lines[2:]), 2)]
 
 
+def test_a_word_has_one_hash_wherever_it_stands():
+    hashes, ends = words(*text_buffers(pa.array(["x" * 70_000, "Tree, " * 20_000 + "leaf", None, "leaf tree"])))
+    assert ends.tolist() == [0, 1, 20_002, 20_002, 20_004]
+    assert set(hashes[1:20_001]) == {hashes[-1]} and hashes[20_001] == hashes[-2] and len(set(hashes)) == 3
+
+
+def test_line_dedup_finds_a_partner_behind_many_that_are_almost_alike(spark):
+    pool, base = VOCABULARY[:40], VOCABULARY[100:160]
+    # Lines with 7 of 60 words replaced by common ones are just too different; with 6 they are alike.
+    changed = lambda n, i: " ".join([*base[: 60 - n - i], *base[60 - i :], *pool[i : i + n]])
+    texts = ["\n".join([" ".join(pool)] * 100), *(changed(7, 8 * (i % 5)) for i in range(5)), " ".join(base), changed(6, 33)]
+    got = {r.doc_id: r.n_removed for r in remove_repeated_lines(frame(spark, texts)).collect()}
+    sets, expected = [set(t.split("\n")[0].split()) for t in texts], {0: 99}
+    for i in range(1, len(texts)):
+        expected[i] = int(any(len(sets[i] & s) >= 0.8 * len(sets[i] | s) for s in sets[:i]))
+    assert got == expected
+
+
+def test_line_dedup_looks_up_only_words_and_documents_asked_for(spark):
+    docs, counts = frame(spark, [" ".join(VOCABULARY[i : i + 20]) for i in (0, 5, 100, 200)]), np.full(1 << COUNT_BITS, 2)
+    asked = _postings(docs, counts, 0.8, 5).select("word", "content", "doc_id").where("doc_id = 2").withColumn("word", F.expr("shiftleft(cast(word as long), 32)"))
+    found = _postings(docs, counts, 0.8, 5, key_filter(asked, "word"))
+    assert {r.doc_id for r in found.collect()} == {2} and found.count() == asked.count()
+    # The line's own document is asked, another one is not.
+    assert _word_sets(docs, asked.select("content", "doc_id").distinct()).count() == 1
+    assert _word_sets(docs, asked.select("content", F.lit(3).cast("long").alias("doc_id")).distinct()).count() == 0
+
+
 def test_decontamination_finds_exact_windows(spark):
     items = spark.createDataFrame([("x", " ".join(BASE[10:25])), ("y", "tiny item"), ("z", None)], "item_id string, text string")
     texts = [*TEXTS, "a Tiny, item here"]
