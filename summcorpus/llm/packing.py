@@ -138,10 +138,10 @@ def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen, end = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            # Only a slice's texts are Python strings at a time, however many a batch has.
+            # Only the ids of a slice are held at a time, however many texts a batch has.
             for at in range(0, batch.num_rows, _SLICE):
                 some, rows = batch.slice(at, _SLICE), []
-                for i, ids in enumerate(encoder(vocabulary).encode(some.column("text").to_pylist())):
+                for i, ids in enumerate(encoder(vocabulary).encode(some.column("text"))):
                     ids += end
                     for k, start in enumerate(range(0, len(ids) // 4, capacity)):
                         piece = ids[4 * start : 4 * (start + capacity)]

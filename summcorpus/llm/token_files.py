@@ -36,7 +36,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
                 rows = batch.slice(at, _SLICE)
-                encoded = [ids + end for ids in encoder(vocabulary).encode(rows.column("text").to_pylist())]
+                encoded = [ids + end for ids in encoder(vocabulary).encode(rows.column("text"))]
                 counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
                 ends = np.concatenate([[0], np.cumsum(counts)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
