@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from summcorpus.llm.batches import small_batches
 from summcorpus.llm.hashing import distinct_per_text, mix, set_hashes, text_buffers, words
 from summcorpus.llm.prefilter import key_filter, may_hold
 from summcorpus.workspace import run_dir
@@ -254,7 +255,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "lines")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{path}/{name}")
+        with small_batches(spark):
+            df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
     read = kept(_read_lines(docs, min_words), "lines")

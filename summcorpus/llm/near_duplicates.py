@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from summcorpus.llm.batches import small_batches
 from summcorpus.llm.hashing import distinct_per_text, mix, set_hashes, shingles, text_buffers, words
 from summcorpus.llm.prefilter import key_filter, may_hold
 from summcorpus.operators.splitting import connected_groups
@@ -234,7 +235,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", threshold: float = THR
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{path}/{name}")
+        with small_batches(spark):
+            df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
     sketched = kept(_sketch(docs, key), "sketches")

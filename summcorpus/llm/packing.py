@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from summcorpus.llm.batches import small_batches
 from summcorpus.llm.encoding import encoder
 from summcorpus.workspace import run_dir
 
@@ -167,7 +168,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
     """
     spark = docs.sparkSession
     path = run_dir(spark, "pieces")
-    cut_documents(docs, vocabulary, end_id, capacity).write.parquet(path)
+    with small_batches(spark):
+        cut_documents(docs, vocabulary, end_id, capacity).write.parquet(path)
     pieces = spark.read.parquet(path)
     per_part = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
